@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from cellgrid.config import DEFAULT_CONFIG, TelemetryConfig
 from cellgrid.operators.cleaning import clean_readings, filter_channels
 from cellgrid.operators.resample import resample_pivot
-from cellgrid.sources.readings import scan_delivery, scan_readings
+from cellgrid.sources.readings import read_delivery, scan_delivery, scan_readings
+
+
+DELIVERIES = ("readings", "late_readings")
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """A table of the data folder; raw deliveries are spread if they arrive coarse."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    return read_delivery(spark, path) if name in DELIVERIES else spark.read.parquet(path)
 
 
 def scanned(spark: SparkSession, data_dir: str, name: str = "readings",
