@@ -2,75 +2,319 @@
 
 Each constant is a complete DuckDB query over the raw tables registered as
 views under their names (``readings``, ``late_readings``, ``runs``,
-``robots``). They restate the definitions independently of the Spark code
-(plain windows over whole series, no chunking), so agreement between the two
-is a real check. Times are produced as naive UTC timestamps and durations as
-intervals.
+``robots``). They restate the definitions independently of the Spark code --
+plain windows over whole series, no chunking, no histogram ranks -- so
+agreement between the two is a real check. Times come out as naive UTC
+timestamps and durations as intervals.
 """
 
-# Raw readings scanned into the contract: ISO text to an instant (no zone
-# means UTC, invalid text gives null) and the double run id to the exact
-# 64-bit integer (null when out of range or NaN).
-_SCAN = r"""
-  SELECT
-    CASE WHEN regexp_full_match(time, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?')
-         THEN make_timestamp(epoch_us(try_cast(
-                CASE WHEN regexp_matches(time, '(Z|[+-]\d{2}:\d{2})$') THEN time ELSE time || 'Z' END
-                AS TIMESTAMPTZ)))
-    END AS time,
-    CASE WHEN run_uuid >= -9.223372036854775808e18 AND run_uuid < 9.223372036854775808e18
-              AND NOT isnan(run_uuid)
-         THEN try_cast(run_uuid AS BIGINT) END AS run_uuid,
-    field, robot_id, value, sensorType AS sensor_type
-  FROM {table}"""
+from __future__ import annotations
 
+POSITIONS = ("x", "y", "z")
+CHANNELS = ("x", "y", "z", "fx", "fy", "fz")
+FEATURES = ("x", "y", "z", "fx", "fy", "fz", "vx", "vy", "vz", "ax", "ay", "az", "f", "v", "a")
+
+# ISO text to a naive UTC timestamp: no zone means UTC, anything that is not
+# a valid instant gives null.
+_INSTANT = r"""CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?(Z|[+-]\d{{2}}:\d{{2}})?')
+    THEN make_timestamp(epoch_us(try_cast(
+      CASE WHEN regexp_matches({c}, '(Z|[+-]\d{{2}}:\d{{2}})$') THEN {c} ELSE {c} || 'Z' END AS TIMESTAMPTZ)))
+  END"""
+# A double id to the exact 64-bit integer; null when NaN or out of range.
+_EXACT_ID = """CASE WHEN {c} >= -9.223372036854775808e18 AND {c} < 9.223372036854775808e18 AND NOT isnan({c})
+    THEN try_cast({c} AS BIGINT) END"""
 _NORM = "lower(replace(trim({c}, ' '), ' ', '_'))"
+_ROBOT_OK = "coalesce(robot_id IN (1, 2), false)"
+_COMPLETE = ("(time IS NOT NULL AND run_uuid IS NOT NULL AND field IS NOT NULL AND robot_id IS NOT NULL "
+             "AND value IS NOT NULL AND NOT isnan(value))")
+
+
+def instant(c: str) -> str:
+    return _INSTANT.format(c=c)
+
+
+def exact_id(c: str) -> str:
+    return _EXACT_ID.format(c=c)
+
+
+def norm(c: str) -> str:
+    return _NORM.format(c=c)
+
+
+def _scan(table: str, extra: str = "") -> str:
+    return (f"SELECT {instant('time')} AS time, {exact_id('run_uuid')} AS run_uuid, field, robot_id, value, "
+            f"sensorType AS sensor_type{extra} FROM {table}")
+
+
+def _clean(scanned: str, extra: str = "") -> str:
+    return (f"SELECT time, run_uuid, {norm('field')} AS field, robot_id, value, "
+            f"{norm('sensor_type')} AS sensor_type{extra} FROM {scanned} WHERE {_ROBOT_OK} AND {_COMPLETE}")
+
+
+def _grid(clean: str, channels: tuple[str, ...] = CHANNELS) -> str:
+    cols = ",\n    ".join(f"max({{'t': us, 'v': value}}) FILTER (WHERE field = '{c}').v AS {c}" for c in channels)
+    chan = ", ".join(f"'{c}'" for c in channels)
+    return (f"SELECT run_uuid, robot_id, make_timestamp(b) AS time,\n    {cols}\n"
+            f"  FROM (SELECT *, epoch_us(time) AS us, epoch_us(time) - (((epoch_us(time) % 10000) + 10000) % 10000) AS b\n"
+            f"        FROM {clean} WHERE field IN ({chan}))\n  GROUP BY run_uuid, robot_id, b")
+
+
+def _neighbours(grid: str) -> str:
+    lags = ", ".join(f"lag({c}) OVER w AS p{c}, lead({c}) OVER w AS n{c}" for c in POSITIONS)
+    return (f"SELECT *, CAST(epoch_us(time) AS DOUBLE) / 1000 AS t,\n"
+            f"    CAST(lag(epoch_us(time)) OVER w AS DOUBLE) / 1000 AS pt,\n"
+            f"    CAST(lead(epoch_us(time)) OVER w AS DOUBLE) / 1000 AS nt, {lags}\n"
+            f"  FROM {grid} WINDOW w AS (PARTITION BY run_uuid, robot_id ORDER BY time)")
+
+
+def _velocity(c: str) -> str:
+    return f"(n{c} - p{c}) / (nt - pt)"
+
+
+def _accel_span(c: str) -> str:
+    return f"(n{c} - 2.0 * {c} + p{c}) / ((nt - pt) * (nt - pt))"
+
+
+def _accel_three_point(c: str) -> str:
+    return f"2.0 * ((n{c} - {c}) / (nt - t) - ({c} - p{c}) / (t - pt)) / (nt - pt)"
+
+
+def _norm3(a: str, b: str, c: str) -> str:
+    return f"sqrt({a} * {a} + {b} * {b} + {c} * {c})"
+
+
+_MANHATTAN = "abs(x - px) + abs(y - py) + abs(z - pz)"
+_EUCLIDEAN = _norm3("(x - px)", "(y - py)", "(z - pz)")
+
+
+def _features(nb: str, extra: tuple[str, ...] = ()) -> str:
+    v = ", ".join(f"{_velocity(c)} AS v{c}" for c in POSITIONS)
+    a = ", ".join(f"{_accel_span(c)} AS a{c}" for c in POSITIONS)
+    ex = "".join(f", {c}" for c in extra)
+    inner = f"SELECT run_uuid, robot_id, time, x, y, z, fx, fy, fz{ex}, {v}, {a} FROM {nb}"
+    return (f"SELECT *, {_norm3('fx', 'fy', 'fz')} AS f, {_norm3('vx', 'vy', 'vz')} AS v, "
+            f"{_norm3('ax', 'ay', 'az')} AS a FROM ({inner})")
+
+
+def _wide(feats: str, extra: tuple[str, ...] = ()) -> str:
+    cols = [f"max({f}) FILTER (WHERE robot_id = {r}) AS {f}_{r}" for r in (1, 2) for f in FEATURES]
+    cols += [f"max({c}) FILTER (WHERE robot_id = {r}) AS {c}_{r}" for c in extra for r in (1, 2)]
+    return (f"SELECT run_uuid, {', '.join(cols)}, time FROM {feats} "
+            f"WHERE robot_id IN (1, 2) GROUP BY run_uuid, time")
+
+
+def _stats(nb: str, step: str = _MANHATTAN) -> str:
+    return ("SELECT run_uuid, robot_id, min(time) AS start_time, max(time) AS stop_time, "
+            f"max(time) - min(time) AS total_runtime, sum({step}) AS total_distance "
+            f"FROM {nb} GROUP BY run_uuid, robot_id")
+
+
+def _with(*ctes: tuple[str, str]) -> str:
+    return "WITH " + ",\n".join(f"{name} AS (\n  {sql}\n)" for name, sql in ctes) + "\n"
+
+
+_R = (("scanned", _scan("readings")), ("clean", _clean("scanned")))
+_RG = (*_R, ("grid", _grid("clean")))
+_RN = (*_RG, ("nb", _neighbours("grid")))
+_RF = (*_RN, ("feats", _features("nb")))
+_RW = (*_RF, ("wide", _wide("feats")))
+# Both deliveries: late_readings' headers already match once the alias is applied.
+_BOTH = (("scanned_r", _scan("readings")), ("scanned_l", _scan("late_readings", ", firmware")),
+         ("clean_r", _clean("scanned_r", ", CAST(NULL AS VARCHAR) AS firmware")),
+         ("clean_l", _clean("scanned_l", f", {norm('firmware')} AS firmware")),
+         ("deliveries", "SELECT * FROM clean_r UNION ALL SELECT * FROM clean_l"))
+_BOTH_STATS = (*_BOTH, ("grid", _grid("deliveries")), ("nb", _neighbours("grid")), ("stats", _stats("nb")))
+
+SCAN_READINGS_SQL = _with(("scanned", _scan("readings"))) + "SELECT * FROM scanned"
+CAST_RUN_ID_SQL = (f"SELECT time, {exact_id('run_uuid')} AS run_uuid, field, robot_id, value, sensorType "
+                   "FROM readings")
+PARSE_TIME_SQL = f"SELECT {instant('time')} AS time, run_uuid, field, robot_id, value, sensorType FROM readings"
+RENAME_ALIASES_SQL = "SELECT time, run_uuid, field, robot_id, value, sensorType AS sensor_type FROM readings"
+NORMALIZE_COLUMN_NAMES_SQL = ("SELECT time, run_uuid, field, robot_id, value, sensorType AS sensor_type, "
+                              "firmware FROM late_readings")
+NORMALIZE_STRINGS_SQL = _with(_R[0]) + (
+    f"SELECT time, run_uuid, {norm('field')} AS field, robot_id, value, {norm('sensor_type')} AS sensor_type "
+    "FROM scanned")
+FILTER_ROBOTS_SQL = _with(_R[0]) + "SELECT * FROM scanned WHERE robot_id IN (1, 2)"
+DROP_INCOMPLETE_SQL = _with(_R[0]) + f"SELECT * FROM scanned WHERE {_COMPLETE}"
+CLEAN_READINGS_SQL = _with(*_R) + "SELECT * FROM clean"
+FILTER_CHANNELS_SQL = _with(*_R) + "SELECT * FROM clean WHERE field IN ('x', 'y', 'z', 'fx', 'fy', 'fz')"
+REJECT_AUDIT_SQL = _with(_R[0]) + f"""
+SELECT count(*)::BIGINT AS input_rows,
+       count(*) FILTER (WHERE NOT {_ROBOT_OK})::BIGINT AS rejected_robot,
+       count(*) FILTER (WHERE {_ROBOT_OK} AND NOT {_COMPLETE})::BIGINT AS rejected_missing,
+       count(*) FILTER (WHERE NOT ({_ROBOT_OK} AND {_COMPLETE}))::BIGINT AS rejected_total,
+       count(*) FILTER (WHERE {_ROBOT_OK} AND {_COMPLETE})::BIGINT AS clean_rows
+FROM scanned"""
+VALID_ROW_GUARD_SQL = _with(*_R) + "SELECT count(*)::BIGINT AS clean_rows, count(*) > 0 AS has_rows FROM clean"
+REJECT_QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT time, run_uuid, field, robot_id, value, sensorType,
+    CASE WHEN NOT {_ROBOT_OK} THEN 'unlisted_robot'
+         WHEN ({instant('time')}) IS NULL THEN 'bad_time'
+         WHEN ({exact_id('run_uuid')}) IS NULL THEN 'bad_run_id'
+         WHEN field IS NULL THEN 'missing_field'
+         WHEN value IS NULL OR isnan(value) THEN 'missing_value' END AS reason
+  FROM readings) WHERE reason IS NOT NULL"""
+INGEST_DELIVERIES_SQL = _with(*_BOTH) + "SELECT * FROM deliveries"
+
+RESAMPLE_PIVOT_SQL = _with(*_RG) + "SELECT * FROM grid"
+VELOCITY_SQL = _with(*_RN) + (
+    "SELECT run_uuid, robot_id, time, " + ", ".join(f"{_velocity(c)} AS v{c}" for c in POSITIONS) + " FROM nb")
+ACCELERATION_SQL = _with(*_RN) + (
+    "SELECT run_uuid, robot_id, time, " + ", ".join(f"{_accel_span(c)} AS a{c}" for c in POSITIONS) + " FROM nb")
+ACCELERATION_THREE_POINT_SQL = _with(*_RN) + (
+    "SELECT run_uuid, robot_id, time, " + ", ".join(f"{_accel_three_point(c)} AS a{c}" for c in POSITIONS)
+    + " FROM nb")
+STEP_DISTANCE_SQL = _with(*_RN) + f"SELECT run_uuid, robot_id, time, {_MANHATTAN} AS delta_x_norm FROM nb"
+MOTION_FEATURES_SQL = _with(*_RF) + "SELECT * FROM feats"
+VECTOR_MAGNITUDES_SQL = _with(*_RF) + "SELECT run_uuid, robot_id, time, f, v, a FROM feats"
+RUN_DURATION_SQL = _with(*_RG) + (
+    "SELECT run_uuid, robot_id, min(time) AS start_time, max(time) AS stop_time, "
+    "max(time) - min(time) AS total_runtime FROM grid GROUP BY run_uuid, robot_id")
+RUN_DISTANCE_SQL = _with(*_RN) + (
+    f"SELECT run_uuid, robot_id, sum({_MANHATTAN}) AS total_distance FROM nb GROUP BY run_uuid, robot_id")
+RUN_STATISTICS_SQL = _with(*_RN) + _stats("nb")
+RUN_STATISTICS_EUCLIDEAN_SQL = _with(*_RN) + _stats("nb", _EUCLIDEAN)
+WIDEN_BY_ROBOT_SQL = _with(*_RW) + "SELECT * FROM wide"
+
+_BRIDGE = ", ".join(
+    f"last_value(CASE WHEN {c} IS NOT NULL THEN {{'t': epoch_us(time), 'v': {c}}} END IGNORE NULLS) "
+    f"OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p{c}, "
+    f"first_value(CASE WHEN {c} IS NOT NULL THEN {{'t': epoch_us(time), 'v': {c}}} END IGNORE NULLS) "
+    f"OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS n{c}" for c in POSITIONS)
+_BRIDGED_V = ", ".join(
+    f"(n{c}.v - p{c}.v) / (CAST(n{c}.t AS DOUBLE) / 1000 - CAST(p{c}.t AS DOUBLE) / 1000) AS v{c}"
+    for c in POSITIONS)
+_BRIDGED_A = ", ".join(
+    f"(n{c}.v - 2.0 * {c} + p{c}.v) / ((CAST(n{c}.t AS DOUBLE) / 1000 - CAST(p{c}.t AS DOUBLE) / 1000) * "
+    f"(CAST(n{c}.t AS DOUBLE) / 1000 - CAST(p{c}.t AS DOUBLE) / 1000)) AS a{c}" for c in POSITIONS)
+BRIDGED_MOTION_FEATURES_SQL = _with(
+    *_RG, ("bn", f"SELECT *, {_BRIDGE} FROM grid WINDOW w AS (PARTITION BY run_uuid, robot_id ORDER BY time)"),
+    ("bf", f"SELECT run_uuid, robot_id, time, x, y, z, fx, fy, fz, {_BRIDGED_V}, {_BRIDGED_A} FROM bn")) + (
+    f"SELECT *, {_norm3('fx', 'fy', 'fz')} AS f, {_norm3('vx', 'vy', 'vz')} AS v, "
+    f"{_norm3('ax', 'ay', 'az')} AS a FROM bf")
+
+NULL_DENSITY_SQL = _with(*_RG) + (
+    "SELECT run_uuid, robot_id, avg(" + " + ".join(f"({c} IS NULL)::INT" for c in CHANNELS)
+    + ") AS avg_null_field FROM grid GROUP BY run_uuid, robot_id")
+CHANNEL_COVERAGE_SQL = _with(*_R) + (
+    "SELECT run_uuid, robot_id, " + ", ".join(f"count(*) FILTER (WHERE field = '{c}')::BIGINT AS {c}"
+                                               for c in CHANNELS)
+    + " FROM clean GROUP BY run_uuid, robot_id")
+INCOMPLETE_SERIES_SQL = _with(*_R, ("cov", (
+    "SELECT run_uuid, robot_id, " + ", ".join(f"count(*) FILTER (WHERE field = '{c}') AS {c}" for c in CHANNELS)
+    + " FROM clean GROUP BY run_uuid, robot_id"))) + (
+    "SELECT run_uuid, robot_id, missing, len(missing)::INT AS n_missing FROM ("
+    "SELECT run_uuid, robot_id, list_filter([" + ", ".join(f"CASE WHEN {c} = 0 THEN '{c}' END" for c in CHANNELS)
+    + "], lambda m: m IS NOT NULL) AS missing FROM cov) WHERE len(missing) > 0")
+DUPLICATE_READINGS_AUDIT_SQL = _with(
+    *_R,
+    ("g", "SELECT run_uuid, robot_id, field, time, value, sensor_type, count(*) AS c FROM clean "
+          "GROUP BY run_uuid, robot_id, field, time, value, sensor_type"),
+    ("i", "SELECT run_uuid, robot_id, field, time, sum(c) AS n, count(*) AS d, max(value) > min(value) AS k "
+          "FROM g GROUP BY run_uuid, robot_id, field, time")) + (
+    "SELECT run_uuid, sum(n)::BIGINT AS rows, (sum(n) - sum(d))::BIGINT AS repeated_rows, "
+    "count(*) FILTER (WHERE k)::BIGINT AS conflicting_instants FROM i GROUP BY run_uuid")
+
+PROFILE_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, count(*) FILTER (WHERE {c} IS NOT NULL"
+    + (f" AND NOT isnan({c})" if t == "double" else "") + ")::BIGINT AS non_null, count(*)::BIGINT AS rows "
+    f"FROM readings" for c, t in (("time", "string"), ("run_uuid", "double"), ("field", "string"),
+                                  ("robot_id", "bigint"), ("value", "double"), ("sensorType", "string")))
+DISTINCT_VALUES_SQL = _with(_R[0]) + " UNION ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM scanned"
+    for c in ("sensor_type", "robot_id", "field", "run_uuid"))
+SERIES_COUNTS_SQL = _with(_R[0]) + (
+    "SELECT run_uuid, robot_id, field, count(*)::BIGINT AS n_rows, count(time)::BIGINT AS n_time, "
+    "count(*) FILTER (WHERE value IS NOT NULL AND NOT isnan(value))::BIGINT AS n_value, "
+    "count(sensor_type)::BIGINT AS n_sensor_type FROM scanned GROUP BY run_uuid, robot_id, field")
+
+_Q = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+_QUARTILE = ", ".join(
+    f"make_timestamp(CAST(round(CAST(max(us) FILTER (WHERE rn = floor((n - 1) * {q}) + 1) AS DOUBLE) + "
+    f"CAST(max(us) FILTER (WHERE rn = ceil((n - 1) * {q}) + 1) - max(us) FILTER (WHERE rn = floor((n - 1) * {q}) + 1) "
+    f"AS DOUBLE) * ((n - 1) * {q} - floor((n - 1) * {q}))) AS BIGINT)) AS {k}_time"
+    for k, q in _Q.items())
+SERIES_TIME_SUMMARY_SQL = _with(
+    _R[0],
+    ("r", "SELECT run_uuid, robot_id, field, epoch_us(time) AS us, "
+          "row_number() OVER (PARTITION BY run_uuid, robot_id, field ORDER BY time) AS rn, "
+          "count(*) OVER (PARTITION BY run_uuid, robot_id, field) AS n FROM scanned WHERE time IS NOT NULL")) + (
+    "SELECT run_uuid, robot_id, field, n::BIGINT AS n, "
+    "make_timestamp(CAST((sum(us)::HUGEINT * 2 + n) // (2 * n) AS BIGINT)) AS mean_time, "
+    f"make_timestamp(min(us)) AS min_time, {_QUARTILE}, make_timestamp(max(us)) AS max_time "
+    "FROM r GROUP BY run_uuid, robot_id, field, n")
+
+_GAPS = (*_R, ("ch", "SELECT * FROM clean WHERE field IN ('x', 'y', 'z', 'fx', 'fy', 'fz')"),
+         ("gaps", "SELECT run_uuid, field, robot_id, time, time - lag(time) OVER "
+                  "(PARTITION BY run_uuid, field, robot_id ORDER BY time) AS gap FROM ch"))
+SAMPLE_GAPS_SQL = _with(*_GAPS) + "SELECT * FROM gaps"
+_EXACT_P90 = (*_GAPS, ("ranked", "SELECT run_uuid, field, robot_id, gap, "
+                                 "row_number() OVER (PARTITION BY run_uuid, field, robot_id ORDER BY gap) AS rn, "
+                                 "count(gap) OVER (PARTITION BY run_uuid, field, robot_id) AS n FROM gaps"),
+              ("p90", "SELECT run_uuid, field, robot_id, max(gap) FILTER (WHERE rn = ceil(0.9 * n)) AS p90_gap "
+                      "FROM ranked GROUP BY run_uuid, field, robot_id"))
+CADENCE_PERCENTILE_EXACT_SQL = _with(*_EXACT_P90) + "SELECT * FROM p90"
+CADENCE_BY_CHANNEL_SQL = _with(*_EXACT_P90) + (
+    "SELECT field, max(p90_gap) AS max_p90_gap, count(*)::BIGINT AS groups FROM p90 GROUP BY field")
+
+CHANNEL_HEAD_SQL = _with(*_R) + (
+    "SELECT * FROM clean WHERE field = 'z' ORDER BY time NULLS FIRST, run_uuid NULLS FIRST, "
+    "robot_id NULLS FIRST, value NULLS FIRST, sensor_type NULLS FIRST LIMIT 100")
+READINGS_TAIL_SQL = _with(*_R) + (
+    "SELECT * FROM clean ORDER BY time DESC NULLS LAST, run_uuid DESC NULLS LAST, robot_id DESC NULLS LAST, "
+    "field DESC NULLS LAST, value DESC NULLS LAST, sensor_type DESC NULLS LAST LIMIT 100")
+
+STATISTICS_WITH_REGISTER_SQL = _with(*_RN, ("stats", _stats("nb"))) + """
+SELECT s.run_uuid, s.robot_id, s.start_time, s.total_runtime, s.total_distance, r.cell, r.program,
+       make_timestamp(epoch_us(r.scheduled_start)) AS scheduled_start,
+       s.start_time - make_timestamp(epoch_us(r.scheduled_start)) AS start_delay
+FROM stats s LEFT JOIN runs r ON s.run_uuid = r.run_uuid"""
+REGISTER_RECONCILE_SQL = _with(*_BOTH, ("seen", "SELECT DISTINCT run_uuid FROM deliveries")) + """
+SELECT coalesce(s.run_uuid, r.run_uuid) AS run_uuid,
+       CASE WHEN r.run_uuid IS NULL THEN 'unregistered' ELSE 'no_readings' END AS issue
+FROM seen s FULL OUTER JOIN runs r ON s.run_uuid = r.run_uuid
+WHERE r.run_uuid IS NULL
+   OR (s.run_uuid IS NULL AND coalesce(lower(trim(r.status)) <> 'cancelled', true))"""
+FLEET_DISTANCE_BY_ROBOT_SQL = _with(*_BOTH_STATS) + """
+SELECT b.robot_id, b.robot_name, count(s.robot_id)::BIGINT AS runs, sum(s.total_distance) AS total_distance,
+       to_microseconds(coalesce(sum(epoch_us(s.stop_time) - epoch_us(s.start_time)), 0)::BIGINT) AS total_runtime
+FROM robots b LEFT JOIN stats s ON b.robot_id = s.robot_id
+GROUP BY b.robot_id, b.robot_name"""
+RERUN_REPLACE_RUNS_SQL = _with(*_BOTH_STATS) + "SELECT * FROM stats"
+STREAM_RUN_STATISTICS_SQL = RERUN_REPLACE_RUNS_SQL
+SECOND_DELIVERY_APPEND_SQL = _with(
+    *_RN, ("stats_r", _stats("nb")),
+    ("scanned_l", _scan("late_readings")), ("clean_l", _clean("scanned_l")), ("grid_l", _grid("clean_l")),
+    ("nb_l", _neighbours("grid_l")), ("stats_l", _stats("nb_l"))) + (
+    "SELECT * FROM stats_r UNION ALL SELECT * FROM stats_l")
+
+SINK_FEATURES_SQL = WIDEN_BY_ROBOT_SQL
+SINK_STATISTICS_SQL = RUN_STATISTICS_SQL
+SENSOR_ETL_JOB_SQL = RUN_STATISTICS_SQL
+RESTART_AFTER_STOP_SQL = RUN_STATISTICS_SQL
+STREAM_CLEAN_READINGS_SQL = CLEAN_READINGS_SQL
+STREAM_RESAMPLE_FEATURES_SQL = MOTION_FEATURES_SQL
+SQL_FEATURES_SQL = _with(*_RW) + (
+    "SELECT run_uuid, count(*)::BIGINT AS bins, max(f_1) AS peak_f_1, max(f_2) AS peak_f_2 "
+    "FROM wide GROUP BY run_uuid")
+SQL_STATISTICS_SQL = _with(*_RN, ("stats", _stats("nb"))) + (
+    "SELECT robot_id, count(*)::BIGINT AS runs, sum(total_distance) AS distance FROM stats GROUP BY robot_id")
+DATE_PARTITIONED_DERIVED_SQL = _with(*_RW) + "SELECT *, CAST(time AS DATE) AS date FROM wide"
+_BUSIEST = ("busiest", "SELECT run_uuid FROM clean GROUP BY run_uuid ORDER BY count(*) DESC, run_uuid LIMIT 1")
+RUN_LOOKUP_SQL = _with(*_RW, _BUSIEST) + (
+    "SELECT run_uuid, time, x_1, y_1, z_1, f_1, v_1, a_1 FROM wide "
+    "WHERE run_uuid = (SELECT run_uuid FROM busiest) ORDER BY time LIMIT 3")
+DERIVED_TIME_RANGE_READ_SQL = _with(
+    *_RW, _BUSIEST, ("of_run", "SELECT * FROM wide WHERE run_uuid = (SELECT run_uuid FROM busiest)")) + (
+    "SELECT * FROM of_run WHERE time >= (SELECT min(time) FROM of_run) "
+    "AND time < (SELECT min(time) FROM of_run) + INTERVAL 1 SECOND")
 
-_CLEAN = f"""
-  SELECT time, run_uuid, {_NORM.format(c='field')} AS field, robot_id, value,
-         {_NORM.format(c='sensor_type')} AS sensor_type
-  FROM scanned
-  WHERE robot_id IN (1, 2) AND time IS NOT NULL AND run_uuid IS NOT NULL AND field IS NOT NULL
-    AND value IS NOT NULL AND NOT isnan(value)"""
-
-_GRID = """
-  SELECT run_uuid, robot_id, make_timestamp(b) AS time,
-         max({'t': us, 'v': value}) FILTER (WHERE field = 'x').v AS x,
-         max({'t': us, 'v': value}) FILTER (WHERE field = 'y').v AS y,
-         max({'t': us, 'v': value}) FILTER (WHERE field = 'z').v AS z,
-         max({'t': us, 'v': value}) FILTER (WHERE field = 'fx').v AS fx,
-         max({'t': us, 'v': value}) FILTER (WHERE field = 'fy').v AS fy,
-         max({'t': us, 'v': value}) FILTER (WHERE field = 'fz').v AS fz
-  FROM (SELECT *, epoch_us(time) AS us, epoch_us(time) - (((epoch_us(time) % 10000) + 10000) % 10000) AS b
-        FROM clean WHERE field IN ('x', 'y', 'z', 'fx', 'fy', 'fz'))
-  GROUP BY run_uuid, robot_id, b"""
-
-# Grid rows with previous / next row of the series (times in ms).
-_NEIGHBOURS = """
-  SELECT *,
-    epoch_us(time) / 1000.0 AS t,
-    lag(epoch_us(time)) OVER w / 1000.0 AS pt, lead(epoch_us(time)) OVER w / 1000.0 AS nt,
-    lag(x) OVER w AS px, lag(y) OVER w AS py, lag(z) OVER w AS pz,
-    lead(x) OVER w AS nx, lead(y) OVER w AS ny, lead(z) OVER w AS nz
-  FROM grid
-  WINDOW w AS (PARTITION BY run_uuid, robot_id ORDER BY time)"""
-
-
-def _with(*ctes: tuple[str, str], table: str = "readings") -> str:
-    body = ",\n".join(f"{name} AS ({sql})" for name, sql in ctes)
-    return "WITH " + body.replace("{table}", table) + "\n"
-
-
-_BASE = (("scanned", _SCAN), ("clean", _CLEAN))
-_GRID_BASE = (*_BASE, ("grid", _GRID))
-_NB_BASE = (*_GRID_BASE, ("nb", _NEIGHBOURS))
-
-CLEAN_READINGS_SQL = _with(*_BASE) + "SELECT * FROM clean"
-
-RESAMPLE_PIVOT_SQL = _with(*_GRID_BASE) + "SELECT * FROM grid"
-
-RUN_STATISTICS_SQL = _with(*_NB_BASE) + """
-SELECT run_uuid, robot_id, min(time) AS start_time, max(time) AS stop_time,
-       max(time) - min(time) AS total_runtime,
-       sum(abs(x - px) + abs(y - py) + abs(z - pz)) AS total_distance
-FROM nb GROUP BY run_uuid, robot_id"""
+_LATE_TEMP = (("scanned_l", _scan("late_readings")), ("clean_l", _clean("scanned_l")),
+              ("grid_l", _grid("clean_l", (*CHANNELS, "temp"))), ("nb_l", _neighbours("grid_l")),
+              ("feats_l", _features("nb_l", ("temp",))), ("wide_l", _wide("feats_l", ("temp",))))
+_MERGED_COLUMNS = ", ".join(["run_uuid", *[f"{f}_{r}" for r in (1, 2) for f in FEATURES], "temp_1", "temp_2", "time"])
+SCAN_MERGED_SCHEMA_SQL = _with(*_RW, *_LATE_TEMP) + (
+    f"SELECT {_MERGED_COLUMNS} FROM (SELECT *, CAST(NULL AS DOUBLE) AS temp_1, CAST(NULL AS DOUBLE) AS temp_2 "
+    "FROM wide UNION ALL BY NAME SELECT * FROM wide_l)")
