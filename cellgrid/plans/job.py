@@ -55,6 +55,10 @@ class CellStore:
     def statistics(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/statistics", "statistics", order_by="start_time")
 
+    @property
+    def features(self) -> StoredTable:
+        return StoredTable(self.spark, f"{self.root}/features", "features")
+
     @property
     def readings(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/readings", "clean_readings")
@@ -82,7 +86,9 @@ def _store(features: DataFrame, store: CellStore, config: TelemetryConfig, mode:
            steps: tuple[str, ...]) -> None:
     wide = widen_by_robot(features.drop("step"), config)
     stats = statistics_from_steps(features)
-    for name, table, rows in (("derived", store.derived, wide), ("statistics", store.statistics, stats)):
+    outputs = (("features", store.features, features.drop("step")), ("derived", store.derived, wide),
+               ("statistics", store.statistics, stats))
+    for name, table, rows in outputs:
         if name in steps:
             (table.append if mode == "append" else table.replace_partitions)(rows)
 
@@ -93,8 +99,9 @@ def run_job(spark: SparkSession, raw: DataFrame, store: CellStore,
     """Process one raw delivery into ``store`` and return the stored statistics.
 
     ``mode`` is ``append`` or ``merge`` (see the module docstring). ``steps``
-    picks which stored tables to refresh; leaving some out stops the job
-    after the others, as a failure part way would.
+    picks which stored tables to refresh (``readings``, ``features``,
+    ``derived``, ``statistics``); leaving some out stops the job after the
+    others, as a failure part way would.
     """
     if mode not in ("append", "merge"):
         raise ValueError(f"unknown mode {mode!r}")
