@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cellgrid.config import DEFAULT_CONFIG, READINGS_CONTRACT, TelemetryConfig
-from cellgrid.operators.cleaning import clean_readings, warn_rejects
+from cellgrid.operators.cleaning import clean_readings, reject_audit, warn_rejects
 from cellgrid.operators.motion import motion_features, statistics_from_steps
 from cellgrid.operators.resample import resample_pivot, widen_by_robot
 from cellgrid.session import shared_folder
@@ -61,7 +61,8 @@ class CellStore:
 
     @property
     def readings(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/readings", "clean_readings")
+        # Raw readings are ~50x denser than grid rows: cut files every 10 minutes.
+        return StoredTable(self.spark, f"{self.root}/readings", "clean_readings", file_span_us=600_000_000)
 
     def read_statistics(self) -> DataFrame:
         if not self.statistics.exists():
@@ -107,11 +108,12 @@ def run_job(spark: SparkSession, raw: DataFrame, store: CellStore,
         raise ValueError(f"unknown mode {mode!r}")
     shared_folder(spark)
     audit = Observation("reject_audit")
-    clean = prepare(raw, config, audit)
+    scanned = validate_schema(scan_delivery(raw, config), READINGS_CONTRACT)
+    clean = clean_readings(scanned, config, audit)
     if mode == "merge":
         clean = _merge_clean(spark, clean, store, steps)
     features = features_for(clean, config, metric).checkpoint(eager=True)
-    warn_rejects(audit.get)
+    warn_rejects(_audit_counts(audit, scanned, config))
     if features.isEmpty():
         log.info("no clean rows: nothing stored")
         return store.read_statistics()
@@ -119,6 +121,19 @@ def run_job(spark: SparkSession, raw: DataFrame, store: CellStore,
     return store.read_statistics()
 
 
+def _audit_counts(audit: Observation, scanned: DataFrame, config: TelemetryConfig) -> dict:
+    """Reject counts gathered during the features pass.
+
+    When nothing survives cleaning, adaptive execution may drop the metrics
+    node from the final plan; only then are the counts taken in a pass of
+    their own.
+    """
+    try:
+        return audit.get
+    except Exception:  # metrics missing from an emptied plan
+        return reject_audit(scanned, config).first().asDict()
+
+
 def _merge_clean(spark: SparkSession, clean: DataFrame, store: CellStore,
                  steps: tuple[str, ...]) -> DataFrame:
     """All distinct clean readings of the runs in ``clean``, earlier deliveries included.

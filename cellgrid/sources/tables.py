@@ -31,18 +31,19 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, name: str,
                  partition_by: tuple[str, ...] = ("run_uuid",), order_by: str | None = "time",
-                 casts: dict[str, str] | None = None):
+                 casts: dict[str, str] | None = None, file_span_us: int = FILE_SPAN_US):
         self.spark = spark
         self.path = path
         self.name = name
         self.partition_by = partition_by
         self.order_by = order_by
         self.casts = {"run_uuid": "bigint"} if casts is None else casts
+        self.file_span_us = file_span_us
 
     def _layout(self, df: DataFrame) -> DataFrame:
         keys = [F.col(c) for c in self.partition_by]
         if self.order_by and self.order_by in df.columns:
-            block = F.floor(F.unix_micros(F.col(self.order_by)) / F.lit(FILE_SPAN_US))
+            block = F.floor(F.unix_micros(F.col(self.order_by)) / F.lit(self.file_span_us))
             return df.repartition(*keys, block).sortWithinPartitions(*self.partition_by, self.order_by)
         return df.repartition(*keys).sortWithinPartitions(*self.partition_by)
 
