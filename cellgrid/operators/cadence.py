@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cellgrid.config import DEFAULT_CONFIG, TelemetryConfig
 from cellgrid.functions.columns import interval_from_micros
-from cellgrid.operators.ranks import kth_values
+from cellgrid.operators.ranks import kth_from_histogram, value_histogram
 from cellgrid.operators.series import with_neighbours
 
 GROUP = ["run_uuid", "field", "robot_id"]
@@ -33,10 +33,6 @@ def sample_gaps(readings: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG) -
     return g.select(*GROUP, "time", interval_from_micros(F.col("gap_us")).alias("gap"))
 
 
-def _groups(gaps: DataFrame) -> DataFrame:
-    return gaps.select(*GROUP).distinct()
-
-
 def cadence_percentile(readings: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG,
                        q: float = 0.9, accuracy: int = 10_000) -> DataFrame:
     """Approximate q-quantile of gaps per group (rank error at most n / accuracy).
@@ -50,13 +46,22 @@ def cadence_percentile(readings: DataFrame, config: TelemetryConfig = DEFAULT_CO
     return p.select(*GROUP, interval_from_micros(F.col("_p")).alias("p90_gap"))
 
 
+def gap_histogram(readings: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Distinct gaps per group with their counts (a group's first reading gives a null gap)."""
+    return value_histogram(gap_micros(readings, config), GROUP, "gap_us")
+
+
 def cadence_percentile_exact(readings: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG,
-                             q: float = 0.9) -> DataFrame:
-    """Exact q-quantile per group: the k-th smallest gap, k = ceil(q * n)."""
-    g = gap_micros(readings, config)
-    kth = kth_values(g, GROUP, "gap_us", {"p": lambda n: F.ceil(F.lit(q) * n)}, GAP_BUCKET_US)
-    out = _groups(g).join(kth.drop("rank_name"), GROUP, "left")
-    return out.select(*GROUP, interval_from_micros(F.col("gap_us")).alias("p90_gap"))
+                             q: float = 0.9, histogram: DataFrame | None = None) -> DataFrame:
+    """Exact q-quantile per group: the k-th smallest gap, k = ceil(q * n).
+
+    ``histogram`` may be a precomputed (e.g. checkpointed) ``gap_histogram``,
+    which is read twice.
+    """
+    hist = gap_histogram(readings, config) if histogram is None else histogram
+    kth = kth_from_histogram(hist, GROUP, {"p": lambda n: F.ceil(F.lit(q) * n)}, GAP_BUCKET_US)
+    out = hist.select(*GROUP).distinct().join(kth.drop("rank_name"), GROUP, "left")
+    return out.select(*GROUP, interval_from_micros(F.col("_v")).alias("p90_gap"))
 
 
 def cadence_recommendation(percentiles: DataFrame) -> DataFrame:

@@ -30,6 +30,17 @@ def _on(keys: list[str], left: DataFrame, right: DataFrame) -> Column:
     return cond
 
 
+def value_histogram(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Distinct (group, value) pairs with their counts: ``keys``, ``_v``, ``_c``.
+
+    Null values are kept as their own row, so groups without any value still
+    appear. Far smaller than the observations when values repeat, and the
+    right thing to checkpoint when several ranks or reports are taken.
+    """
+    obs = df.select(*keys, F.col(value).cast("long").alias("_v"))
+    return obs.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+
+
 def kth_values(df: DataFrame, keys: list[str], value: str,
                ranks: dict[str, Callable[[Column], Column]], width: int) -> DataFrame:
     """One row per group and requested rank name: ``keys``, ``rank_name``, ``value``.
@@ -38,8 +49,14 @@ def kth_values(df: DataFrame, keys: list[str], value: str,
     keys may be null; nulls form their own groups. ``width`` is the coarse
     bucket width in units of ``value`` (a long).
     """
-    obs = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("long").alias("_v"))
-    fine = obs.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    picked = kth_from_histogram(value_histogram(df, keys, value), keys, ranks, width)
+    return picked.withColumnRenamed("_v", value)
+
+
+def kth_from_histogram(hist: DataFrame, keys: list[str],
+                       ranks: dict[str, Callable[[Column], Column]], width: int) -> DataFrame:
+    """``kth_values`` over a ``value_histogram``: ``keys``, ``rank_name``, ``_v``."""
+    fine = hist.where(F.col("_v").isNotNull())
     fine = fine.withColumn("_b", F.col("_v") - F.pmod(F.col("_v"), F.lit(width).cast("long")))
     coarse = fine.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     wg = Window.partitionBy(*keys)
@@ -60,4 +77,4 @@ def kth_values(df: DataFrame, keys: list[str], value: str,
     cum = F.col("_before") + F.sum("_c").over(wr.rowsBetween(Window.unboundedPreceding, 0))
     picked = cand.select(*keys, "rank_name", "_v", "_c", "_k", cum.alias("_cum"))
     return (picked.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
-            .select(*keys, "rank_name", F.col("_v").alias(value)))
+            .select(*keys, "rank_name", "_v"))

@@ -10,6 +10,8 @@ the window. Gaps between chunks may be any length, so the helper rows come
 from the nearest non-empty chunk, never from a fixed time overlap.
 
 Work per task is bounded by the chunk length, whatever the series length.
+The input is read twice (rows and chunk summaries), so pass a checkpointed or
+stored DataFrame when it is expensive to recompute.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellgrid.config import DEFAULT_CONFIG, TelemetryConfig
 from cellgrid.operators.cleaning import clean_readings, filter_channels
 from cellgrid.operators.resample import resample_pivot
+from cellgrid.session import shared_folder
 from cellgrid.sources.readings import read_delivery, scan_delivery, scan_readings
 
 
@@ -37,4 +38,11 @@ def channels(spark: SparkSession, data_dir: str, config: TelemetryConfig = DEFAU
 
 def grid(spark: SparkSession, data_dir: str, name: str = "readings",
          config: TelemetryConfig = DEFAULT_CONFIG) -> DataFrame:
-    return resample_pivot(clean(spark, data_dir, name, config), config)
+    """The resampled grid, checkpointed to the shared folder.
+
+    Neighbour lookups read the grid twice (rows and per-chunk summaries);
+    without the checkpoint each read would scan, clean and resample the raw
+    delivery again. The grid is far smaller than the raw readings.
+    """
+    shared_folder(spark)
+    return resample_pivot(clean(spark, data_dir, name, config), config).checkpoint(eager=True)

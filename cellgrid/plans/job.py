@@ -79,8 +79,13 @@ def prepare(raw: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG,
 
 def features_for(clean: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG,
                  metric: str = "manhattan") -> DataFrame:
-    """Grid features of clean readings, with the step to the previous row kept."""
-    return motion_features(resample_pivot(clean, config), config, keep_step=metric)
+    """Grid features of clean readings, with the step to the previous row kept.
+
+    The grid is checkpointed first: the neighbour lookup reads it twice, and
+    re-reading the raw delivery would repeat the scan and resampling.
+    """
+    grid = resample_pivot(clean, config).checkpoint(eager=True)
+    return motion_features(grid, config, keep_step=metric)
 
 
 def _store(features: DataFrame, store: CellStore, config: TelemetryConfig, mode: str,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellgrid.operators import cadence, profile
 from cellgrid.plans.inputs import channels, clean, grid, scanned, table
+from cellgrid.session import shared_folder
 
 CONTRACT = ["time", "run_uuid", "field", "robot_id", "value", "sensor_type"]
 
@@ -58,8 +59,14 @@ def cadence_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cadence.cadence_percentile(channels(spark, data_dir))
 
 
+def _gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-group gap histogram, checkpointed: it is read twice and is small."""
+    shared_folder(spark)
+    return cadence.gap_histogram(channels(spark, data_dir)).checkpoint(eager=True)
+
+
 def cadence_percentile_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cadence.cadence_percentile_exact(channels(spark, data_dir))
+    return cadence.cadence_percentile_exact(None, histogram=_gap_histogram(spark, data_dir))
 
 
 def cadence_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +74,5 @@ def cadence_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cadence_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cadence.cadence_by_channel(cadence.cadence_percentile_exact(channels(spark, data_dir)))
+    exact = cadence.cadence_percentile_exact(None, histogram=_gap_histogram(spark, data_dir))
+    return cadence.cadence_by_channel(exact)
