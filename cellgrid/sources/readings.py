@@ -15,9 +15,14 @@ from cellgrid.config import DEFAULT_CONFIG, TelemetryConfig
 from cellgrid.functions.columns import exact_long, parse_instant
 
 
-def read_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw delivery (Parquet file or folder) as stored."""
-    return spark.read.parquet(path)
+def read_delivery(spark: SparkSession, path: str, fmt: str = "parquet",
+                  options: dict[str, str] | None = None) -> DataFrame:
+    """Read a raw delivery as stored.
+
+    Parquet is the usual format; any source Spark reads with a schema of its
+    own (ORC, Avro, a table format) can feed the same ingestion.
+    """
+    return spark.read.format(fmt).options(**(options or {})).load(path)
 
 
 def rename_aliases(df: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:

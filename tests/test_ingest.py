@@ -106,3 +106,21 @@ def test_filters_reach_the_parquet_scan(spark, tmp_path):
     plan = cleaning.clean_readings(scan_readings(spark.read.parquet(path)))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(robot_id, [1,2])" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_schema_findings_of_the_deliveries(spark, data_root):
+    from cellgrid.plans import ingest
+
+    rows = {tuple(r) for r in ingest.validate_schema(spark, f"{data_root}/sf0.001").collect()}
+    assert rows == {("readings", "raw", "missing", "sensor_type"),
+                    ("late_readings", "raw", "missing", "sensor_type")}
+
+
+def test_other_source_formats_feed_the_same_scan(spark, tmp_path):
+    from cellgrid.sources.readings import read_delivery
+
+    path = str(tmp_path / "orc")
+    spark.createDataFrame(_raw_rows(), RAW).write.orc(path)
+    scanned = scan_readings(read_delivery(spark, path, fmt="orc"))
+    assert scanned.count() == len(_raw_rows())
+    assert dict(scanned.dtypes)["time"] == "timestamp"
