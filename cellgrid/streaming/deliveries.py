@@ -103,7 +103,7 @@ def start_merge_stream(stream: DataFrame, store: CellStore, checkpoint: str,
     return writer.start()
 
 
-def start_late_split(stream: DataFrame, root: str, checkpoint: str, lateness_us: int = 60_000_000,
+def start_late_split(stream: DataFrame, root: str, checkpoint: str, lateness_us: int = 1_000_000,
                      config: TelemetryConfig = DEFAULT_CONFIG, available_now: bool = True) -> StreamingQuery:
     """Split clean readings into on-time rows and rows too late for their time bin.
 
