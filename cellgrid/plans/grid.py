@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellgrid.operators import motion
-from cellgrid.operators.resample import resample_pivot as _resample, widen_by_robot as _widen
+from cellgrid.operators.resample import widen_by_robot as _widen
 from cellgrid.plans.inputs import grid
 
 GRID_KEYS = ["run_uuid", "robot_id", "time"]

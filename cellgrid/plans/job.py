@@ -6,7 +6,7 @@ computed once and checkpointed -> wide table and statistics table.
 
 Two ways to store results:
 
-* ``append`` (the classic behaviour): each delivery's results are appended;
+* ``append``: each delivery's results are appended;
   a run delivered twice gets rows from each delivery.
 * ``merge``: a delivery's runs are recomputed from *all* clean readings of
   those runs (earlier deliveries included, kept in a run-partitioned store of
@@ -21,7 +21,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from cellgrid.config import DEFAULT_CONFIG, READINGS_CONTRACT, TelemetryConfig
 from cellgrid.operators.cleaning import clean_readings, reject_audit, warn_rejects

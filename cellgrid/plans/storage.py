@@ -16,7 +16,7 @@ from cellgrid.config import DEFAULT_CONFIG
 from cellgrid.operators.motion import motion_features, run_statistics
 from cellgrid.operators.resample import resample_pivot, wide_columns, widen_by_robot
 from cellgrid.plans.inputs import clean, grid, table
-from cellgrid.plans.job import STATISTICS_COLUMNS, CellStore, prepare, run_job
+from cellgrid.plans.job import CellStore, prepare, run_job
 from cellgrid.session import new_workspace
 from cellgrid.sources.readings import normalize_column_names
 from cellgrid.sources.tables import StoredTable
@@ -158,5 +158,3 @@ def date_partitioned_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     derived.append(wide.withColumn("date", F.date_from_unix_date(utc_day)))
     return derived.read(columns=[*wide_columns(), "date"])
 
-
-__all__ = ["STATISTICS_COLUMNS"]

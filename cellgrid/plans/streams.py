@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellgrid.plans.job import STATISTICS_COLUMNS, CellStore
+from cellgrid.plans.job import CellStore
 from cellgrid.session import new_workspace
 from cellgrid.streaming import deliveries as s
 

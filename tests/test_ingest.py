@@ -14,6 +14,7 @@ from cellgrid.sources.schema import validate_schema
 
 
 def test_parse_instant_forms_and_garbage(spark):
+    # Made-up time texts for the test, valid and deliberately broken.
     texts = ["2026-03-02T14:32:55.941983Z", "2026-03-02 14:32:55.941983", "2026-03-02T14:32:55.941983+00:00",
              "2026-03-02T14:32:55Z", "not-a-time", "", "NaT", "2026-02-30T10:00:00Z", "2026-03-10T25:61:00Z",
              None, "2026-03-02", " 2026-03-02T14:32:55Z"]
@@ -66,6 +67,7 @@ RAW = ("time string, run_uuid double, field string, robot_id long, value double,
 
 
 def _raw_rows():
+    # Made-up readings for the test, with deliberately broken fields.
     t = "2026-03-02T00:00:00.000100Z"
     return [
         (t, 1024.0, " X ", 1, 1.0, " Load  Cell "),       # kept, normalised

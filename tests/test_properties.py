@@ -12,6 +12,7 @@ from cellgrid.sources.readings import scan_readings
 RAW = "time string, run_uuid double, field string, robot_id long, value double, sensorType string"
 T0 = datetime(2026, 3, 2)
 
+# Made-up raw readings for the test, including deliberately broken values.
 reading = st.tuples(
     st.one_of(st.integers(0, 400_000).map(lambda us: (T0 + timedelta(microseconds=us)).isoformat() + "Z"),
               st.sampled_from(["NaT", "", "2026-02-30T10:00:00Z"]), st.none()),

@@ -12,6 +12,7 @@ RAW = "time string, run_uuid double, field string, robot_id long, value double,
 
 
 def _delivery(spark, runs=(1024.0,), start=datetime(2026, 3, 2), bins=5, shift=0.0):
+    """A made-up delivery for the test: every channel of both robots in each of ``bins`` bins."""
     rows = []
     for run in runs:
         for b in range(bins):
