@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellgrid.plans.job import CellStore
+from cellgrid.streaming.blocks import STATISTICS_COLUMNS, BlockStore
 from cellgrid.session import new_workspace
 from cellgrid.streaming import deliveries as s
 
@@ -37,22 +37,23 @@ def clean_stream_from(spark: SparkSession, folder: str, pattern: str | None = No
 
 def features_stream_from(spark: SparkSession, folder: str, pattern: str | None = None,
                          root: str | None = None) -> DataFrame:
-    store = CellStore(spark, root or new_workspace(spark, "stream-features"))
-    s.run_to_end(s.start_merge_stream(s.delivery_stream(spark, folder, pattern), store,
-                                      f"{store.root}/_checkpoint", steps=("features",)))
+    """Motion features kept current block by block while readings arrive in ``folder``."""
+    store = BlockStore(spark, root or new_workspace(spark, "stream-features"))
+    s.run_to_end(s.start_block_stream(s.delivery_stream(spark, folder, pattern), store,
+                                      f"{store.root}/_checkpoint"))
     return store.features.read(columns=FEATURE_COLUMNS)
 
 
 def statistics_stream_from(spark: SparkSession, sources: list[tuple[str, str | None]],
                            root: str | None = None) -> DataFrame:
     """Statistics kept current while several deliveries (folder, pattern) stream in as one."""
-    store = CellStore(spark, root or new_workspace(spark, "stream-stats"))
+    store = BlockStore(spark, root or new_workspace(spark, "stream-stats"))
     streams = [s.scanned_stream(s.delivery_stream(spark, f, p)) for f, p in sources]
     both = streams[0]
     for other in streams[1:]:
         both = both.unionByName(other)
-    s.run_to_end(s.start_merge_stream(both, store, f"{store.root}/_checkpoint", steps=("statistics",)))
-    return store.read_statistics()
+    s.run_to_end(s.start_block_stream(both, store, f"{store.root}/_checkpoint"))
+    return store.statistics.read(columns=STATISTICS_COLUMNS)
 
 
 def late_stream_from(spark: SparkSession, folder: str, pattern: str | None = None,

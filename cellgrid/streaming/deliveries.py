@@ -8,11 +8,13 @@ left off without losing or repeating input.
 * ``start_clean_stream`` appends clean rows through Spark's file sink, whose
   commit log makes each micro-batch land exactly once; rejected rows are
   counted per batch with ``observe`` and logged by a query listener.
-* ``start_merge_stream`` runs the batch job in merge mode on every
-  micro-batch: the runs a batch touches are recomputed from all their
-  readings so far and their stored rows replaced. Late readings therefore
-  revise earlier results instead of being dropped, and replaying a batch
-  after a failure rewrites the same rows.
+* ``start_block_stream`` merges every micro-batch into block-partitioned
+  features and statistics: only the time blocks a batch touches (and their
+  neighbours) are recomputed from all readings so far and their stored rows
+  replaced. Late readings therefore revise earlier results instead of being
+  dropped, and replaying a batch after a failure rewrites the same rows.
+* ``start_merge_stream`` does the same at run granularity through the batch
+  job's merge mode (also refreshing the wide table).
 * ``start_late_split`` diverts readings that arrive after their run has
   moved on by more than the allowed lateness into a side table.
 """
@@ -21,7 +23,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
@@ -30,6 +32,7 @@ from cellgrid.operators.cleaning import audit_columns, clean_readings, normalize
 from cellgrid.plans.job import CellStore, run_job
 from cellgrid.sources.readings import scan_delivery
 from cellgrid.sources.tables import StoredTable
+from cellgrid.streaming.blocks import BLOCK_US, BlockStore, merge_batch
 
 log = logging.getLogger(__name__)
 
@@ -103,6 +106,30 @@ def start_merge_stream(stream: DataFrame, store: CellStore, checkpoint: str,
     return writer.start()
 
 
+def start_block_stream(stream: DataFrame, store: BlockStore, checkpoint: str,
+                       config: TelemetryConfig = DEFAULT_CONFIG, block_us: int = BLOCK_US,
+                       available_now: bool = True) -> StreamingQuery:
+    """Keep block-partitioned features and run statistics current as readings stream in.
+
+    Each micro-batch is cleaned (rejects counted and logged) and merged into
+    ``store`` block by block (see ``cellgrid.streaming.blocks``).
+    """
+    spark = stream.sparkSession
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        audit = Observation(f"batch_rejects_{batch_id}")
+        merge_batch(spark, clean_readings(batch, config, audit), store, config, block_us)
+        try:
+            warn_rejects(audit.get, where=f"batch {batch_id}")
+        except Exception:  # an empty batch leaves no metrics to report
+            pass
+
+    writer = scanned_stream(stream, config).writeStream.foreachBatch(merge).option(
+        "checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def start_late_split(stream: DataFrame, root: str, checkpoint: str, lateness_us: int = 1_000_000,
                      config: TelemetryConfig = DEFAULT_CONFIG, available_now: bool = True) -> StreamingQuery:
     """Split clean readings into on-time rows and rows too late for their time bin.
