@@ -148,7 +148,7 @@ def _merge_clean(spark: SparkSession, clean: DataFrame, store: CellStore,
     new_rows = clean.select(*READINGS_CONTRACT.fieldNames()).checkpoint(eager=True)
     if store.readings.exists():
         touched = new_rows.select("run_uuid").distinct()
-        prior = store.readings.read(columns=READINGS_CONTRACT.fieldNames()).join(touched, "run_uuid", "left_semi")
+        prior = store.readings.read_keys(touched, ["run_uuid"], columns=READINGS_CONTRACT.fieldNames())
         merged = prior.unionByName(new_rows).distinct().checkpoint(eager=True)
     else:
         merged = new_rows.distinct().checkpoint(eager=True)

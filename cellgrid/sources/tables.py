@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 # Rows of one run are spread over tasks by blocks of this many microseconds.
 FILE_SPAN_US = 3_600_000_000
+# Above this many partition keys, ``read_keys`` selects by semi-join alone
+# instead of also listing the keys as partition filters.
+PRUNE_KEYS = 20_000
 
 
 class StoredTable:
@@ -83,6 +86,25 @@ class StoredTable:
         df = df.withColumns({c: F.col(c).cast(t) for c, t in self.casts.items() if c in df.columns})
         return df.select(*columns) if columns else df
 
+    def read_keys(self, keys: DataFrame, key_columns: list[str], columns: list[str] | None = None) -> DataFrame:
+        """Stored rows whose partition values match a row of ``keys``.
+
+        The keys a job touches are few next to the table, so they are fetched
+        (up to ``PRUNE_KEYS``) and given to Spark as a partition filter: only
+        the matching partition folders are listed and read. The semi-join
+        that follows is the exact selection, and alone does the work when
+        there are more keys.
+        """
+        wanted = keys.select(*key_columns).distinct()
+        df = self.read(columns=columns)
+        rows = wanted.limit(PRUNE_KEYS + 1).collect()
+        if len(rows) <= PRUNE_KEYS:
+            # One flat IN list per key column: a superset of the wanted
+            # partitions that keeps the predicate shallow however many keys.
+            for c in key_columns:
+                df = df.where(F.col(c).isin(sorted({r[c] for r in rows})))
+        return df.join(wanted, key_columns, "left_semi")
+
     def register(self, merge_schema: bool = False, columns: list[str] | None = None) -> DataFrame:
         """(Re-)register the view over the current files and return it."""
         df = self.read(merge_schema, columns)

@@ -68,44 +68,6 @@ class BlockStore:
         return self._table("statistics", partition_by=("run_uuid",), order_by="start_time")
 
 
-# Above this many (run, block) keys a batch reads the stored tables through a
-# semi-join alone instead of also listing the keys as partition filters.
-PRUNE_KEYS = 20_000
-
-
-def _partition_filter(keys: DataFrame, with_block: bool = True):
-    """A static partition predicate selecting ``keys``, or None when there are too many.
-
-    The keys of one batch are few (bounded by its time extent), so they are
-    fetched and turned into a filter Spark applies while listing partitions;
-    the semi-join that follows stays the exact selection.
-    """
-    cols = KEYS if with_block else ["run_uuid"]
-    rows = keys.select(*cols).distinct().limit(PRUNE_KEYS + 1).collect()
-    if len(rows) > PRUNE_KEYS:
-        return None
-    if not with_block:
-        return F.col("run_uuid").isin([r.run_uuid for r in rows])
-    blocks: dict[int, list[int]] = {}
-    for r in rows:
-        blocks.setdefault(r.run_uuid, []).append(r.block)
-    cond = F.lit(False)
-    for run, bs in blocks.items():
-        cond = cond | ((F.col("run_uuid") == F.lit(run)) & F.col("block").isin(bs))
-    return cond
-
-
-def _read(table: StoredTable, keys: DataFrame, columns: list[str] | None = None,
-          with_block: bool = True) -> DataFrame:
-    """Stored rows of the given (run, block) keys -- or of their runs -- with pruning."""
-    df = table.read(columns=columns)
-    cond = _partition_filter(keys, with_block)
-    if cond is not None:
-        df = df.where(cond)
-    return df.join(keys.select(*(KEYS if with_block else ["run_uuid"])).distinct(),
-                   KEYS if with_block else ["run_uuid"], "left_semi")
-
-
 def _block(ts: str, config: TelemetryConfig, block_us: int):
     us = F.unix_micros(F.col(ts))
     bin_start = us - F.pmod(us, F.lit(config.bin_us).cast("long"))
@@ -133,7 +95,7 @@ def merge_batch(spark: SparkSession, clean: DataFrame, store: BlockStore,
     # Blocks where a series has grid rows: those holding a configured channel.
     new_series = new.where(F.col("field").isin(*config.channels)).select(*SERIES, "block").distinct()
     runs = new.select("run_uuid").distinct().checkpoint(eager=True)
-    known = (_read(store.partials, runs, with_block=False).select(*SERIES, "block")
+    known = (store.partials.read_keys(runs, ["run_uuid"]).select(*SERIES, "block")
              if store.partials.exists() else new_series.limit(0))
     series_blocks = known.unionByName(new_series).distinct().checkpoint(eager=True)
 
@@ -142,7 +104,7 @@ def merge_batch(spark: SparkSession, clean: DataFrame, store: BlockStore,
     context = _neighbour_blocks(series_blocks, affected)
 
     context = context.checkpoint(eager=True)
-    prior = (_read(store.readings, context, columns=[*READINGS_CONTRACT.fieldNames(), "block"])
+    prior = (store.readings.read_keys(context, KEYS, columns=[*READINGS_CONTRACT.fieldNames(), "block"])
              if store.readings.exists() else new.limit(0))
     merged = prior.unionByName(new).distinct().checkpoint(eager=True)
 
@@ -157,7 +119,7 @@ def merge_batch(spark: SparkSession, clean: DataFrame, store: BlockStore,
         F.sum("step").alias("distance"))
     store.partials.replace_partitions(partials)
 
-    per_run = _read(store.partials, runs, with_block=False)
+    per_run = store.partials.read_keys(runs, ["run_uuid"])
     stats = (per_run.groupBy(*SERIES)
              .agg(F.min("start_time").alias("start_time"), F.max("stop_time").alias("stop_time"),
                   F.sum("distance").alias("total_distance"))
