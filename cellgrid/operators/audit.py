@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from cellgrid.config import DEFAULT_CONFIG, TelemetryConfig
 from cellgrid.operators.cleaning import clean_readings, warn_rejects
@@ -22,3 +23,11 @@ def clean_with_warning(scanned: DataFrame, config: TelemetryConfig = DEFAULT_CON
     clean = clean_readings(scanned, config, audit)
     threading.Thread(target=lambda: warn_rejects(audit.get, where), daemon=True).start()
     return clean, audit
+
+
+def warn_when_consumed(audit: DataFrame, where: str = "readings") -> DataFrame:
+    """An audit row that logs its reject warning when an action reads it."""
+    seen = Observation(f"reject_report_{where}")
+    out = audit.observe(seen, *[F.sum(c).alias(c) for c in audit.columns])
+    threading.Thread(target=lambda: warn_rejects(seen.get, where), daemon=True).start()
+    return out

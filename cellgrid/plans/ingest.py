@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellgrid.config import DEFAULT_CONFIG, READINGS_CONTRACT
 from cellgrid.operators import cleaning
-from cellgrid.operators.audit import clean_with_warning
+from cellgrid.operators.audit import clean_with_warning, warn_when_consumed
 from cellgrid.plans.inputs import scanned, table
 from cellgrid.session import new_workspace
 from cellgrid.sources import readings as src
@@ -71,7 +71,8 @@ def filter_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: input rows, rejects by reason, clean rows."""
     audit = cleaning.reject_audit(scan_readings(spark, data_dir))
-    return audit.select("input_rows", "rejected_robot", "rejected_missing", "rejected_total", "clean_rows")
+    cols = ["input_rows", "rejected_robot", "rejected_missing", "rejected_total", "clean_rows"]
+    return warn_when_consumed(audit.select(*cols))
 
 
 def valid_row_guard(spark: SparkSession, data_dir: str) -> DataFrame:

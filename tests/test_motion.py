@@ -119,7 +119,10 @@ def test_widen_suffixes_by_robot(spark):
     assert got == {(None, 3.0), (1.0, 2.0)}
 
 
-def test_features_plan_has_one_window_per_pass_and_no_python(spark):
+def test_features_plan_shares_one_row_window_and_runs_no_python(spark):
     plan = motion.motion_features(_gap_series(spark))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+    # One window over the rows of each chunk (all lags and leads share it) and
+    # one over the per-chunk summaries.
+    assert plan.count("Window [") == 2
     assert F is not None
