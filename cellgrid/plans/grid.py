@@ -27,30 +27,37 @@ def bridged_motion_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid row: vx, vy, vz by central difference over the neighbouring rows (units per ms)."""
     return motion.velocity(grid(spark, data_dir))
 
 
 def acceleration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid row: ax, ay, az by the second difference over the whole neighbour span squared."""
     return motion.acceleration(grid(spark, data_dir), stencil="span")
 
 
 def acceleration_three_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid row: ax, ay, az by the three-point second derivative for uneven spacing."""
     return motion.acceleration(grid(spark, data_dir), stencil="three_point")
 
 
 def step_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid row: Manhattan distance moved since the previous grid row of the series."""
     return motion.step_distance(grid(spark, data_dir), metric="manhattan")
 
 
 def vector_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid row: Euclidean magnitudes of force, velocity and acceleration."""
     return motion.motion_features(grid(spark, data_dir)).select(*GRID_KEYS, "f", "v", "a")
 
 
 def run_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and robot: first and last bin start and the interval between them."""
     return motion.run_duration(grid(spark, data_dir))
 
 
 def run_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and robot: the sum of non-null Manhattan steps (null if none)."""
     return motion.run_distance(grid(spark, data_dir), metric="manhattan")
 
 
@@ -60,6 +67,7 @@ def run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_statistics_euclidean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run statistics with Euclidean instead of Manhattan steps."""
     return motion.run_statistics(grid(spark, data_dir), metric="euclidean")
 
 

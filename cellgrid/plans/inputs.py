@@ -29,10 +29,12 @@ def scanned(spark: SparkSession, data_dir: str, name: str = "readings",
 
 def clean(spark: SparkSession, data_dir: str, name: str = "readings",
           config: TelemetryConfig = DEFAULT_CONFIG) -> DataFrame:
+    """A delivery scanned and cleaned (lazy)."""
     return clean_readings(scanned(spark, data_dir, name, config), config)
 
 
 def channels(spark: SparkSession, data_dir: str, config: TelemetryConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Clean readings of the configured channels (lazy)."""
     return filter_channels(clean(spark, data_dir, config=config), config)
 
 

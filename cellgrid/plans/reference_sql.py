@@ -30,14 +30,17 @@ _COMPLETE = ("(time IS NOT NULL AND run_uuid IS NOT NULL AND field IS NOT NULL A
 
 
 def instant(c: str) -> str:
+    """DuckDB expression parsing ISO text in column ``c`` to a naive UTC timestamp."""
     return _INSTANT.format(c=c)
 
 
 def exact_id(c: str) -> str:
+    """DuckDB expression turning double column ``c`` into the exact 64-bit id."""
     return _EXACT_ID.format(c=c)
 
 
 def norm(c: str) -> str:
+    """DuckDB expression normalising text column ``c``."""
     return _NORM.format(c=c)
 
 
