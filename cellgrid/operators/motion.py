@@ -180,3 +180,22 @@ def run_statistics(grid: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG,
     """The statistics table: one row per run and robot."""
     stepped = with_grid_neighbours(grid, config).select(*SERIES, "time", step_expr(metric).alias("step"))
     return statistics_from_steps(stepped)
+
+
+def block_statistics(grid: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG,
+                     block_us: int = 600_000_000, metric: str = "manhattan") -> DataFrame:
+    """Per run, robot and time block: first and last bin and the distance moved.
+
+    A block's distance sums the steps of its rows, each measured from the
+    series' previous grid row wherever that lies, so block distances add up
+    to the run's total. Long runs get a profile over time; the same partials
+    let stored statistics be refreshed one block at a time.
+    """
+    stepped = with_grid_neighbours(grid, config).select(
+        *SERIES, "time", step_expr(metric).alias("step"),
+        (F.col(_US) - F.pmod(F.col(_US), F.lit(block_us).cast("long"))).alias("_block_us"))
+    return (stepped.groupBy(*SERIES, "_block_us")
+            .agg(F.min("time").alias("start_time"), F.max("time").alias("stop_time"),
+                 F.count(F.lit(1)).alias("bins"), F.sum("step").alias("distance"))
+            .select(*SERIES, F.timestamp_micros("_block_us").alias("block_start"),
+                    "start_time", "stop_time", "bins", "distance"))

@@ -74,3 +74,8 @@ def run_statistics_euclidean(spark: SparkSession, data_dir: str) -> DataFrame:
 def widen_by_robot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide feature table: one row per run and bin, features suffixed by robot."""
     return _widen(motion.motion_features(grid(spark, data_dir)))
+
+
+def block_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, robot and 10-minute block: first/last bin, grid rows and distance moved."""
+    return motion.block_statistics(grid(spark, data_dir))

@@ -321,3 +321,10 @@ _MERGED_COLUMNS = ", ".join(["run_uuid", *[f"{f}_{r}" for r in (1, 2) for f in F
 SCAN_MERGED_SCHEMA_SQL = _with(*_RW, *_LATE_TEMP) + (
     f"SELECT {_MERGED_COLUMNS} FROM (SELECT *, CAST(NULL AS DOUBLE) AS temp_1, CAST(NULL AS DOUBLE) AS temp_2 "
     "FROM wide UNION ALL BY NAME SELECT * FROM wide_l)")
+
+BLOCK_STATISTICS_SQL = _with(*_RN) + f"""
+SELECT run_uuid, robot_id, make_timestamp(epoch_us(time) - (((epoch_us(time) % 600000000) + 600000000) % 600000000))
+         AS block_start,
+       min(time) AS start_time, max(time) AS stop_time, count(*)::BIGINT AS bins,
+       sum({_MANHATTAN}) AS distance
+FROM nb GROUP BY run_uuid, robot_id, block_start"""
