@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cellgrid.config import DEFAULT_CONFIG, TelemetryConfig
 from cellgrid.functions.columns import interval_from_micros
-from cellgrid.operators.ranks import kth_from_histogram, value_histogram
+from cellgrid.operators.ranks import kth_from_histogram
 from cellgrid.operators.series import with_neighbours
 
 GROUP = ["run_uuid", "field", "robot_id"]
@@ -20,17 +20,31 @@ GROUP = ["run_uuid", "field", "robot_id"]
 GAP_BUCKET_US = 1_000
 
 
-def gap_micros(readings: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Clean channel readings with ``_us`` and ``gap_us`` (null for a group's first)."""
-    rows = readings.select(*GROUP, "time", F.unix_micros("time").alias("_us"))
-    n = with_neighbours(rows, GROUP, "_us", [], config.chunk_us, prev=True, nxt=False)
+def instant_gaps(readings: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per distinct instant of a group: ``time``, ``_n`` readings at it, and
+    ``gap_us`` to the previous instant (null for the group's first).
+
+    Copies of a reading collapse map-side before any shuffle, so however many
+    copies share an instant, the window sees one row for them.
+    """
+    inst = readings.groupBy(*GROUP, "time").agg(F.count(F.lit(1)).alias("_n"))
+    inst = inst.withColumn("_us", F.unix_micros("time"))
+    n = with_neighbours(inst, GROUP, "_us", [], config.chunk_us, prev=True, nxt=False)
     return n.withColumn("gap_us", F.col("_us") - F.col("prev__us"))
 
 
 def sample_gaps(readings: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per reading: its group, time and the gap since the previous reading."""
-    g = gap_micros(readings, config)
-    return g.select(*GROUP, "time", interval_from_micros(F.col("gap_us")).alias("gap"))
+    """One row per reading: its group, time and the gap since the previous reading.
+
+    Of the readings sharing an instant, one carries the gap to the previous
+    instant and the others zero; they are identical in every output column,
+    so which is which does not matter.
+    """
+    g = instant_gaps(readings, config)
+    copy = F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_k")
+    rows = g.select(*GROUP, "time", "gap_us", copy)
+    gap = F.when(F.col("_k") == 1, F.col("gap_us")).otherwise(F.lit(0).cast("long"))
+    return rows.select(*GROUP, "time", interval_from_micros(gap).alias("gap"))
 
 
 def cadence_percentile(readings: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG,
@@ -41,14 +55,32 @@ def cadence_percentile(readings: DataFrame, config: TelemetryConfig = DEFAULT_CO
     map-side and merged, so group size does not matter. Groups with a single
     reading get null.
     """
-    g = gap_micros(readings, config)
+    g = _gap_rows(readings, config)
     p = g.groupBy(*GROUP).agg(F.percentile_approx("gap_us", q, accuracy).alias("_p"))
     return p.select(*GROUP, interval_from_micros(F.col("_p")).alias("p90_gap"))
 
 
+def _gap_rows(readings: DataFrame, config: TelemetryConfig) -> DataFrame:
+    """One gap per reading (zeros for copies), for the approximate sketch."""
+    g = instant_gaps(readings, config)
+    copy = F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_k")
+    rows = g.select(*GROUP, "gap_us", copy)
+    return rows.select(*GROUP, F.when(F.col("_k") == 1, F.col("gap_us")).otherwise(F.lit(0).cast("long"))
+                       .alias("gap_us"))
+
+
 def gap_histogram(readings: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Distinct gaps per group with their counts (a group's first reading gives a null gap)."""
-    return value_histogram(gap_micros(readings, config), GROUP, "gap_us")
+    """Distinct gaps per group with their counts: ``keys``, ``_v``, ``_c``.
+
+    Built from instants without expanding copies: an instant read ``n`` times
+    adds its gap once and ``n - 1`` zero gaps. A group's first instant adds a
+    null gap, which keeps single-reading groups listed.
+    """
+    g = instant_gaps(readings, config)
+    parts = F.array(F.struct(F.col("gap_us").alias("_v"), F.lit(1).cast("long").alias("_c")),
+                    F.struct(F.lit(0).cast("long").alias("_v"), (F.col("_n") - 1).alias("_c")))
+    contrib = g.select(*GROUP, F.explode(parts).alias("_p")).where(F.col("_p._c") > 0)
+    return contrib.groupBy(*GROUP, F.col("_p._v").alias("_v")).agg(F.sum("_p._c").alias("_c"))
 
 
 def cadence_percentile_exact(readings: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG,
