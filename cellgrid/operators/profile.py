@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgrid.config import DEFAULT_CONFIG, TelemetryConfig
-from cellgrid.operators.ranks import kth_values
+from cellgrid.operators.ranks import kth_from_histogram, value_histogram
 
 SERIES = ["run_uuid", "robot_id"]
 SERIES_CHANNEL = ["run_uuid", "robot_id", "field"]
@@ -82,26 +82,32 @@ def series_counts(scanned: DataFrame) -> DataFrame:
         F.count("sensor_type").alias("n_sensor_type"))
 
 
-def series_time_summary(scanned: DataFrame) -> DataFrame:
+def time_histogram(scanned: DataFrame) -> DataFrame:
+    """Distinct reading times per (run, robot, field) with their counts (``_v``, ``_c``)."""
+    rows = scanned.where(F.col("time").isNotNull()).select(*SERIES_CHANNEL, F.unix_micros("time").alias("_us"))
+    return value_histogram(rows, SERIES_CHANNEL, "_us")
+
+
+def series_time_summary(scanned: DataFrame, histogram: DataFrame | None = None) -> DataFrame:
     """Per (run, robot, field): count, mean, min, quartiles and max of reading times.
 
     Quartile q interpolates linearly between the sorted times at zero-based
-    ranks floor and ceil of (n - 1) q. Order statistics come from
-    ``kth_values`` (exact, no group held whole in one task); the mean sums
-    microseconds as decimals so it cannot overflow or round.
+    ranks floor and ceil of (n - 1) q. Everything comes from the time
+    histogram (``time_histogram``; pass a checkpointed one to read the input
+    once): order statistics through ``kth_from_histogram`` (exact, no group
+    held whole in one task), the mean as an exact decimal sum of microseconds.
     """
-    rows = scanned.where(F.col("time").isNotNull()).select(
-        *SERIES_CHANNEL, F.unix_micros("time").alias("_us"))
-    basic = rows.groupBy(*SERIES_CHANNEL).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(F.col("_us").cast("decimal(20,0)")).alias("_mean"),
-        F.min("_us").alias("_min"), F.max("_us").alias("_max"))
+    hist = time_histogram(scanned) if histogram is None else histogram
+    basic = hist.groupBy(*SERIES_CHANNEL).agg(
+        F.sum("_c").alias("n"),
+        F.sum(F.col("_v").cast("decimal(20,0)") * F.col("_c")).alias("_total"),
+        F.min("_v").alias("_min"), F.max("_v").alias("_max"))
     ranks = {}
     for label, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
         ranks[f"{label}_lo"] = (lambda q: lambda n: F.floor((n - 1) * F.lit(q)) + 1)(q)
         ranks[f"{label}_hi"] = (lambda q: lambda n: F.ceil((n - 1) * F.lit(q)) + 1)(q)
-    kth = kth_values(rows, SERIES_CHANNEL, "_us", ranks, TIME_BUCKET_US)
-    wide = kth.groupBy(*SERIES_CHANNEL).pivot("rank_name", list(ranks)).agg(F.first("_us"))
+    kth = kth_from_histogram(hist, SERIES_CHANNEL, ranks, TIME_BUCKET_US)
+    wide = kth.groupBy(*SERIES_CHANNEL).pivot("rank_name", list(ranks)).agg(F.first("_v"))
     out = basic.join(wide, [basic[k].eqNullSafe(wide[k]) for k in SERIES_CHANNEL], "left")
 
     def quartile(label: str, q: float):
@@ -110,9 +116,11 @@ def series_time_summary(scanned: DataFrame) -> DataFrame:
         us = lo.cast("double") + (hi - lo).cast("double") * frac
         return F.timestamp_micros(F.round(us).cast("long"))
 
+    # Mean rounded half up to the microsecond, in exact integer arithmetic.
+    mean_us = F.floor((F.col("_total") * 2 + F.col("n")) / (F.col("n") * 2)).cast("long")
     return out.select(
-        *[basic[k] for k in SERIES_CHANNEL], "n",
-        F.timestamp_micros(F.round(F.col("_mean"), 0).cast("long")).alias("mean_time"),
+        *[basic[k] for k in SERIES_CHANNEL], F.col("n").cast("long").alias("n"),
+        F.timestamp_micros(mean_us).alias("mean_time"),
         F.timestamp_micros("_min").alias("min_time"),
         quartile("p25", 0.25).alias("p25_time"),
         quartile("p50", 0.5).alias("p50_time"),

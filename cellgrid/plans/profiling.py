@@ -28,7 +28,9 @@ def series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, robot and raw channel name: count, mean, min, quartiles and max of reading times."""
-    return profile.series_time_summary(scanned(spark, data_dir))
+    shared_folder(spark)
+    hist = profile.time_histogram(scanned(spark, data_dir)).checkpoint(eager=True)
+    return profile.series_time_summary(None, histogram=hist)
 
 
 def channel_head(spark: SparkSession, data_dir: str) -> DataFrame:
