@@ -34,10 +34,16 @@ def _ms(us: Column) -> Column:
     return us / F.lit(1000.0)
 
 
-def with_grid_neighbours(grid: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Grid rows plus ``_us`` and the previous/next row's time and positions."""
+def with_grid_neighbours(grid: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG,
+                         by_run: bool = False) -> DataFrame:
+    """Grid rows plus ``_us`` and the previous/next row's time and positions.
+
+    ``by_run`` partitions the rows by run and chunk (keeping ``_chunk``), so
+    that lining the robots up per run and bin needs no further shuffle.
+    """
     g = grid.withColumn(_US, F.unix_micros(F.col("time")))
-    return with_neighbours(g, SERIES, _US, list(POSITION_CHANNELS), config.chunk_us)
+    return with_neighbours(g, SERIES, _US, list(POSITION_CHANNELS), config.chunk_us,
+                           cluster_keys=["run_uuid"] if by_run else None)
 
 
 def velocity_expr(c: str) -> Column:
@@ -109,21 +115,26 @@ def feature_exprs(stencil: str = "span") -> dict[str, Column]:
 
 
 def motion_features(grid: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG,
-                    stencil: str = "span", keep_step: str | None = None) -> DataFrame:
+                    stencil: str = "span", keep_step: str | None = None,
+                    for_widening: bool = False) -> DataFrame:
     """Grid rows plus ``vx vy vz ax ay az f v a``.
 
     With ``keep_step`` set to a metric, a ``step`` column (distance from the
     previous row) is kept as well, so run statistics can reuse the same
-    window pass instead of sorting the grid a second time.
+    window pass instead of sorting the grid a second time. ``for_widening``
+    keeps the rows partitioned by run and chunk, with a ``_chunk`` column that
+    ``widen_by_robot`` uses to line robots up without another shuffle.
     """
-    n = with_grid_neighbours(grid, config)
+    n = with_grid_neighbours(grid, config, by_run=for_widening)
     base = _grid_columns(grid)
     cols = [F.col(c) for c in base] + [e.alias(k) for k, e in feature_exprs(stencil).items()]
     if keep_step:
         cols.append(step_expr(keep_step).alias("step"))
+    if for_widening:
+        cols.append(F.col("_chunk"))
     out = magnitudes(n.select(*cols))
     order = [*base, "vx", "vy", "vz", "ax", "ay", "az", "f", "v", "a"]
-    return out.select(*order, *(["step"] if keep_step else []))
+    return out.select(*order, *(["step"] if keep_step else []), *(["_chunk"] if for_widening else []))
 
 
 def bridged_motion_features(grid: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -56,8 +56,11 @@ def widen_by_robot(features: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG
     names = [c for c in (*columns, *config.extra_channels) if c in features.columns]
     aggs = {f"{c}_{r}": F.max(F.when(F.col("robot_id") == r, F.col(c)))
             for r in config.robots for c in names}
+    # Rows already partitioned by run and chunk (see motion_features) are
+    # grouped with the chunk as an extra key: same groups, no shuffle.
+    keys = ["run_uuid", "_chunk", "time"] if "_chunk" in features.columns else ["run_uuid", "time"]
     wide = (features.where(F.col("robot_id").isin(*config.robots))
-            .groupBy("run_uuid", "time")
+            .groupBy(*keys)
             .agg(*[e.alias(n) for n, e in aggs.items()]))
     order = [c for c in wide_columns(config, tuple(c for c in columns if c in names))]
     return wide.select(*order)

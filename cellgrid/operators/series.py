@@ -30,13 +30,19 @@ def _chunked(df: DataFrame, order_us: str, chunk_us: int) -> DataFrame:
 
 
 def with_neighbours(df: DataFrame, keys: list[str], order_us: str, cols: list[str],
-                    chunk_us: int, prev: bool = True, nxt: bool = True) -> DataFrame:
+                    chunk_us: int, prev: bool = True, nxt: bool = True,
+                    cluster_keys: list[str] | None = None) -> DataFrame:
     """Add ``prev_<c>``/``next_<c>`` (and ``prev_<order>``/``next_<order>``) columns.
 
     ``prev`` and ``next`` are the previous and next existing rows of the same
     ``keys`` in ``order_us`` order (a long, e.g. epoch microseconds). The first
     row of a series has null ``prev_*`` values and the last null ``next_*``.
     Rows tied on ``order_us`` are ordered arbitrarily among themselves.
+
+    With ``cluster_keys`` (a subset of ``keys``), rows are hash-partitioned by
+    those keys and the chunk instead of by all keys and the chunk, and the
+    output keeps the ``_chunk`` column: a later aggregation grouped by
+    ``cluster_keys``, ``_chunk`` and anything finer then needs no shuffle.
     """
     carried = [order_us, *[c for c in cols if c != order_us]]
     chunked = _chunked(df, order_us, chunk_us)
@@ -61,6 +67,8 @@ def with_neighbours(df: DataFrame, keys: list[str], order_us: str, cols: list[st
     ghost = ghost.select(*ghost.columns, *[F.lit(None).cast(dict(base.dtypes)[c]).alias(c) for c in extra])
     both = base.unionByName(ghost)
 
+    if cluster_keys:
+        both = both.repartition(*cluster_keys, _CHUNK)
     w = Window.partitionBy(*keys, _CHUNK).orderBy(order_us)
     new: dict[str, Column] = {}
     for c in carried:
@@ -69,7 +77,7 @@ def with_neighbours(df: DataFrame, keys: list[str], order_us: str, cols: list[st
         if nxt:
             new[f"next_{c}"] = F.lead(c).over(w)
     out = both.withColumns(new).where(~F.col(_HELPER))
-    return out.drop(_HELPER, _CHUNK)
+    return out.drop(_HELPER) if cluster_keys else out.drop(_HELPER, _CHUNK)
 
 
 def with_bridged_neighbours(df: DataFrame, keys: list[str], order_us: str, cols: list[str],

@@ -73,7 +73,7 @@ def run_statistics_euclidean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def widen_by_robot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide feature table: one row per run and bin, features suffixed by robot."""
-    return _widen(motion.motion_features(grid(spark, data_dir)))
+    return _widen(motion.motion_features(grid(spark, data_dir), for_widening=True))
 
 
 def block_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

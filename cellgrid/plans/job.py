@@ -84,14 +84,14 @@ def features_for(clean: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG,
     re-reading the raw delivery would repeat the scan and resampling.
     """
     grid = resample_pivot(clean, config).checkpoint(eager=True)
-    return motion_features(grid, config, keep_step=metric)
+    return motion_features(grid, config, keep_step=metric, for_widening=True)
 
 
 def _store(features: DataFrame, store: CellStore, config: TelemetryConfig, mode: str,
            steps: tuple[str, ...]) -> None:
     wide = widen_by_robot(features.drop("step"), config)
     stats = statistics_from_steps(features)
-    outputs = (("features", store.features, features.drop("step")), ("derived", store.derived, wide),
+    outputs = (("features", store.features, features.drop("step", "_chunk")), ("derived", store.derived, wide),
                ("statistics", store.statistics, stats))
     for name, table, rows in outputs:
         if name in steps:
