@@ -152,9 +152,10 @@ def thresholds(fingerprints: DataFrame, parts: list[list[int]], distance: int, r
 
 def spanning_links(values: np.ndarray, distance: int) -> list[tuple[int, int]]:
     """Links that connect all values of a bucket that chains of links within ``distance`` connect."""
-    if len(values) <= 512 and np.count_nonzero(np.bitwise_count(values[:, None] ^ values) <= distance) == len(values):
+    left = values.astype("<i8").view("<u8")  # of a signed number, numpy would count the bits of its magnitude
+    if len(left) <= 512 and np.count_nonzero(np.bitwise_count(left[:, None] ^ left) <= distance) == len(left):
         return []
-    links, left = [], values
+    links = []
     while len(left) > 1:
         reached, left = [left[0]], left[1:]
         while reached and len(left):
@@ -162,10 +163,10 @@ def spanning_links(values: np.ndarray, distance: int) -> list[tuple[int, int]]:
             near = np.bitwise_count(left ^ one) <= distance
             if near.any():
                 found = left[near]
-                links += [(int(one), int(x)) for x in found]
+                links += [(one, x) for x in found]
                 reached += list(found)
                 left = left[~near]
-    return links
+    return [tuple(pair) for pair in np.array(links, "<u8").view("<i8").reshape(-1, 2).tolist()]
 
 
 def near_links(fingerprints: DataFrame, distance: int, parts: int = 4) -> DataFrame:

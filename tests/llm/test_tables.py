@@ -70,7 +70,8 @@ def test_near_duplicates_match_all_pairs(spark):
             texts.append(" ".join(draw.choice([body, copy])))
     rows = [(i, t) for i, t in enumerate(texts)] + [(None, texts[-1]), (3, texts[-1]), (None, "nothing like it")]
     prints = np.array([simhash.simhash(t, 4) for _, t in rows])
-    near = np.bitwise_count(prints[:, None] ^ prints) <= 4
+    assert (prints < 0).any() and (prints > 0).any()
+    near = np.array([[((int(a) ^ int(b)) & (1 << 64) - 1).bit_count() <= 4 for b in prints] for a in prints])
     root = list(range(len(rows)))
     for _ in rows:  # label propagation over all pairs
         root = [min(root[j] for j in np.flatnonzero(near[i])) for i in range(len(rows))]
@@ -89,6 +90,11 @@ def test_large_group_leaves_a_bucket_as_a_tree():
     assert len(links) == 61 and all((a ^ b).bit_count() <= 4 for a, b in links)
 
 
+def test_links_hold_across_the_sign_bit():
+    values = np.array([5, 5 - (1 << 63), 1 << 40, -1], np.int64)
+    assert simhash.spanning_links(values, 4) == [(5, 5 - (1 << 63)), (5, 1 << 40)]
+
+
 def test_threshold_allocation_is_the_cheapest():
     costs = [{-1: 0, 0: 5, 1: 50}, {-1: 0, 0: 1, 1: 2}, {-1: 0, 0: 9, 1: 90}]
     assert simhash.allocate(costs, 1) == [0, 1, 0] and simhash.allocate(costs, 0) == [0, 1, -1]
