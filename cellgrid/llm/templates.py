@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellgrid.llm.common import let, stored, unused, words
+from cellgrid.llm.common import let, stored, unused
 
 DEPTH = 3  # leading words that lead to a leaf
 SLOTS = 10  # stretches of words compared with the template
@@ -41,9 +41,10 @@ def _slots(tokens: Column) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line of ``MIN_WORDS`` words or more: document, place, leaf and slots."""
     line = docs.select("_doc", F.posexplode(F.split("_text", "\n")).alias("_at", "_line"))
-    parsed = let(words(_masked(F.col("_line"))), lambda w: F.when(F.size(w) >= MIN_WORDS, F.struct(
-        F.xxhash64(F.size(w), F.slice(w, 1, DEPTH)).alias("leaf"), F.xxhash64(w).alias("exact"), _slots(w).alias("slots"))))
-    return line.select("_doc", "_at", parsed.alias("_p")).where("_p IS NOT NULL").select("_doc", "_at", "_p.*")
+    long = line.where(F.size(F.split("_line", " ")) >= MIN_WORDS)
+    parsed = let(F.struct(_masked(F.col("_line")).alias("line")), lambda x: let(F.split(x["line"], " "), lambda w: F.struct(
+        F.xxhash64(F.size(w), F.slice(w, 1, DEPTH)).alias("leaf"), F.xxhash64(x["line"]).alias("exact"), _slots(w).alias("slots"))))
+    return long.select("_doc", "_at", parsed.alias("_p")).select("_doc", "_at", "_p.*")
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
@@ -51,7 +52,11 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
 
     ``docs`` has the documents' ``_text`` and a sortable ``_doc`` that tells them apart.
     """
-    lines = stored(_lines(docs), "lines")
+    everything = stored(_lines(docs), "lines")
+    # Most leaves hold lines of one document only and end here.
+    of = F.xxhash64("_doc")
+    shared = everything.groupBy("leaf").agg(F.min(of).alias("a"), F.max(of).alias("b")).where("a < b")
+    lines = stored(everything.join(shared, "leaf", "left_semi"), "lines")
     # Equal lines are counted first, so a line that a third of all documents hold is one row here.
     exact = lines.groupBy("leaf", "exact").agg(
         F.count("*").alias("n"), F.min("_doc").alias("first"), F.max("_doc").alias("last"), F.min("slots").alias("slots"))
