@@ -53,9 +53,11 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     ``docs`` has the documents' ``_text`` and a sortable ``_doc`` that tells them apart.
     """
     everything = stored(_lines(docs), "lines")
-    # Most leaves hold lines of one document only and end here.
+    # Most leaves hold lines of one document only and end here. Stored, the others can be joined
+    # with a very common leaf split over tasks.
     of = F.xxhash64("_doc")
     shared = everything.groupBy("leaf").agg(F.min(of).alias("a"), F.max(of).alias("b")).where("a < b")
+    shared = stored(shared.select("leaf"), "leaves")
     lines = stored(everything.join(shared, "leaf", "left_semi"), "lines")
     # Equal lines are counted first, so a line that a third of all documents hold is one row here.
     exact = lines.groupBy("leaf", "exact").agg(
