@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from cellgrid.llm.tokens import encoded_documents
 
-BLOCK_TOKENS = 4_000_000  # tokens packed together; bounds a task's memory
+BLOCK_TOKENS = 2_000_000  # tokens packed together; bounds a task's memory
 FIELDS = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 REMEMBERED = 600_000  # pieces a worker keeps
-CHUNK_BYTES = 12_000_000  # text encoded at a time
+CHUNK_BYTES = 8_000_000  # text encoded at a time
 # Words of these characters alone split into letters, single digits and marks in the same way as in the tokenizer.
 PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]*")
 PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
@@ -64,17 +64,17 @@ class WordEncoder:
         parts = pc.ascii_split_whitespace(texts)
         flat = parts.flatten().dictionary_encode()
         encoded = self._words(flat.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        starts = np.cumsum(sizes) - sizes
+        sizes = np.fromiter(map(len, encoded), np.int32, len(encoded)) // 4
+        starts = np.cumsum(sizes, dtype=np.int32) - sizes  # a chunk is far below 2 ** 31 ids
         table = np.frombuffer(b"".join(encoded), "<u4")
         index = flat.indices.to_numpy(zero_copy_only=False)
         per_word = sizes[index]
-        ends = np.cumsum(per_word)
+        ends = np.cumsum(per_word, dtype=np.int32)
         total = int(ends[-1]) if len(ends) else 0
-        ids = table[np.repeat(starts[index] - ends + per_word, per_word) + np.arange(total)]
+        ids = table[np.repeat(starts[index] - ends + per_word, per_word) + np.arange(total, dtype=np.int32)]
         offsets = np.concatenate([[0], ends])
         bounds = parts.offsets.to_numpy() - parts.offsets[0].as_py()
-        return ids, np.diff(offsets[bounds])
+        return ids, np.diff(offsets[bounds].astype(np.int64))
 
 
 def text_chunks(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, pa.Array]]:
