@@ -8,9 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 instants as delivered: date, 'T' or one space, time with optional
-# fraction, then 'Z', a numeric offset, or nothing (meaning UTC).
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+# What may follow the seconds of an ISO-8601 instant: a fraction, then 'Z', a numeric offset, or nothing (meaning UTC).
+AFTER_SECONDS = r"\A(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?\z"
 
 _TWO_63 = float(2**63)
 
@@ -22,10 +21,10 @@ def parse_instant(text: Column) -> Column:
     Impossible dates (30 February, hour 25) give null rather than an error.
     """
     # Shape checks on fixed positions are far cheaper than a regular
-    # expression; the parser itself rejects bad digits and impossible dates.
+    # expression, which only the short end needs; the parser itself rejects bad digits and impossible dates.
     shaped = ((F.length(text) >= 19) & (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
               & F.substring(text, 11, 1).isin("T", " ") & (F.substring(text, 14, 1) == ":")
-              & (F.substring(text, 17, 1) == ":") & ~F.substring(text, 20, 1).isin(" ", "T"))
+              & (F.substring(text, 17, 1) == ":") & F.substring(text, 20, 40).rlike(AFTER_SECONDS))
     zoned = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
     return F.when(shaped, F.try_to_timestamp(F.when(zoned, text).otherwise(F.concat(text, F.lit("Z")))))
 

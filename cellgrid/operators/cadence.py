@@ -29,7 +29,8 @@ def instant_gaps(readings: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG)
     """
     inst = readings.groupBy(*GROUP, "time").agg(F.count(F.lit(1)).alias("_n"))
     inst = inst.withColumn("_us", F.unix_micros("time"))
-    n = with_neighbours(inst, GROUP, "_us", [], config.chunk_us, prev=True, nxt=False)
+    # "_n" is carried so that rows and chunk summaries need the same columns and share one scan and shuffle.
+    n = with_neighbours(inst, GROUP, "_us", ["_n"], config.chunk_us, prev=True, nxt=False)
     return n.withColumn("gap_us", F.col("_us") - F.col("prev__us"))
 
 

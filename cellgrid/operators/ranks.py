@@ -23,13 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _on(keys: list[str], left: DataFrame, right: DataFrame) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def value_histogram(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Distinct (group, value) pairs with their counts: ``keys``, ``_v``, ``_c``.
 

@@ -54,10 +54,6 @@ class CellStore:
     def statistics(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/statistics", "statistics", order_by="start_time")
 
-    @property
-    def features(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/features", "features")
-
     @property
     def readings(self) -> StoredTable:
         # Raw readings are ~50x denser than grid rows: cut files every 10 minutes.
@@ -91,8 +87,7 @@ def _store(features: DataFrame, store: CellStore, config: TelemetryConfig, mode:
            steps: tuple[str, ...]) -> None:
     wide = widen_by_robot(features.drop("step"), config)
     stats = statistics_from_steps(features)
-    outputs = (("features", store.features, features.drop("step")), ("derived", store.derived, wide),
-               ("statistics", store.statistics, stats))
+    outputs = (("derived", store.derived, wide), ("statistics", store.statistics, stats))
     for name, table, rows in outputs:
         if name in steps:
             (table.append if mode == "append" else table.replace_partitions)(rows)
@@ -103,8 +98,10 @@ def run_job(spark: SparkSession, raw: DataFrame, store: CellStore,
             steps: tuple[str, ...] = ALL_STEPS, metric: str = "manhattan") -> DataFrame:
     """Process one raw delivery into ``store`` and return the stored statistics.
 
+    Afterwards SQL finds the stored tables as views ``derived`` and ``statistics``.
+
     ``mode`` is ``append`` or ``merge`` (see the module docstring). ``steps``
-    picks which stored tables to refresh (``readings``, ``features``,
+    picks which stored tables to refresh (``readings``,
     ``derived``, ``statistics``); leaving some out stops the job after the
     others, as a failure part way would.
     """
@@ -119,9 +116,11 @@ def run_job(spark: SparkSession, raw: DataFrame, store: CellStore,
     features = features_for(clean, config, metric).checkpoint(eager=True)
     warn_rejects(_audit_counts(audit, scanned, config))
     if features.isEmpty():
-        log.info("no clean rows: nothing stored")
-        return store.read_statistics()
+        log.info("no clean rows: the tables stay as they are")
     _store(features, store, config, mode, steps)
+    for table in (store.derived, store.statistics):
+        if table.exists():
+            table.register()
     return store.read_statistics()
 
 
@@ -152,6 +151,6 @@ def _merge_clean(spark: SparkSession, clean: DataFrame, store: CellStore,
         merged = prior.unionByName(new_rows).distinct().checkpoint(eager=True)
     else:
         merged = new_rows.distinct().checkpoint(eager=True)
-    if "readings" in steps and not merged.isEmpty():
+    if "readings" in steps:
         store.readings.replace_partitions(merged)
     return merged

@@ -24,9 +24,6 @@ from pyspark.sql import functions as F
 
 # Rows of one run are spread over tasks by blocks of this many microseconds.
 FILE_SPAN_US = 3_600_000_000
-# Above this many partition keys, ``read_keys`` selects by semi-join alone
-# instead of also listing the keys as partition filters.
-PRUNE_KEYS = 20_000
 
 
 class StoredTable:
@@ -44,13 +41,21 @@ class StoredTable:
         self.file_span_us = file_span_us
 
     def _layout(self, df: DataFrame) -> DataFrame:
-        keys = [F.col(c) for c in self.partition_by]
+        # A rebalance gathers the rows of a partition like a repartition, but spreads a large one over tasks.
         if self.order_by and self.order_by in df.columns:
             block = F.floor(F.unix_micros(F.col(self.order_by)) / F.lit(self.file_span_us))
-            return df.repartition(*keys, block).sortWithinPartitions(*self.partition_by, self.order_by)
-        return df.repartition(*keys).sortWithinPartitions(*self.partition_by)
+            spread = df.withColumn("_file_block", block).hint("rebalance", *self.partition_by, "_file_block")
+            return spread.drop("_file_block").sortWithinPartitions(*self.partition_by, self.order_by)
+        return df.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by)
+
+    @property
+    def _schema_path(self) -> str:
+        return f"{self.path}.schema"
 
     def _writer(self, df: DataFrame):
+        if not self._found(self._schema_path):
+            # An empty table beside the data, so that a table without rows can be read.
+            df.limit(0).coalesce(1).write.mode("ignore").parquet(self._schema_path)
         self.spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         return self._layout(df).write.partitionBy(*self.partition_by)
 
@@ -63,15 +68,18 @@ class StoredTable:
         self._writer(df).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def exists(self) -> bool:
-        """Whether anything has been stored at ``path`` yet."""
+        """Whether the table has been written to yet, be it without rows."""
+        return self._found(self._schema_path) or self._found(self.path)
+
+    def _found(self, name: str) -> bool:
         try:
             jvm = self.spark.sparkContext._jvm
             conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-            path = jvm.org.apache.hadoop.fs.Path(self.path)
+            path = jvm.org.apache.hadoop.fs.Path(name)
             return bool(path.getFileSystem(conf).exists(path))
         except AttributeError:  # no JVM gateway (Spark Connect): ask the reader instead
             try:
-                self.spark.read.parquet(self.path).schema
+                self.spark.read.parquet(name).schema
                 return True
             except AnalysisException:
                 return False
@@ -80,30 +88,28 @@ class StoredTable:
         """The stored rows, with partition columns cast back to their types.
 
         Files are listed afresh on every call, so the result reflects the
-        table as stored now.
+        table as stored now. A table that holds no file yet, as after a delivery
+        without rows or a first write that was interrupted, reads as empty.
         """
-        df = self.spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(self.path)
+        try:
+            df = self.spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(self.path)
+        except AnalysisException as missing:
+            if missing.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+                raise
+            df = self.spark.read.parquet(self._schema_path)
         df = df.withColumns({c: F.col(c).cast(t) for c, t in self.casts.items() if c in df.columns})
         return df.select(*columns) if columns else df
 
     def read_keys(self, keys: DataFrame, key_columns: list[str], columns: list[str] | None = None) -> DataFrame:
-        """Stored rows whose partition values match a row of ``keys``.
+        """Stored rows whose partition values (whole numbers) match a row of ``keys``.
 
-        The keys a job touches are few next to the table, so they are fetched
-        (up to ``PRUNE_KEYS``) and given to Spark as a partition filter: only
-        the matching partition folders are listed and read. The semi-join
-        that follows is the exact selection, and alone does the work when
-        there are more keys.
+        A semi-join for any number of keys. The comparison, true of every key, is what lets Spark
+        turn the keys into a filter on the partitions, so that only theirs are read.
         """
         wanted = keys.select(*key_columns).distinct()
-        df = self.read(columns=columns)
-        rows = wanted.limit(PRUNE_KEYS + 1).collect()
-        if len(rows) <= PRUNE_KEYS:
-            # One flat IN list per key column: a superset of the wanted
-            # partitions that keeps the predicate shallow however many keys.
-            for c in key_columns:
-                df = df.where(F.col(c).isin(sorted({r[c] for r in rows})))
-        return df.join(wanted, key_columns, "left_semi")
+        for c in key_columns:
+            wanted = wanted.where(F.col(c) >= F.lit(-(2**63)))
+        return self.read(columns=columns).join(wanted, key_columns, "left_semi")
 
     def register(self, merge_schema: bool = False, columns: list[str] | None = None) -> DataFrame:
         """(Re-)register the view over the current files and return it."""

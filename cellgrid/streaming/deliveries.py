@@ -13,8 +13,6 @@ left off without losing or repeating input.
   neighbours) are recomputed from all readings so far and their stored rows
   replaced. Late readings therefore revise earlier results instead of being
   dropped, and replaying a batch after a failure rewrites the same rows.
-* ``start_merge_stream`` does the same at run granularity through the batch
-  job's merge mode (also refreshing the wide table).
 * ``start_late_split`` diverts readings that arrive after their run has
   moved on by more than the allowed lateness into a side table.
 """
@@ -29,7 +27,6 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from cellgrid.config import DEFAULT_CONFIG, READINGS_CONTRACT, TelemetryConfig
 from cellgrid.operators.cleaning import audit_columns, clean_readings, normalize_strings, warn_rejects
-from cellgrid.plans.job import CellStore, run_job
 from cellgrid.sources.readings import scan_delivery
 from cellgrid.sources.tables import StoredTable
 from cellgrid.streaming.blocks import BLOCK_US, BlockStore, merge_batch
@@ -91,21 +88,6 @@ def start_clean_stream(stream: DataFrame, target: str, checkpoint: str,
     return writer.start()
 
 
-def start_merge_stream(stream: DataFrame, store: CellStore, checkpoint: str,
-                       steps: tuple[str, ...], config: TelemetryConfig = DEFAULT_CONFIG,
-                       available_now: bool = True) -> StreamingQuery:
-    """Keep the stored ``steps`` tables current, merging each micro-batch by run."""
-    spark = stream.sparkSession
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        run_job(spark, batch, store, config, mode="merge", steps=("readings", *steps))
-
-    writer = scanned_stream(stream, config).writeStream.foreachBatch(merge).option(
-        "checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
 def start_block_stream(stream: DataFrame, store: BlockStore, checkpoint: str,
                        config: TelemetryConfig = DEFAULT_CONFIG, block_us: int = BLOCK_US,
                        available_now: bool = True) -> StreamingQuery:

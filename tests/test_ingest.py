@@ -48,19 +48,25 @@ def test_header_normalisation_and_collision(spark):
         normalize_column_names(clash)
 
 
-SCHEMA = T.StructType([T.StructField("field1", T.IntegerType()), T.StructField("field2", T.IntegerType())])
-
-
-def test_schema_check_classes(spark):
-    df = spark.createDataFrame([(1, 2), (3, None)], SCHEMA)
-    with pytest.raises(ValueError, match="missing.*field3"):
-        validate_schema(df, T.StructType([*SCHEMA.fields, T.StructField("field3", T.IntegerType())]))
-    with pytest.raises(ValueError, match="type.*field2"):
-        validate_schema(df, T.StructType([SCHEMA.fields[0], T.StructField("field2", T.StringType())]))
-    strict = T.StructType([SCHEMA.fields[0], T.StructField("field2", T.IntegerType(), False)])
-    with pytest.raises(ValueError, match="nullable.*field2"):
-        validate_schema(df, strict, check_nullable=True)
-    assert validate_schema(df, SCHEMA, check_nullable=True) is df
+def test_schema_check_names_the_columns_of_a_spoilt_delivery(spark, data_root):
+    scanned = scan_readings(spark.read.parquet(f"{data_root}/sf0.001/readings.parquet"))
+    assert validate_schema(scanned) is scanned
+    with pytest.raises(ValueError) as lacking:
+        validate_schema(scanned.drop("value", "field"))
+    assert "value" in str(lacking.value) and "field" in str(lacking.value) and "robot_id" not in str(lacking.value)
+    with pytest.raises(ValueError) as retyped:
+        validate_schema(scanned.withColumn("robot_id", scanned.robot_id.cast("string")))
+    assert "robot_id" in str(retyped.value) and "value" not in str(retyped.value)
+
+
+@pytest.mark.parametrize("end,valid", [
+    ("", True), ("Z", True), (".5", True), (".123456Z", True), ("+01:00", True), (" ", False), ("\t", False), ("\n", False),
+    (".", False), (".94 Z", False), (".1GMT+01:00", False), ("5", False)])
+def test_only_iso_ends_are_instants(spark, end, valid):
+    from cellgrid.functions.columns import parse_instant
+
+    df = spark.createDataFrame([(f"2026-03-02T10:11:55{end}",)], "t string")
+    assert (df.select(parse_instant(df.t)).first()[0] is not None) == valid
 
 
 RAW = ("time string, run_uuid double, field string, robot_id long, value double, sensorType string")

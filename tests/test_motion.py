@@ -93,20 +93,11 @@ def test_bins_are_epoch_aligned_and_half_open(spark):
     assert starts == [-10, 0, 10]
 
 
-def test_resample_groups_like_the_original_example(spark):
-    base = datetime(2000, 1, 1)
-    rows = [(base, 0, "fx", 1, 0.1, "")]
-    for run in range(3):
-        for robot in (0, 1):
-            rows.append((base + timedelta(seconds=1 + 5 * run), run, "x", robot, 0.5, ""))
-            rows.append((base + timedelta(seconds=2 + 5 * run), run, "y", robot, 0.5, ""))
-    df = spark.createDataFrame(rows, CLEAN)
-    config = TelemetryConfig(channels=("x", "y", "fx"), bin_us=5_000_000)
-    grid = resample_pivot(df, config)
-    assert grid.columns == ["run_uuid", "robot_id", "time", "x", "y", "fx"]
-    out = {(r.run_uuid, r.robot_id): r for r in grid.collect()}
-    assert len(out) == 6
-    assert out[(0, 1)].fx == 0.1 and out[(1, 0)].fx is None and out[(2, 1)].x == 0.5
+def test_a_bin_keeps_the_latest_value_of_each_channel(spark):
+    rows = [(2_000, 7, "x", 1, 1.5), (9_999, 7, "x", 1, 2.5), (4_000, 7, "fz", 1, -3.0), (10_000, 7, "x", 1, 9.0), (3_000, 7, "x", 2, 4.0)]
+    config = TelemetryConfig(channels=("x", "fz"))
+    got = sorted(((r.robot_id, r.x, r.fz) for r in resample_pivot(_readings(spark, rows), config).collect()), key=lambda r: r[:2])
+    assert got == [(1, 2.5, -3.0), (1, 9.0, None), (2, 4.0, None)]
 
 
 def test_widen_suffixes_by_robot(spark):
@@ -125,4 +116,3 @@ def test_features_plan_shares_one_row_window_and_runs_no_python(spark):
     # One window over the rows of each chunk (all lags and leads share it) and
     # one over the per-chunk summaries.
     assert plan.count("Window [") == 2
-    assert F is not None

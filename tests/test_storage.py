@@ -62,11 +62,11 @@ def test_job_fails_naming_bad_columns(spark, tmp_path):
         run_job(spark, bad, _store(tmp_path, spark))
 
 
-def test_job_without_clean_rows_writes_nothing(spark, tmp_path):
+def test_job_without_clean_rows_stores_no_rows(spark, tmp_path):
     store = _store(tmp_path, spark)
     only_bench_rig = _delivery(spark).withColumn("robot_id", F.lit(3).cast("long"))
     assert run_job(spark, only_bench_rig, store).count() == 0
-    assert not store.derived.exists() and not store.statistics.exists()
+    assert store.derived.read().count() == 0 and store.statistics.read().count() == 0
 
 
 def test_append_mode_duplicates_a_rerun(spark, tmp_path):
@@ -93,3 +93,30 @@ def test_restart_after_partial_run_matches_one_run(spark, tmp_path):
     run_job(spark, _delivery(spark), restarted, mode="merge", steps=("readings", "derived"))
     assert sorted(run_job(spark, _delivery(spark), restarted, mode="merge").collect()) == sorted(expected)
     assert restarted.derived.read().count() == whole.derived.read().count() == 5
+
+
+def test_a_table_without_rows_or_with_an_interrupted_first_write_reads_as_empty(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "t"), "t")
+    rows = spark.createDataFrame([(1, datetime(2026, 3, 2), 2.0)], "run_uuid long, time timestamp, v double")
+    table.append(rows.where("false"))
+    assert table.exists() and table.read().count() == 0 and table.query("SELECT v FROM t").count() == 0
+    (tmp_path / "t" / "_temporary" / "0").mkdir(parents=True)
+    table.replace_partitions(rows)
+    assert [tuple(r) for r in table.read(columns=["run_uuid", "v"]).collect()] == [(1, 2.0)]
+
+
+def test_keys_prune_partitions_without_a_collect(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "t"), "t", order_by=None)
+    table.append(spark.range(50).selectExpr("id AS run_uuid", "id * 2 AS v"))
+    found = table.read_keys(spark.createDataFrame([(3,), (7,)], "run_uuid long"), ["run_uuid"])
+    assert sorted(r.v for r in found.collect()) == [6, 14]
+    assert "dynamicpruning" in found._jdf.queryExecution().executedPlan().toString().lower()
+
+
+def test_a_delivery_without_clean_rows_leaves_empty_tables_and_views(spark, tmp_path):
+    # Made-up readings that cleaning rejects: the robot is not listed.
+    raw = spark.createDataFrame([("2026-03-02T00:00:00Z", 5.0, "x", 9, 1.0, "Encoder")],
+                                "time string, run_uuid double, field string, robot_id long, value double, sensorType string")
+    store = CellStore(spark, str(tmp_path / "cell"))
+    assert run_job(spark, raw, store, mode="merge").count() == 0
+    assert spark.sql("SELECT * FROM derived").count() == spark.sql("SELECT * FROM statistics").count() == 0
