@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgrid.config import DEFAULT_CONFIG, TelemetryConfig
-from cellgrid.functions.columns import interval_from_micros
+from cellgrid.functions.columns import bin_start_micros, interval_from_micros
 from cellgrid.operators.ranks import kth_from_histogram
 from cellgrid.operators.series import with_neighbours
 
@@ -106,3 +106,31 @@ def cadence_by_channel(percentiles: DataFrame) -> DataFrame:
     """Per channel: the largest non-null group percentile and the number of groups."""
     return percentiles.groupBy("field").agg(F.max("p90_gap").alias("max_p90_gap"),
                                             F.count(F.lit(1)).alias("groups"))
+
+
+def run_cadence_report(readings: DataFrame, percentiles: DataFrame,
+                       config: TelemetryConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per series: its slowest channel's percentile gap, and how many grid bins stay empty.
+
+    ``readings`` are clean channel readings, ``percentiles`` their exact gaps
+    per channel. Bins run from the series' first reading to its last. Each bin
+    keeps one bit per channel seen in it, so repeats collapse before the
+    shuffle and one pass counts the bins of the series and of every channel.
+    """
+    series = ["run_uuid", "robot_id"]
+    place = F.array_position(F.array(*[F.lit(c) for c in config.channels]), F.col("field")).cast("int")
+    slowest = F.max(F.when(F.col("p90_gap").isNotNull(), F.struct("p90_gap", (-place).alias("order"), "field")))
+    slow = percentiles.groupBy(*series).agg(slowest.alias("_slow"))
+
+    start = bin_start_micros(F.unix_micros("time"), config.bin_us)
+    bit = F.element_at(F.array(*[F.lit(1 << i) for i in range(len(config.channels))]), place)
+    bins = readings.groupBy(*series, start.alias("_bin")).agg(F.bit_or(bit).alias("_seen"))
+    held = F.array(*[F.count_if(F.col("_seen").bitwiseAND(F.lit(1 << i)) != 0) for i in range(len(config.channels))])
+    span = ((F.max("_bin") - F.min("_bin")) / config.bin_us).cast("long") + 1
+    counted = bins.groupBy(*series).agg(span.alias("bins"), F.count(F.lit(1)).alias("_any"), held.alias("_held"))
+
+    slowest_held = F.get("_held", -F.col("_slow.order") - 1)
+    return counted.join(slow, series).select(
+        *series, F.col("_slow.p90_gap").alias("recommended_interval"), F.col("_slow.field").alias("slowest_field"), "bins",
+        ((F.col("bins") - F.col("_any")) / F.col("bins")).alias("empty_share"),
+        ((F.col("bins") - slowest_held) / F.col("bins")).alias("slowest_empty_share"))

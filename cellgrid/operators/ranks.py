@@ -47,10 +47,16 @@ def kth_values(df: DataFrame, keys: list[str], value: str,
 
 
 def kth_from_histogram(hist: DataFrame, keys: list[str],
-                       ranks: dict[str, Callable[[Column], Column]], width: int) -> DataFrame:
-    """``kth_values`` over a ``value_histogram``: ``keys``, ``rank_name``, ``_v``."""
+                       ranks: dict[str, Callable[[Column], Column]],
+                       width: int | Callable[[Column], Column]) -> DataFrame:
+    """``kth_values`` over a ``value_histogram``: ``keys``, ``rank_name``, ``_v``.
+
+    For values that are not whole numbers, ``width`` is a function that gives a
+    value's coarse bucket and never falls as the value rises.
+    """
+    bucket = width if callable(width) else lambda v: v - F.pmod(v, F.lit(width).cast("long"))
     fine = hist.where(F.col("_v").isNotNull())
-    fine = fine.withColumn("_b", F.col("_v") - F.pmod(F.col("_v"), F.lit(width).cast("long")))
+    fine = fine.withColumn("_b", bucket(F.col("_v")))
     coarse = fine.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     wg = Window.partitionBy(*keys)
     upto = F.sum("_bc").over(wg.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))

@@ -10,6 +10,7 @@ from cellgrid.operators.motion import run_statistics
 from cellgrid.operators.resample import resample_pivot
 from cellgrid.plans.ingest import ingest_deliveries
 from cellgrid.plans.inputs import grid, table
+from cellgrid.session import shared_folder
 
 
 def statistics_with_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,8 @@ def register_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def statistics_of_both(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run statistics over both deliveries' clean rows together."""
     both = ingest_deliveries(spark, data_dir).select(*READINGS_CONTRACT.fieldNames())
-    return run_statistics(resample_pivot(both))
+    shared_folder(spark)
+    return run_statistics(resample_pivot(both).checkpoint(eager=True))  # small, and read twice
 
 
 def fleet_distance_by_robot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cellgrid.operators import motion
+from cellgrid.config import DEFAULT_CONFIG
+from cellgrid.functions.columns import bin_start_micros
+from cellgrid.operators import motion, outliers
 from cellgrid.operators.resample import widen_by_robot as _widen
-from cellgrid.plans.inputs import grid
+from cellgrid.plans.inputs import channels, grid, lazy_grid
 
 GRID_KEYS = ["run_uuid", "robot_id", "time"]
 
 
 def resample_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings on the 10 ms grid, one column per channel."""
-    return grid(spark, data_dir)
+    return lazy_grid(spark, data_dir)
 
 
 def motion_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +56,8 @@ def vector_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and robot: first and last bin start and the interval between them."""
-    return motion.run_duration(grid(spark, data_dir))
+    start = bin_start_micros(F.unix_micros("time"), DEFAULT_CONFIG.bin_us)
+    return motion.run_duration(channels(spark, data_dir).withColumn("time", F.timestamp_micros(start)))
 
 
 def run_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +83,9 @@ def widen_by_robot(spark: SparkSession, data_dir: str) -> DataFrame:
 def block_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, robot and 10-minute block: first/last bin, grid rows and distance moved."""
     return motion.block_statistics(grid(spark, data_dir))
+
+
+def feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid rows whose speed or force is unusually high for their run and robot: possible collisions."""
+    features = motion.motion_features(grid(spark, data_dir)).select(*GRID_KEYS, "f", "v")
+    return outliers.high_rows(features.checkpoint(eager=True), ("f", "v"))

@@ -15,7 +15,7 @@ DELIVERIES = ("readings", "late_readings")
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder; raw deliveries are spread if they arrive coarse."""
+    """A table of the data folder."""
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     return read_delivery(spark, path) if name in DELIVERIES else spark.read.parquet(path)
 
@@ -38,6 +38,11 @@ def channels(spark: SparkSession, data_dir: str, config: TelemetryConfig = DEFAU
     return filter_channels(clean(spark, data_dir, config=config), config)
 
 
+def lazy_grid(spark: SparkSession, data_dir: str, config: TelemetryConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The resampled grid for plans that read it once (lazy)."""
+    return resample_pivot(clean(spark, data_dir, config=config), config)
+
+
 def grid(spark: SparkSession, data_dir: str, name: str = "readings",
          config: TelemetryConfig = DEFAULT_CONFIG) -> DataFrame:
     """The resampled grid, checkpointed to the shared folder.

@@ -9,10 +9,10 @@ Two ways to store results:
 * ``append``: each delivery's results are appended;
   a run delivered twice gets rows from each delivery.
 * ``merge``: a delivery's runs are recomputed from *all* clean readings of
-  those runs (earlier deliveries included, kept in a run-partitioned store of
-  clean readings) and their stored rows are replaced. Other runs are left
-  alone. Running a delivery again, or again after a stop part way, leaves
-  the tables exactly as one clean run would.
+  those runs and their stored rows are replaced. Other runs are left alone.
+  Clean readings are kept by run and delivery, and no delivery touches the
+  readings of another, so a stop at any point loses nothing: running the
+  delivery again leaves the tables exactly as one clean run would.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cellgrid.config import DEFAULT_CONFIG, READINGS_CONTRACT, TelemetryConfig
 from cellgrid.operators.cleaning import clean_readings, reject_audit, warn_rejects
@@ -29,7 +30,7 @@ from cellgrid.operators.resample import resample_pivot, widen_by_robot
 from cellgrid.session import shared_folder
 from cellgrid.sources.readings import scan_delivery
 from cellgrid.sources.schema import validate_schema
-from cellgrid.sources.tables import StoredTable
+from cellgrid.sources.tables import StoredTable, content_name
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +58,8 @@ class CellStore:
     @property
     def readings(self) -> StoredTable:
         # Raw readings are ~50x denser than grid rows: cut files every 10 minutes.
-        return StoredTable(self.spark, f"{self.root}/readings", "clean_readings", file_span_us=600_000_000)
+        return StoredTable(self.spark, f"{self.root}/readings", "clean_readings",
+                           partition_by=("run_uuid", "delivery"), file_span_us=600_000_000)
 
     def read_statistics(self) -> DataFrame:
         if not self.statistics.exists():
@@ -112,7 +114,7 @@ def run_job(spark: SparkSession, raw: DataFrame, store: CellStore,
     scanned = validate_schema(scan_delivery(raw, config), READINGS_CONTRACT)
     clean = clean_readings(scanned, config, audit)
     if mode == "merge":
-        clean = _merge_clean(spark, clean, store, steps)
+        clean = _merge_clean(clean, store, steps)
     features = features_for(clean, config, metric).checkpoint(eager=True)
     warn_rejects(_audit_counts(audit, scanned, config))
     if features.isEmpty():
@@ -137,20 +139,19 @@ def _audit_counts(audit: Observation, scanned: DataFrame, config: TelemetryConfi
         return reject_audit(scanned, config).first().asDict()
 
 
-def _merge_clean(spark: SparkSession, clean: DataFrame, store: CellStore,
-                 steps: tuple[str, ...]) -> DataFrame:
-    """All distinct clean readings of the runs in ``clean``, earlier deliveries included.
+def _merge_clean(clean: DataFrame, store: CellStore, steps: tuple[str, ...]) -> DataFrame:
+    """All clean readings of the runs in ``clean``, earlier deliveries included.
 
-    The merged rows are checkpointed (cutting their lineage to the store they
-    were read from) and written back over those runs' store partitions.
+    A delivery is known by its content, so running it again replaces its own
+    readings and no others. Readings that two deliveries share may come back
+    twice; resampling ignores repeats.
     """
-    new_rows = clean.select(*READINGS_CONTRACT.fieldNames()).checkpoint(eager=True)
-    if store.readings.exists():
-        touched = new_rows.select("run_uuid").distinct()
-        prior = store.readings.read_keys(touched, ["run_uuid"], columns=READINGS_CONTRACT.fieldNames())
-        merged = prior.unionByName(new_rows).distinct().checkpoint(eager=True)
-    else:
-        merged = new_rows.distinct().checkpoint(eager=True)
+    columns = READINGS_CONTRACT.fieldNames()
+    new = clean.select(*columns).checkpoint(eager=True)
+    delivery = content_name(new)
     if "readings" in steps:
-        store.readings.replace_partitions(merged)
-    return merged
+        store.readings.replace_partitions(new.withColumn("delivery", F.lit(delivery)))
+    if not store.readings.exists():
+        return new
+    stored = store.readings.read_keys(new, ["run_uuid"], columns=[*columns, "delivery"])
+    return stored.where(F.col("delivery") != delivery).select(*columns).unionByName(new)

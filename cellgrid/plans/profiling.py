@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellgrid.operators import cadence, profile
-from cellgrid.plans.inputs import channels, clean, grid, scanned, table
+from cellgrid.plans.inputs import channels, clean, lazy_grid, scanned, table
 from cellgrid.session import shared_folder
 
 CONTRACT = ["time", "run_uuid", "field", "robot_id", "value", "sensor_type"]
@@ -45,7 +45,7 @@ def readings_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: mean number of missing channels per grid row."""
-    return profile.null_density(grid(spark, data_dir))
+    return profile.null_density(lazy_grid(spark, data_dir))
 
 
 def channel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +89,12 @@ def cadence_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cadence.cadence_recommendation(cadence.cadence_percentile(channels(spark, data_dir)))
 
 
+def run_cadence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and robot: recommended bin width beside the share of 10 ms bins without a reading."""
+    exact = cadence.cadence_percentile_exact(None, histogram=_gap_histogram(spark, data_dir))
+    return cadence.run_cadence_report(channels(spark, data_dir), exact)
+
+
 def cadence_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel: the slowest exact 90th-percentile gap and the number of groups."""
     exact = cadence.cadence_percentile_exact(None, histogram=_gap_histogram(spark, data_dir))

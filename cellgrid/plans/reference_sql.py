@@ -328,3 +328,28 @@ SELECT run_uuid, robot_id, make_timestamp(epoch_us(time) - (((epoch_us(time) % 6
        min(time) AS start_time, max(time) AS stop_time, count(*)::BIGINT AS bins,
        sum({_MANHATTAN}) AS distance
 FROM nb GROUP BY run_uuid, robot_id, block_start"""
+
+RUN_CADENCE_REPORT_SQL = _with(
+    *_EXACT_P90,
+    ("slow", """SELECT run_uuid, robot_id, field AS slowest_field, p90_gap AS recommended_interval FROM p90
+        WHERE p90_gap IS NOT NULL QUALIFY row_number() OVER (PARTITION BY run_uuid, robot_id
+            ORDER BY p90_gap DESC, list_position(['x', 'y', 'z', 'fx', 'fy', 'fz'], field)) = 1"""),
+    ("binned", "SELECT run_uuid, robot_id, field, CAST(floor(epoch_us(time) / 10000) AS BIGINT) AS bin FROM ch"),
+    ("spans", """SELECT run_uuid, robot_id, max(bin) - min(bin) + 1 AS bins, count(DISTINCT bin) AS held
+        FROM binned GROUP BY run_uuid, robot_id"""),
+    ("per_field", "SELECT run_uuid, robot_id, field, count(DISTINCT bin) AS held FROM binned GROUP BY ALL")) + """
+    SELECT s.run_uuid, s.robot_id, recommended_interval, slowest_field, bins,
+        (bins - s.held) / bins AS empty_share, (bins - p.held) / bins AS slowest_empty_share
+    FROM spans s LEFT JOIN slow USING (run_uuid, robot_id)
+    LEFT JOIN per_field p ON p.run_uuid = s.run_uuid AND p.robot_id = s.robot_id AND p.field = slowest_field"""
+FEATURE_OUTLIERS_SQL = _with(
+    *_RF,
+    ("middles", """SELECT run_uuid, robot_id, median(f) FILTER (WHERE isfinite(f)) AS mf,
+        median(v) FILTER (WHERE isfinite(v)) AS mv FROM feats GROUP BY run_uuid, robot_id"""),
+    ("limits", """SELECT run_uuid, robot_id, any_value(mf) + 5 * median(abs(f - mf)) FILTER (WHERE isfinite(f)) AS f_limit,
+        any_value(mv) + 5 * median(abs(v - mv)) FILTER (WHERE isfinite(v)) AS v_limit
+        FROM feats JOIN middles USING (run_uuid, robot_id) GROUP BY run_uuid, robot_id"""),
+    ("flagged", """SELECT run_uuid, robot_id, time, f, v, f_limit, v_limit,
+        coalesce(NOT isnan(f) AND (isinf(f) OR f > f_limit), false) AS f_high,
+        coalesce(NOT isnan(v) AND (isinf(v) OR v > v_limit), false) AS v_high
+        FROM feats JOIN limits USING (run_uuid, robot_id)""")) + "SELECT * FROM flagged WHERE f_high OR v_high"

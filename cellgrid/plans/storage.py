@@ -143,7 +143,7 @@ def scan_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     store.derived.append(_wide(spark, data_dir))
     with_temp = DEFAULT_CONFIG.with_channels(*DEFAULT_CONFIG.channels, "temp")
     late = normalize_column_names(table(spark, data_dir, "late_readings"))
-    late_grid = resample_pivot(prepare(late, with_temp), with_temp)
+    late_grid = resample_pivot(prepare(late, with_temp), with_temp).checkpoint(eager=True)
     store.derived.append(widen_by_robot(motion_features(late_grid, with_temp), with_temp))
     return store.derived.read(merge_schema=True, columns=wide_columns(with_temp))
 

@@ -57,10 +57,10 @@ def statistics_stream_from(spark: SparkSession, sources: list[tuple[str, str | N
 
 
 def late_stream_from(spark: SparkSession, folder: str, pattern: str | None = None,
-                     root: str | None = None) -> DataFrame:
+                     root: str | None = None, bytes_per_batch: int = s.BATCH_BYTES) -> DataFrame:
     """Readings arriving in ``folder`` too late for their time bin, from the late side table."""
     root = root or new_workspace(spark, "stream-late")
-    s.run_to_end(s.start_late_split(s.delivery_stream(spark, folder, pattern), root, f"{root}/_checkpoint"))
+    s.run_to_end(s.start_late_split(s.delivery_stream(spark, folder, pattern, bytes_per_batch), root, f"{root}/_checkpoint"))
     return spark.read.schema(LATE_SCHEMA).parquet(f"{root}/late")
 
 

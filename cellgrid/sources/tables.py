@@ -26,6 +26,13 @@ from pyspark.sql import functions as F
 FILE_SPAN_US = 3_600_000_000
 
 
+def content_name(df: DataFrame) -> str:
+    """A name for the rows of ``df``: equal for equal rows in any order, repeats counted."""
+    digest = F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)"))
+    n, total = df.agg(F.count(F.lit(1)), digest).first()
+    return f"{n}x{int(total or 0) % 2**64:016x}"
+
+
 class StoredTable:
     """A Parquet table at ``path`` exposed to SQL as view ``name``."""
 

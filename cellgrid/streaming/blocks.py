@@ -16,9 +16,9 @@ steps of the rows in the block, each step measured from the previous grid row
 wherever it lies), re-aggregated for the touched runs from the small partial
 table.
 
-Every write replaces whole partitions, computed from stored readings merged
-with the batch (duplicates removed), so replaying a batch rewrites identical
-rows.
+Readings are kept by run, block and batch, each batch known by its content.
+Replaying a batch replaces its own readings only and rewrites the same results,
+and a stop inside a write never costs the readings of earlier batches.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from cellgrid.config import DEFAULT_CONFIG, READINGS_CONTRACT, TelemetryConfig
 from cellgrid.operators.motion import motion_features
 from cellgrid.operators.resample import resample_pivot
-from cellgrid.sources.tables import StoredTable
+from cellgrid.sources.tables import StoredTable, content_name
 
 BLOCK_US = 600_000_000
 SERIES = ["run_uuid", "robot_id"]
@@ -53,7 +53,7 @@ class BlockStore:
 
     @property
     def readings(self) -> StoredTable:
-        return self._table("readings")
+        return self._table("readings", partition_by=("run_uuid", "block", "batch"))
 
     @property
     def features(self) -> StoredTable:
@@ -103,16 +103,16 @@ def merge_batch(spark: SparkSession, clean: DataFrame, store: BlockStore,
     affected = _neighbour_blocks(series_blocks, touched).checkpoint(eager=True)
     context = _neighbour_blocks(series_blocks, affected)
 
-    context = context.checkpoint(eager=True)
-    prior = (store.readings.read_keys(context, KEYS, columns=[*READINGS_CONTRACT.fieldNames(), "block"])
-             if store.readings.exists() else new.limit(0))
-    merged = prior.unionByName(new).distinct().checkpoint(eager=True)
+    batch, columns = content_name(new), READINGS_CONTRACT.fieldNames()
+    store.readings.replace_partitions(new.withColumn("batch", F.lit(batch)))
+    earlier = store.readings.read_keys(context, KEYS, columns=[*columns, "block", "batch"]).where(F.col("batch") != batch)
+    # Readings that batches share may come twice; resampling ignores repeats.
+    grid = resample_pivot(earlier.select(*columns).unionByName(new.select(*columns)), config).checkpoint(eager=True)
 
-    features = motion_features(resample_pivot(merged.drop("block"), config), config, keep_step="manhattan")
+    features = motion_features(grid, config, keep_step="manhattan")
     features = (features.withColumn("block", _block("time", config, block_us).cast("long"))
                 .join(affected, KEYS, "left_semi").checkpoint(eager=True))
 
-    store.readings.replace_partitions(merged.join(touched, KEYS, "left_semi"))
     store.features.replace_partitions(features.drop("step"))
     partials = features.groupBy(*SERIES, "block").agg(
         F.min("time").alias("start_time"), F.max("time").alias("stop_time"),
@@ -124,6 +124,5 @@ def merge_batch(spark: SparkSession, clean: DataFrame, store: BlockStore,
              .agg(F.min("start_time").alias("start_time"), F.max("stop_time").alias("stop_time"),
                   F.sum("distance").alias("total_distance"))
              .withColumn("total_runtime", F.col("stop_time") - F.col("start_time"))
-             .select(*STATISTICS_COLUMNS)
-             .checkpoint(eager=True))
+             .select(*STATISTICS_COLUMNS))
     store.statistics.replace_partitions(stats)

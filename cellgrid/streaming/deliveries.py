@@ -34,16 +34,17 @@ from cellgrid.streaming.blocks import BLOCK_US, BlockStore, merge_batch
 log = logging.getLogger(__name__)
 
 AUDIT_NAME = "stream_reject_audit"
+BATCH_BYTES = 16 << 30
 
 
 def delivery_stream(spark: SparkSession, folder: str, pattern: str | None = None,
-                    files_per_batch: int = 1) -> DataFrame:
+                    bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """A stream of raw readings from delivery files arriving in ``folder``.
 
-    The schema is taken from the files already there (metadata only).
+    A micro-batch takes waiting files up to ``bytes_per_batch``, one file at least. The schema is taken from the files already there (metadata only).
     """
     reader = spark.read
-    stream = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    stream = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
         stream = stream.option("pathGlobFilter", pattern)
@@ -120,30 +121,28 @@ def start_late_split(stream: DataFrame, root: str, checkpoint: str, lateness_us:
     earlier micro-batches; a reading whose bin starts more than
     ``lateness_us`` before that mark arrives too late for the run's
     already-published bins and goes to the ``late`` table (with the mark it
-    missed). Marks are stored per batch id, so a replayed batch sees the same
+    missed). Two sets of marks are kept, written in turn: a batch reads those
+    its predecessor left and writes the other, so a replayed batch sees the same
     marks and rewrites the same partitions.
     """
     spark = stream.sparkSession
     ontime = StoredTable(spark, f"{root}/ontime", "ontime_readings", partition_by=("batch_id",), casts={})
     late = StoredTable(spark, f"{root}/late", "late_readings", partition_by=("batch_id",), casts={})
-    marks = StoredTable(spark, f"{root}/marks", "run_marks", partition_by=("batch_id",), order_by=None,
-                        casts={})
+    marks = StoredTable(spark, f"{root}/marks", "run_marks", partition_by=("turn",), order_by=None, casts={})
 
     def split(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint(eager=True)
+        prior = rows.select("run_uuid", F.col("time").alias("mark")).limit(0)
         if marks.exists():
-            prior = (marks.read().where(F.col("batch_id") < batch_id)
-                     .groupBy("run_uuid").agg(F.max("mark").alias("mark")))
-            tagged = rows.join(prior, "run_uuid", "left")
-        else:
-            tagged = rows.withColumn("mark", F.lit(None).cast("timestamp"))
+            left = marks.read().where((F.col("turn") == (batch_id + 1) % 2) & (F.col("after_batch") == batch_id - 1))
+            prior = left.select("run_uuid", "mark")
+        tagged = rows.join(prior, "run_uuid", "left")
         bin_start = F.timestamp_micros(F.unix_micros("time") - F.pmod(F.unix_micros("time"), F.lit(config.bin_us)))
         too_late = F.coalesce(F.unix_micros("mark") - F.unix_micros(bin_start) > F.lit(lateness_us), F.lit(False))
         ontime.replace_partitions(tagged.where(~too_late).drop("mark"))
         late.replace_partitions(tagged.where(too_late))
-        seen = rows.groupBy("run_uuid").agg(F.max("time").alias("mark")).withColumn(
-            "batch_id", F.lit(batch_id).cast("long"))
-        marks.replace_partitions(seen)
+        seen = prior.union(rows.select("run_uuid", "time")).groupBy("run_uuid").agg(F.max("mark").alias("mark"))
+        marks.replace_partitions(seen.withColumns({"after_batch": F.lit(batch_id).cast("long"), "turn": F.lit(batch_id % 2)}))
 
     clean = clean_readings(scanned_stream(stream, config), config)
     writer = clean.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint)

@@ -35,6 +35,8 @@ CASES = {
     "run_statistics_euclidean": (grid.run_statistics_euclidean, sql.RUN_STATISTICS_EUCLIDEAN_SQL),
     "widen_by_robot": (grid.widen_by_robot, sql.WIDEN_BY_ROBOT_SQL),
     "block_statistics": (grid.block_statistics, sql.BLOCK_STATISTICS_SQL),
+    "feature_outliers": (grid.feature_outliers, sql.FEATURE_OUTLIERS_SQL),
+    "run_cadence_report": (profiling.run_cadence_report, sql.RUN_CADENCE_REPORT_SQL),
     "null_density": (profiling.null_density, sql.NULL_DENSITY_SQL),
     "channel_coverage": (profiling.channel_coverage, sql.CHANNEL_COVERAGE_SQL),
     "incomplete_series": (profiling.incomplete_series, sql.INCOMPLETE_SERIES_SQL),
