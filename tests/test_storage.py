@@ -1,5 +1,6 @@
 """Stored tables and the batch job on small hand-built deliveries."""
 
+import shutil
 from datetime import datetime, timedelta
 
 import pytest
@@ -120,3 +121,29 @@ def test_a_delivery_without_clean_rows_leaves_empty_tables_and_views(spark, tmp_
     store = CellStore(spark, str(tmp_path / "cell"))
     assert run_job(spark, raw, store, mode="merge").count() == 0
     assert spark.sql("SELECT * FROM derived").count() == spark.sql("SELECT * FROM statistics").count() == 0
+
+
+def test_a_stop_inside_a_merge_loses_no_earlier_readings(spark, tmp_path):
+    later = _delivery(spark, runs=(2048.0,), start=datetime(2026, 3, 2, 0, 0, 1))
+    whole, stopped = _store(tmp_path, spark, "whole"), _store(tmp_path, spark, "stopped")
+    for store in (whole, stopped):
+        run_job(spark, _delivery(spark, runs=(1024.0, 2048.0)), store, mode="merge")
+    expected = run_job(spark, later, whole, mode="merge").collect()
+
+    kept = set((tmp_path / "stopped" / "readings" / "run_uuid=2048").iterdir())
+    run_job(spark, later, stopped, mode="merge", steps=("readings",))
+    (written,) = set((tmp_path / "stopped" / "readings" / "run_uuid=2048").iterdir()) - kept
+    shutil.rmtree(written)   # as if stopped between removing the old files and moving in the new ones
+    assert sorted(run_job(spark, later, stopped, mode="merge").collect()) == sorted(expected)
+    order = ["run_uuid", "time"]
+    assert stopped.derived.read().orderBy(order).collect() == whole.derived.read().orderBy(order).collect()
+
+
+def test_rows_of_one_partition_are_written_by_several_tasks(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "t"), "t", partition_by=("reason",), order_by=None, casts={})
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        table.append(spark.range(200_000, numPartitions=4).selectExpr("id", "'unlisted' AS reason"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(list((tmp_path / "t" / "reason=unlisted").glob("*.parquet"))) > 1

@@ -1,9 +1,12 @@
 """The library's stream plans over a data folder equal the batch definitions."""
 
+import os
+
 import pytest
 
 from cellgrid.plans import reference_sql as sql
 from cellgrid.plans import streams
+from cellgrid.streaming import deliveries
 from tests.conftest import duck, same_rows
 
 CASES = {
@@ -26,3 +29,32 @@ def test_stream_plan_matches_batch_sql(spark, data_root, name):
 def test_late_plan_runs_on_one_batch(spark, data_root):
     late = streams.stream_late_quarantine(spark, f"{data_root}/sf0.001")
     assert late.count() == 0   # a single batch has no earlier marks to be late against
+
+
+def _arrivals(spark, folder, files):
+    """Made-up deliveries for the test: per file, readings as (run, second), arriving in this order."""
+    folder.mkdir()
+    for i, readings in enumerate(files):
+        rows = [(f"2026-03-02T00:00:{second:02d}Z", float(run), "x", 1, 1.0, "Encoder") for run, second in readings]
+        df = spark.createDataFrame(rows, "time string, run_uuid double, field string, robot_id long, value double, sensorType string")
+        df.coalesce(1).write.parquet(str(folder.parent / f"one-{i}"))
+        (part,) = (folder.parent / f"one-{i}").glob("*.parquet")
+        target = folder / f"{i:03d}.parquet"
+        target.write_bytes(part.read_bytes())
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+    return str(folder)
+
+
+def test_waiting_files_are_taken_in_one_batch(spark, tmp_path):
+    folder = _arrivals(spark, tmp_path / "in", [[(1, s)] for s in range(8)])
+    query = deliveries.start_clean_stream(deliveries.delivery_stream(spark, folder), str(tmp_path / "out"), str(tmp_path / "progress"))
+    deliveries.run_to_end(query)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 8
+    assert sum(p.numInputRows > 0 for p in query.recentProgress) == 1
+
+
+def test_late_rows_are_held_against_the_marks_of_all_earlier_batches(spark, tmp_path):
+    folder = _arrivals(spark, tmp_path / "in", [[(1, 10), (2, 30)], [(1, 20), (1, 5)], [(1, 20), (1, 12)], [(2, 7), (1, 21)]])
+    late = streams.late_stream_from(spark, folder, root=str(tmp_path / "out"), bytes_per_batch=1)
+    found = sorted((r.batch_id, r.run_uuid, r.time.second, r.mark.second) for r in late.collect())
+    assert found == [(1, 1, 5, 10), (2, 1, 12, 20), (3, 2, 7, 30)]
