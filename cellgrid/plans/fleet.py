@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellgrid.config import READINGS_CONTRACT
-from cellgrid.operators import register
+from cellgrid.config import DEFAULT_CONFIG, READINGS_CONTRACT
+from cellgrid.operators import register, usage
 from cellgrid.operators.motion import run_statistics
 from cellgrid.operators.resample import resample_pivot
 from cellgrid.plans.ingest import ingest_deliveries
-from cellgrid.plans.inputs import grid, table
+from cellgrid.plans.inputs import clean, grid, table
 from cellgrid.session import shared_folder
 
 
@@ -36,3 +36,18 @@ def fleet_distance_by_robot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per registered robot: runs, distance and runtime over both deliveries."""
     return register.fleet_distance_by_robot(statistics_of_both(spark, data_dir),
                                             table(spark, data_dir, "robots"))
+
+
+def cell_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per work cell and day: how long runs kept it busy, overlapped, or left it idle between them."""
+    return usage.cell_utilisation(statistics_of_both(spark, data_dir), table(spark, data_dir, "runs"), DEFAULT_CONFIG.bin_us)
+
+
+def program_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's distance and runtime against earlier runs of its program and robot: drifting programs, worn arms."""
+    return usage.program_drift(statistics_of_both(spark, data_dir), table(spark, data_dir, "runs"))
+
+
+def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run received live: how many of its readings the deliveries lack, and from when to when."""
+    return usage.delivery_completeness(*[clean(spark, data_dir, name) for name in ("live_readings", "readings", "late_readings")])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellgrid.config import DEFAULT_CONFIG
 from cellgrid.functions.columns import bin_start_micros
-from cellgrid.operators import motion, outliers
+from cellgrid.operators import contacts, lag, motion, outliers
 from cellgrid.operators.resample import widen_by_robot as _widen
 from cellgrid.plans.inputs import channels, grid, lazy_grid
 
@@ -89,3 +89,15 @@ def feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid rows whose speed or force is unusually high for their run and robot: possible collisions."""
     features = motion.motion_features(grid(spark, data_dir)).select(*GRID_KEYS, "f", "v")
     return outliers.high_rows(features.checkpoint(eager=True), ("f", "v"))
+
+
+def contact_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of unusual force per run and robot: duration, peak, place, and whether another robot felt them too."""
+    features = motion.motion_features(grid(spark, data_dir)).select(*GRID_KEYS, "f", "x", "y", "z", "v")
+    return contacts.contact_events(features.checkpoint(eager=True))
+
+
+def arm_sync_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the time shift at which the two robots' speeds agree best: which arm follows the other."""
+    speeds = motion.motion_features(grid(spark, data_dir)).select(*GRID_KEYS, "v")
+    return lag.sync_lag(speeds.checkpoint(eager=True), DEFAULT_CONFIG.bin_us, DEFAULT_CONFIG.robots)

@@ -11,7 +11,7 @@ from cellgrid.session import shared_folder
 from cellgrid.sources.readings import read_delivery, scan_delivery, scan_readings
 
 
-DELIVERIES = ("readings", "late_readings")
+DELIVERIES = ("readings", "late_readings", "live_readings")
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -342,7 +342,7 @@ RUN_CADENCE_REPORT_SQL = _with(
         (bins - s.held) / bins AS empty_share, (bins - p.held) / bins AS slowest_empty_share
     FROM spans s LEFT JOIN slow USING (run_uuid, robot_id)
     LEFT JOIN per_field p ON p.run_uuid = s.run_uuid AND p.robot_id = s.robot_id AND p.field = slowest_field"""
-FEATURE_OUTLIERS_SQL = _with(
+_FLAGGED = (
     *_RF,
     ("middles", """SELECT run_uuid, robot_id, median(f) FILTER (WHERE isfinite(f)) AS mf,
         median(v) FILTER (WHERE isfinite(v)) AS mv FROM feats GROUP BY run_uuid, robot_id"""),
@@ -352,4 +352,69 @@ FEATURE_OUTLIERS_SQL = _with(
     ("flagged", """SELECT run_uuid, robot_id, time, f, v, f_limit, v_limit,
         coalesce(NOT isnan(f) AND (isinf(f) OR f > f_limit), false) AS f_high,
         coalesce(NOT isnan(v) AND (isinf(v) OR v > v_limit), false) AS v_high
-        FROM feats JOIN limits USING (run_uuid, robot_id)""")) + "SELECT * FROM flagged WHERE f_high OR v_high"
+        FROM feats JOIN limits USING (run_uuid, robot_id)"""))
+FEATURE_OUTLIERS_SQL = _with(*_FLAGGED) + "SELECT * FROM flagged WHERE f_high OR v_high"
+CONTACT_EVENTS_SQL = _with(
+    *_FLAGGED,
+    ("high", """SELECT run_uuid, robot_id, time, f, x, y, z, v, coalesce(epoch_us(time) - lag(epoch_us(time)) OVER s > 100000, true) AS opens
+        FROM flagged JOIN (SELECT run_uuid, robot_id, time, x, y, z FROM feats) USING (run_uuid, robot_id, time)
+        WHERE f_high WINDOW s AS (PARTITION BY run_uuid, robot_id ORDER BY time)"""),
+    ("numbered", "SELECT *, sum(opens::INT) OVER (PARTITION BY run_uuid, robot_id ORDER BY time) AS event FROM high"),
+    ("peaks", """SELECT *, min(time) OVER e AS start_time, max(time) OVER e AS end_time, count(*) OVER e AS high_rows
+        FROM numbered WINDOW e AS (PARTITION BY run_uuid, robot_id, event)
+        QUALIFY row_number() OVER (PARTITION BY run_uuid, robot_id, event ORDER BY f DESC, time) = 1""")) + """
+    SELECT run_uuid, robot_id, start_time, end_time, high_rows, f AS peak_f, time AS peak_time, x, y, z, v,
+        EXISTS (SELECT 1 FROM peaks o WHERE o.run_uuid = p.run_uuid AND o.robot_id <> p.robot_id
+            AND o.start_time <= p.end_time AND o.end_time >= p.start_time) AS shared
+    FROM peaks p"""
+ARM_SYNC_LAG_SQL = _with(
+    *_RF,
+    ("runs_of_two", "SELECT run_uuid FROM feats GROUP BY run_uuid HAVING count(DISTINCT robot_id) = 2"),
+    ("speeds", "SELECT run_uuid, robot_id, epoch_us(time) // 10000 AS bin, v FROM feats WHERE isfinite(v)"),
+    ("scores", """SELECT a.run_uuid, shift, corr(a.v, b.v) AS correlation, count(*) AS pairs
+        FROM speeds a CROSS JOIN (SELECT unnest(range(-50, 51)) AS shift)
+        JOIN speeds b ON b.run_uuid = a.run_uuid AND b.bin = a.bin + shift AND a.robot_id = 1 AND b.robot_id = 2
+        GROUP BY a.run_uuid, shift HAVING count(*) >= 30 AND min(a.v) < max(a.v) AND min(b.v) < max(b.v)"""),
+    ("best", """SELECT * FROM scores
+        QUALIFY row_number() OVER (PARTITION BY run_uuid ORDER BY correlation DESC, abs(shift), shift) = 1""")) + """
+    SELECT run_uuid, to_microseconds(shift * 10000) AS lag, correlation, pairs FROM runs_of_two LEFT JOIN best USING (run_uuid)"""
+CELL_UTILISATION_SQL = _with(
+    *_BOTH_STATS,
+    ("spans", """SELECT cell, run_uuid, epoch_us(min(start_time)) AS a, epoch_us(max(stop_time)) + 10000 AS b
+        FROM stats JOIN runs USING (run_uuid) GROUP BY cell, run_uuid"""),
+    ("days", "SELECT *, unnest(range(a // 86400000000, (b - 1) // 86400000000 + 1)) AS day FROM spans"),
+    ("cuts", "SELECT cell, day, run_uuid, greatest(a, day * 86400000000) AS a, least(b, (day + 1) * 86400000000) AS b FROM days"),
+    ("points", "SELECT cell, day, a AS moment FROM cuts UNION SELECT cell, day, b FROM cuts"),
+    ("pieces", "SELECT cell, day, moment, lead(moment) OVER (PARTITION BY cell, day ORDER BY moment) AS until FROM points"),
+    ("depths", """SELECT p.cell, p.day, until - moment AS length, count(c.run_uuid) AS depth
+        FROM pieces p LEFT JOIN cuts c ON c.cell = p.cell AND c.day = p.day AND c.a <= moment AND c.b >= until
+        WHERE until IS NOT NULL GROUP BY p.cell, p.day, moment, until"""),
+    ("counts", "SELECT cell, day, count(DISTINCT run_uuid) AS runs FROM cuts GROUP BY cell, day")) + """
+    SELECT cell, DATE '1970-01-01' + day::INT AS date, any_value(runs) AS runs,
+        to_microseconds(coalesce(sum(length) FILTER (WHERE depth >= 1), 0)::BIGINT) AS busy_time,
+        to_microseconds(coalesce(sum(length) FILTER (WHERE depth >= 2), 0)::BIGINT) AS overlap_time,
+        to_microseconds(coalesce(max(length) FILTER (WHERE depth = 0), 0)::BIGINT) AS longest_idle
+    FROM depths JOIN counts USING (cell, day) GROUP BY cell, day"""
+PROGRAM_DRIFT_SQL = _with(
+    *_BOTH_STATS,
+    ("known", """SELECT run_uuid, robot_id, program, start_time, total_distance, epoch_us(stop_time) - epoch_us(start_time) AS runtime
+        FROM stats JOIN runs USING (run_uuid) WHERE program IS NOT NULL"""),
+    ("usual", """SELECT k.run_uuid, k.robot_id, count(e.run_uuid) AS earlier_runs,
+            median(e.total_distance) FILTER (WHERE isfinite(e.total_distance)) AS usual_distance, median(e.runtime) AS usual_runtime
+        FROM known k LEFT JOIN known e ON e.program = k.program AND e.robot_id = k.robot_id AND e.start_time < k.start_time
+        GROUP BY k.run_uuid, k.robot_id""")) + """
+    SELECT run_uuid, robot_id, program, start_time, total_distance, to_microseconds(runtime) AS total_runtime, earlier_runs,
+        usual_distance, to_microseconds(usual_runtime::BIGINT) AS usual_runtime,
+        CASE WHEN usual_distance <> 0 THEN total_distance / usual_distance END AS distance_ratio,
+        CASE WHEN usual_runtime <> 0 THEN runtime / usual_runtime END AS runtime_ratio
+    FROM known JOIN usual USING (run_uuid, robot_id)"""
+DELIVERY_COMPLETENESS_SQL = _with(
+    *[part for name in ("live_readings", "readings", "late_readings") for part in (
+        (f"raw_{name}", _scan(name)), (f"clean_{name}", _clean(f"raw_{name}")),
+        (f"keys_{name}", f"SELECT DISTINCT run_uuid, robot_id, field, time, true AS held FROM clean_{name}"))],
+    ("seen", """SELECT l.run_uuid, l.time, r.held IS NULL AS not_first, r.held IS NULL AND s.held IS NULL AS lost
+        FROM keys_live_readings l LEFT JOIN keys_readings r USING (run_uuid, robot_id, field, time)
+        LEFT JOIN keys_late_readings s USING (run_uuid, robot_id, field, time)""")) + """
+    SELECT run_uuid, count(*) AS live_count, count(*) FILTER (WHERE not_first) AS missing_first, count(*) FILTER (WHERE lost) AS missing_both,
+        min(time) FILTER (WHERE lost) AS first_missing, max(time) FILTER (WHERE lost) AS last_missing
+    FROM seen GROUP BY run_uuid"""

@@ -37,7 +37,7 @@ def duck(data_dir: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("readings", "late_readings", "runs", "robots"):
+    for name in ("readings", "late_readings", "live_readings", "runs", "robots"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 

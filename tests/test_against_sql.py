@@ -53,6 +53,11 @@ CASES = {
     "statistics_with_register": (fleet.statistics_with_register, sql.STATISTICS_WITH_REGISTER_SQL),
     "register_reconcile": (fleet.register_reconcile, sql.REGISTER_RECONCILE_SQL),
     "fleet_distance_by_robot": (fleet.fleet_distance_by_robot, sql.FLEET_DISTANCE_BY_ROBOT_SQL),
+    "contact_events": (grid.contact_events, sql.CONTACT_EVENTS_SQL),
+    "arm_sync_lag": (grid.arm_sync_lag, sql.ARM_SYNC_LAG_SQL),
+    "cell_utilisation": (fleet.cell_utilisation, sql.CELL_UTILISATION_SQL),
+    "program_drift": (fleet.program_drift, sql.PROGRAM_DRIFT_SQL),
+    "delivery_completeness": (fleet.delivery_completeness, sql.DELIVERY_COMPLETENESS_SQL),
     "sink_features": (storage.sink_features, sql.SINK_FEATURES_SQL),
     "sink_statistics": (storage.sink_statistics, sql.SINK_STATISTICS_SQL),
     "run_lookup": (storage.run_lookup, sql.RUN_LOOKUP_SQL),
