@@ -3,9 +3,9 @@
 A line's words walk a tree of fixed depth: first the word count, then the
 leading words. Fields that hold digits (dates, ids, addresses, amounts) count
 as one wildcard. Each leaf keeps its most frequent line as the template of its
-log group, and a line belongs to the group if it agrees with the template in
-at least ``SIMILARITY`` of ``SLOTS`` stretches of words; where they differ, the
-template has a variable field. Lines that are equal but for digit fields form
+log group, and a line belongs to the group if at least ``SIMILARITY`` of its
+words equal the template's at the same place; where they differ, the template
+has a variable field. Lines that are equal but for digit fields form
 a group of their own, whatever the leaf's template.
 
 A group found in two or more documents is recurring. The document with the
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from cellgrid.llm.common import let, stored, unused
 
 DEPTH = 3  # leading words that lead to a leaf
-SLOTS = 10  # stretches of words compared with the template
 SIMILARITY = 0.8
 MIN_WORDS = 5  # shorter lines recur by chance and stay
 
@@ -30,20 +29,17 @@ def _masked(line: Column) -> Column:
     return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^ \t]*[0-9][^ \t]*", "<*>")).otherwise(line)
 
 
-def _slots(tokens: Column) -> Column:
-    """One hash for each of up to ``SLOTS`` equal stretches of the words."""
-    n = F.least(F.size(tokens), F.lit(SLOTS))
-    edge = lambda i: F.floor(i * F.size(tokens) / n).cast("int")
-    return F.transform(F.sequence(F.lit(0), n - 1),
-                       lambda i: F.hash(F.slice(tokens, edge(i) + 1, edge(i + 1) - edge(i))))
+def _alike(line: Column, template: Column) -> Column:
+    """Whether two lines, given as arrays of equally many words, agree in enough places."""
+    return F.size(F.filter(F.zip_with(line, template, lambda x, y: x == y), lambda same: same)) >= SIMILARITY * F.size(template)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line of ``MIN_WORDS`` words or more: document, place, leaf and slots."""
+    """Every line of ``MIN_WORDS`` words or more: document, place, leaf and masked text."""
     line = docs.select("_doc", F.posexplode(F.split("_text", "\n")).alias("_at", "_line"))
     long = line.where(F.size(F.split("_line", " ")) >= MIN_WORDS)
     parsed = let(F.struct(_masked(F.col("_line")).alias("line")), lambda x: let(F.split(x["line"], " "), lambda w: F.struct(
-        F.xxhash64(F.size(w), F.slice(w, 1, DEPTH)).alias("leaf"), F.xxhash64(x["line"]).alias("exact"), _slots(w).alias("slots"))))
+        F.xxhash64(F.size(w), F.slice(w, 1, DEPTH)).alias("leaf"), F.xxhash64(x["line"]).alias("exact"), x["line"].alias("line"))))
     return long.select("_doc", "_at", parsed.alias("_p")).select("_doc", "_at", "_p.*")
 
 
@@ -61,12 +57,11 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     lines = stored(everything.join(shared, "leaf", "left_semi"), "lines")
     # Equal lines are counted first, so a line that a third of all documents hold is one row here.
     exact = lines.groupBy("leaf", "exact").agg(
-        F.count("*").alias("n"), F.min("_doc").alias("first"), F.max("_doc").alias("last"), F.min("slots").alias("slots"))
+        F.count("*").alias("n"), F.min("_doc").alias("first"), F.max("_doc").alias("last"), F.min("line").alias("line"))
     leaf = (exact.groupBy("leaf").agg(
-        F.max(F.struct("n", "exact", "slots")).alias("top"), F.min("first").alias("a"), F.max("last").alias("b"))
-        .where("a < b").select("leaf", F.col("top.slots").alias("template")))
-    same = F.aggregate(F.zip_with("slots", "template", lambda x, y: (x == y).cast("int")), F.lit(0), lambda a, x: a + x)
-    group = F.when(same >= SIMILARITY * F.size("template"), F.lit(0).cast("long")).otherwise(F.col("exact"))
+        F.max(F.struct("n", "exact", "line")).alias("top"), F.min("first").alias("a"), F.max("last").alias("b"))
+        .where("a < b").select("leaf", F.col("top.line").alias("template")))
+    group = F.when(_alike(F.split("line", " "), F.split("template", " ")), F.lit(0).cast("long")).otherwise(F.col("exact"))
     grouped = exact.join(leaf, "leaf").withColumn("group", group)
     recurring = (grouped.groupBy("leaf", "group").agg(F.min("first").alias("keeper"), F.max("last").alias("last"))
                  .where("keeper < last").drop("last"))

@@ -91,6 +91,19 @@ def test_recurring_lines_stay_in_the_first_document_only(spark):
     assert templates.drop_recurring_lines(df.where("false")).count() == 0
 
 
+def kept_texts(spark, texts):
+    out = templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), DOCS))
+    return [r.text for r in out.orderBy("doc_id").collect()]
+
+
+def test_lines_are_compared_word_by_word(spark):
+    line = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(50)]
+    edited = ["other" if i in (7, 22, 41) else w for i, w in enumerate(line)]
+    unlike = ["other" if i % 4 == 3 else w for i, w in enumerate(line)]
+    texts = [" ".join(x) for x in (line, edited, unlike)]
+    assert kept_texts(spark, texts + texts[:1]) == [texts[0], "", texts[2], ""]
+
+
 def test_anchors_do_not_depend_on_their_surroundings(spark):
     draw = random.Random(5)
     passage = [f"w{draw.randrange(10_000)}" for _ in range(60)]
