@@ -8,7 +8,9 @@ words equal the template's at the same place; where they differ, the template
 has a variable field. Lines that are equal but for digit fields form
 a group of their own, whatever the leaf's template.
 
-A group found in two or more documents is recurring. The document with the
+A group found in two or more documents is recurring. Lines of under ``MIN_WORDS``
+words also repeat by chance, so theirs are recurring from ``SHORT_DOCS`` documents
+on; in so few words a single different one is already too many. The document with the
 smallest id keeps its lines, all others lose theirs, so nothing the corpus
 says is lost with its copies.
 """
@@ -22,7 +24,8 @@ from cellgrid.llm.common import let, stored, unused
 
 DEPTH = 3  # leading words that lead to a leaf
 SIMILARITY = 0.8
-MIN_WORDS = 5  # shorter lines recur by chance and stay
+MIN_WORDS = 5  # shorter lines must be equal but for digit fields
+SHORT_DOCS = 3  # documents a shorter line needs to be recurring
 
 
 def _masked(line: Column) -> Column:
@@ -35,12 +38,12 @@ def _alike(line: Column, template: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line of ``MIN_WORDS`` words or more: document, place, leaf and masked text."""
+    """Every line with words: document, place, leaf and masked text, which is null for short lines."""
     line = docs.select("_doc", F.posexplode(F.split("_text", "\n")).alias("_at", "_line"))
-    long = line.where(F.size(F.split("_line", " ")) >= MIN_WORDS)
+    filled = line.where(F.col("_line").rlike(r"[^ \t\r]"))
     parsed = let(F.struct(_masked(F.col("_line")).alias("line")), lambda x: let(F.split(x["line"], " "), lambda w: F.struct(
-        F.xxhash64(F.size(w), F.slice(w, 1, DEPTH)).alias("leaf"), F.xxhash64(x["line"]).alias("exact"), x["line"].alias("line"))))
-    return long.select("_doc", "_at", parsed.alias("_p")).select("_doc", "_at", "_p.*")
+        F.xxhash64(F.size(w), F.slice(w, 1, DEPTH)).alias("leaf"), F.xxhash64(x["line"]).alias("exact"), F.when(F.size(w) >= MIN_WORDS, x["line"]).alias("line"))))
+    return filled.select("_doc", "_at", parsed.alias("_p")).select("_doc", "_at", "_p.*")
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
@@ -56,7 +59,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     shared = stored(shared.select("leaf"), "leaves")
     lines = stored(everything.join(shared, "leaf", "left_semi"), "lines")
     # Equal lines are counted first, so a line that a third of all documents hold is one row here.
-    exact = lines.groupBy("leaf", "exact").agg(
+    exact = lines.where("line is not null").groupBy("leaf", "exact").agg(
         F.count("*").alias("n"), F.min("_doc").alias("first"), F.max("_doc").alias("last"), F.min("line").alias("line"))
     leaf = (exact.groupBy("leaf").agg(
         F.max(F.struct("n", "exact", "line")).alias("top"), F.min("first").alias("a"), F.max("last").alias("b"))
@@ -65,7 +68,9 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     grouped = exact.join(leaf, "leaf").withColumn("group", group)
     recurring = (grouped.groupBy("leaf", "group").agg(F.min("first").alias("keeper"), F.max("last").alias("last"))
                  .where("keeper < last").drop("last"))
-    drops = (grouped.join(recurring, ["leaf", "group"]).select("leaf", "exact", "keeper"))
+    short = (lines.where("line is null").groupBy("leaf", "exact").agg(F.count_distinct("_doc").alias("docs"), F.min("_doc").alias("keeper"))
+             .where(F.col("docs") >= SHORT_DOCS).drop("docs"))
+    drops = grouped.join(recurring, ["leaf", "group"]).select("leaf", "exact", "keeper").union(short)
     return (lines.join(drops, ["leaf", "exact"]).where("_doc > keeper")
             .groupBy("_doc").agg(F.collect_list("_at").alias("_drop")))
 

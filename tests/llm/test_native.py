@@ -104,6 +104,11 @@ def test_lines_are_compared_word_by_word(spark):
     assert kept_texts(spark, texts + texts[:1]) == [texts[0], "", texts[2], ""]
 
 
+def test_short_lines_recur_from_three_documents_on(spark):
+    texts = ["All rights reserved.\n\nRead more", "one\n\nAll rights reserved.", "Read more\nRead more\n\nPage 3", "All rights reserved.\nPage 4", "Page 5"]
+    assert kept_texts(spark, texts) == [texts[0], "one\n", texts[2], "", ""]
+
+
 def test_anchors_do_not_depend_on_their_surroundings(spark):
     draw = random.Random(5)
     passage = [f"w{draw.randrange(10_000)}" for _ in range(60)]
