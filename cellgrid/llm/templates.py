@@ -2,11 +2,11 @@
 
 A line's words walk a tree of fixed depth: first the word count, then the
 leading words. Fields that hold digits (dates, ids, addresses, amounts) count
-as one wildcard. Each leaf keeps its most frequent line as the template of its
-log group, and a line belongs to the group if at least ``SIMILARITY`` of its
+as one wildcard. The most frequent line of a leaf is the template of its first
+log group, the most frequent one outside that group the template of the next,
+and so on until every line has a group. A line belongs to the group if at least ``SIMILARITY`` of its
 words equal the template's at the same place; where they differ, the template
-has a variable field. Lines that are equal but for digit fields form
-a group of their own, whatever the leaf's template.
+has a variable field.
 
 A group found in two or more documents is recurring. Lines of under ``MIN_WORDS``
 words also repeat by chance, so theirs are recurring from ``SHORT_DOCS`` documents
@@ -37,6 +37,22 @@ def _alike(line: Column, template: Column) -> Column:
     return F.size(F.filter(F.zip_with(line, template, lambda x, y: x == y), lambda same: same)) >= SIMILARITY * F.size(template)
 
 
+def _grouped(lines: Column) -> Column:
+    """The lines of a leaf, structs with ``n``, ``exact`` and ``words``, each with the ``exact`` of its template as ``group``."""
+    def place(done, x):
+        template = F.get(F.filter(done["templates"], lambda t: _alike(x["words"], t["words"])), F.lit(0))
+        return let(template["exact"], lambda found: F.struct(
+            F.when(found.isNull(), F.concat(done["templates"], F.array(x))).otherwise(done["templates"]).alias("templates"),
+            F.concat(done["groups"], F.array(F.coalesce(found, x["exact"]))).alias("groups")))
+
+    def of(ordered):
+        start = F.struct(F.slice(ordered, 1, 0).alias("templates"), F.array().cast("array<bigint>").alias("groups"))
+        groups = F.aggregate(ordered, start, place, lambda done: done["groups"])
+        return F.zip_with(ordered, groups, lambda x, group: F.struct(
+            x["exact"].alias("exact"), x["first"].alias("first"), x["last"].alias("last"), group.alias("group")))
+    return let(F.sort_array(lines, asc=False), of)
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line with words: document, place, leaf and masked text, which is null for short lines."""
     line = docs.select("_doc", F.posexplode(F.split("_text", "\n")).alias("_at", "_line"))
@@ -63,9 +79,15 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.min("_doc").alias("first"), F.max("_doc").alias("last"), F.min("line").alias("line"))
     leaf = (exact.groupBy("leaf").agg(
         F.max(F.struct("n", "exact", "line")).alias("top"), F.min("first").alias("a"), F.max("last").alias("b"))
-        .where("a < b").select("leaf", F.col("top.line").alias("template")))
-    group = F.when(_alike(F.split("line", " "), F.split("template", " ")), F.lit(0).cast("long")).otherwise(F.col("exact"))
-    grouped = exact.join(leaf, "leaf").withColumn("group", group)
+        .where("a < b").select("leaf", "top"))
+    # The first template takes most lines of a common leaf, which this join can split over tasks.
+    alike = _alike(F.split("line", " "), F.split("top.line", " "))
+    compared = stored(exact.join(leaf, "leaf").select(
+        "leaf", "exact", "first", "last", F.when(alike, F.col("top.exact")).alias("group"), "n", "line"), "compared")
+    rest = compared.where("group is null").groupBy("leaf").agg(
+        F.collect_list(F.struct("n", "exact", "first", "last", F.split("line", " ").alias("words"))).alias("lines"))
+    rest = rest.select("leaf", F.explode(_grouped(F.col("lines"))).alias("_l")).select("leaf", "_l.*")
+    grouped = stored(compared.where("group is not null").drop("n", "line").unionByName(rest), "groups")
     recurring = (grouped.groupBy("leaf", "group").agg(F.min("first").alias("keeper"), F.max("last").alias("last"))
                  .where("keeper < last").drop("last"))
     short = (lines.where("line is null").groupBy("leaf", "exact").agg(F.count_distinct("_doc").alias("docs"), F.min("_doc").alias("keeper"))

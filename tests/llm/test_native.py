@@ -109,6 +109,15 @@ def test_short_lines_recur_from_three_documents_on(spark):
     assert kept_texts(spark, texts) == [texts[0], "one\n", texts[2], "", ""]
 
 
+def test_a_leaf_holds_several_templates(spark):
+    first = "Sign up for our weekly letter with news about gardens and parks"
+    second = "Sign up for the free course that {} teaches on every Monday"
+    third = "Sign up for a trial of {} and cancel whenever you want"
+    texts = [first, first, first, *map(second.format, ("Anna", "Ben", "Carla")), *map(third.format, ("Gold", "Silver")), "Sign up for nothing else than what this one line does say"]
+    assert len({len(x.split()) for x in texts}) == 1
+    assert kept_texts(spark, texts) == [first, "", "", texts[3], "", "", texts[6], "", texts[8]]
+
+
 def test_anchors_do_not_depend_on_their_surroundings(spark):
     draw = random.Random(5)
     passage = [f"w{draw.randrange(10_000)}" for _ in range(60)]
