@@ -20,16 +20,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellgrid.llm.common import let, stored, unused
+from cellgrid.llm.common import SPACES, let, stored, unused, words
 
 DEPTH = 3  # leading words that lead to a leaf
 SIMILARITY = 0.8
 MIN_WORDS = 5  # shorter lines must be equal but for digit fields
 SHORT_DOCS = 3  # documents a shorter line needs to be recurring
+SIEVE_BITS = 1 << 26  # 8 MB at every input size
 
 
 def _masked(line: Column) -> Column:
-    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^ \t]*[0-9][^ \t]*", "<*>")).otherwise(line)
+    """The words of a line with single spaces between them and ``<*>`` for each that holds a digit."""
+    return let(F.array_join(words(line), " "), lambda x: F.when(
+        x.rlike("[0-9]"), F.regexp_replace(x, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*", "<*>")).otherwise(x))
 
 
 def _alike(line: Column, template: Column) -> Column:
@@ -38,7 +41,7 @@ def _alike(line: Column, template: Column) -> Column:
 
 
 def _grouped(lines: Column) -> Column:
-    """The lines of a leaf, structs with ``n``, ``exact`` and ``words``, each with the ``exact`` of its template as ``group``."""
+    """The lines of a leaf, structs that start with ``n``, each with the ``exact`` of its template as ``group``."""
     def place(done, x):
         template = F.get(F.filter(done["templates"], lambda t: _alike(x["words"], t["words"])), F.lit(0))
         return let(template["exact"], lambda found: F.struct(
@@ -50,18 +53,30 @@ def _grouped(lines: Column) -> Column:
         groups = F.aggregate(ordered, start, place, lambda done: done["groups"])
         return F.zip_with(ordered, groups, lambda x, group: F.struct(
             x["exact"].alias("exact"), x["first"].alias("first"), x["last"].alias("last"), group.alias("group")))
-    return let(F.sort_array(lines, asc=False), of)
+    split = lambda x: F.struct(x["exact"].alias("exact"), x["first"].alias("first"), x["last"].alias("last"), F.split(x["line"], " ").alias("words"))
+    return let(F.transform(F.sort_array(lines, asc=False), split), of)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line with words: document, place, leaf and masked text, which is null for short lines."""
     line = docs.select("_doc", F.posexplode(F.split("_text", "\n")).alias("_at", "_line"))
-    filled = line.where(F.col("_line").rlike(r"[^ \t\r]"))
+    filled = line.where(F.btrim("_line", F.lit(SPACES)) != "")
     parsed = let(F.struct(_masked(F.col("_line")).alias("line")), lambda x: let(F.split(x["line"], " "), lambda w: F.struct(
         F.xxhash64(F.size(w), F.slice(w, 1, DEPTH)).alias("leaf"), F.xxhash64(x["line"]).alias("exact"), F.when(F.size(w) >= MIN_WORDS, x["line"]).alias("line"))))
     return filled.select("_doc", "_at", parsed.alias("_p")).select("_doc", "_at", "_p.*")
 
 
+def _sieved(lines: DataFrame, leaves: DataFrame) -> DataFrame:
+    """``lines`` without most of those whose leaf is not in ``leaves``, so that few texts are shuffled for nothing."""
+    bit = F.pmod("leaf", F.lit(SIEVE_BITS)) + 1
+    placed = leaves.select(F.bitmap_bucket_number(bit).alias("_bucket"), F.bitmap_bit_position(bit).alias("_bit")).repartition("_bucket")
+    bits = placed.groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    at = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (lines.withColumn("_bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(bits), "_bucket")
+            .where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*lines.columns))
+
+
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """``_doc`` and ``_drop`` (places of lines to drop) of each document with such lines.
 
@@ -73,7 +88,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     of = F.xxhash64("_doc")
     shared = everything.groupBy("leaf").agg(F.min(of).alias("a"), F.max(of).alias("b")).where("a < b")
     shared = stored(shared.select("leaf"), "leaves")
-    lines = stored(everything.join(shared, "leaf", "left_semi"), "lines")
+    lines = stored(_sieved(everything, shared).join(shared, "leaf", "left_semi"), "lines")
     # Equal lines are counted first, so a line that a third of all documents hold is one row here.
     exact = lines.where("line is not null").groupBy("leaf", "exact").agg(
         F.count("*").alias("n"), F.min("_doc").alias("first"), F.max("_doc").alias("last"), F.min("line").alias("line"))
@@ -85,7 +100,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     compared = stored(exact.join(leaf, "leaf").select(
         "leaf", "exact", "first", "last", F.when(alike, F.col("top.exact")).alias("group"), "n", "line"), "compared")
     rest = compared.where("group is null").groupBy("leaf").agg(
-        F.collect_list(F.struct("n", "exact", "first", "last", F.split("line", " ").alias("words"))).alias("lines"))
+        F.collect_list(F.struct("n", "exact", "first", "last", "line")).alias("lines"))
     rest = rest.select("leaf", F.explode(_grouped(F.col("lines"))).alias("_l")).select("leaf", "_l.*")
     grouped = stored(compared.where("group is not null").drop("n", "line").unionByName(rest), "groups")
     recurring = (grouped.groupBy("leaf", "group").agg(F.min("first").alias("keeper"), F.max("last").alias("last"))

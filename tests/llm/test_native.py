@@ -118,6 +118,11 @@ def test_a_leaf_holds_several_templates(spark):
     assert kept_texts(spark, texts) == [first, "", "", texts[3], "", "", texts[6], "", texts[8]]
 
 
+def test_white_space_does_not_tell_lines_apart(spark):
+    tabs, line = "name\tstreet\ttown\tcountry\tphone", "We are open all day"
+    assert kept_texts(spark, [tabs, tabs.replace("phone", "fax"), line, f"{line}\r", line.replace(" all", "  all")]) == [tabs, "", line, "", ""]
+
+
 def test_anchors_do_not_depend_on_their_surroundings(spark):
     draw = random.Random(5)
     passage = [f"w{draw.randrange(10_000)}" for _ in range(60)]
