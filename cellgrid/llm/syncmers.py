@@ -4,8 +4,8 @@ A run of ``K`` words is an anchor if, of the ``S``-word runs inside it, the one
 with the smallest hash stands first or last. Whether a run is an anchor depends
 on its own words alone, so a passage carries the same anchors wherever it
 stands, and anchors shared by two texts line their passages up by position.
-The fingerprint keeps the ``SKETCH`` smallest anchor hashes; the overlap of two
-fingerprints estimates the share of anchors their texts have in common.
+The fingerprint holds every anchor with its place. Two texts are alike by the share of
+anchors that both have and that line up: at the same place, or as far apart as others.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from cellgrid.llm.common import let, words
 
-K, S, SKETCH = 5, 2, 64
-DIGITS = 8  # hex digits a sketch value takes
+K, S = 5, 2
 
 
 def _hashed(tokens: Column, at: Column, width: int) -> Column:
@@ -44,24 +43,27 @@ def anchors(text: Column) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """The sketch as a hex string: ``DIGITS`` digits a value, ascending; empty for a text without words.
+    """All anchors in order as ``array<bigint>``: half of the hash in the upper 32 bits, the place in the lower.
 
     Texts with the same words in the same order have equal fingerprints.
     """
-    top = F.transform(anchors(text), lambda a: F.shiftrightunsigned(a["hash"], 64 - 4 * DIGITS))
-    least = F.slice(F.sort_array(F.array_distinct(top)), 1, SKETCH)
-    return F.array_join(F.transform(least, lambda v: F.lpad(F.lower(F.hex(v)), DIGITS, "0")), "")
-
-
-def _values(sketch: Column) -> Column:
-    return F.regexp_extract_all(sketch, F.lit("(.{%d})" % DIGITS), 1)
+    return F.transform(anchors(text), lambda a: a["hash"].bitwiseAND(F.lit(-1 << 32)).bitwiseOR(a["at"].cast("long")))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of anchors two fingerprinted texts have in common (0 to 1); two empty ones are alike."""
-    def share(x, y):
-        least = F.slice(F.sort_array(F.array_union(x, y)), 1, SKETCH)
-        both = let(least, lambda u: F.size(F.array_intersect(u, F.array_intersect(x, y))) / F.size(u))
-        return both
-    shared = let(_values(a), lambda x: let(_values(b), lambda y: share(x, y)))
-    return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(shared)
+    """Share of distinct anchors of two fingerprinted texts that line up (0 to 1); two empty ones are alike."""
+    def side(x, which, sign):
+        return F.transform(x, lambda v: F.struct(F.shiftright(v, 32).alias("hash"), F.lit(which).alias("side"),
+                                                 (sign * v.bitwiseAND(F.lit((1 << 32) - 1))).alias("at")))
+
+    def share(both):
+        # Sorted, the first place of a hash in one text stands beside its first place in the other.
+        after = lambda i: F.get(both, i + 1)
+        distinct = F.size(F.filter(both, lambda x, i: ~x["hash"].eqNullSafe(after(i)["hash"])))
+        shifts = F.transform(both, lambda x, i: F.when(
+            (x["hash"] == after(i)["hash"]) & (x["side"] < after(i)["side"]), x["at"] + after(i)["at"]))
+        lined = let(F.sort_array(F.filter(shifts, lambda x: x.isNotNull())), lambda all_: F.size(F.filter(
+            all_, lambda x, i: (x == 0) | x.eqNullSafe(F.get(all_, i - 1)) | x.eqNullSafe(F.get(all_, i + 1)))))
+        return lined / distinct
+    shared = let(F.sort_array(F.concat(side(a, 0, -1), side(b, 1, 1))), share)
+    return F.when(a == b, 1.0).when((F.size(a) == 0) | (F.size(b) == 0), 0.0).otherwise(shared)

@@ -143,6 +143,19 @@ def test_likeness_of_fingerprints(spark):
     assert near[0] == near[3] == near[5] == 1 and near[2] == near[4] == near[6] == 0 and 0.15 < near[1] < 0.55
 
 
+def likeness_of(spark, pairs):
+    df = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "i int, a string, b string").orderBy("i")
+    return [r[0] for r in df.select(syncmers.likeness(syncmers.fingerprint(F.col("a")), syncmers.fingerprint(F.col("b")))).collect()]
+
+
+def test_a_short_passage_lines_up_in_long_texts(spark):
+    passage = [f"p{i}" for i in range(60)]
+    long = lambda name, at: " ".join([f"{name}{i}" for i in range(at)] + passage + [f"{name}{i}" for i in range(at, 5000)])
+    shuffled = " ".join(f"p{i * 7 % 60}" for i in range(60))
+    near, unlike = likeness_of(spark, [(long("a", 1000), long("b", 3000)), (" ".join(passage), shuffled)])
+    assert 0.003 < near < 0.012 and unlike == 0
+
+
 def test_words_split_at_ascii_white_space_only(spark):
     got = spark.createDataFrame([(1, " a b\x1fc\t\x0bd\r\n"), (2, None)], DOCS).orderBy("doc_id").select(words(F.col("text"))).collect()
     assert [r[0] for r in got] == [["a b\x1fc", "d"], []]
