@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cellgrid.llm.common import let, words
 
 K, S = 5, 2
+SHORT = 32  # texts of fewer words have each word as an anchor too
 
 
 def _hashed(tokens: Column, at: Column, width: int) -> Column:
@@ -25,8 +26,8 @@ def _hashed(tokens: Column, at: Column, width: int) -> Column:
 def anchors(text: Column) -> Column:
     """The anchors of a text in order: ``array<struct<at int, hash bigint>>``, ``at`` counting words.
 
-    Texts of fewer than ``K`` words have each word as an anchor; a null or
-    empty text has none.
+    Texts of fewer than ``SHORT`` words have few such runs, or none, so each of their
+    words is an anchor too, listed after the runs. A null or empty text has none.
     """
     def of(tokens):
         inner = F.transform(F.sequence(F.lit(0), F.size(tokens) - S), lambda i: _hashed(tokens, i, S))
@@ -38,12 +39,12 @@ def anchors(text: Column) -> Column:
 
         long = F.transform(let(inner, closed), lambda i: F.struct(i.alias("at"), _hashed(tokens, i, K).alias("hash")))
         short = F.transform(tokens, lambda w, i: F.struct(i.alias("at"), F.xxhash64(w).alias("hash")))
-        return F.when(F.size(tokens) >= K, long).otherwise(short)
+        return F.when(F.size(tokens) >= SHORT, long).when(F.size(tokens) >= K, F.concat(long, short)).otherwise(short)
     return let(words(text), of)
 
 
 def fingerprint(text: Column) -> Column:
-    """All anchors in order as ``array<bigint>``: half of the hash in the upper 32 bits, the place in the lower.
+    """All anchors as ``array<bigint>``: half of the hash in the upper 32 bits, the place in the lower.
 
     Texts with the same words in the same order have equal fingerprints.
     """

@@ -156,6 +156,13 @@ def test_a_short_passage_lines_up_in_long_texts(spark):
     assert 0.003 < near < 0.012 and unlike == 0
 
 
+def test_short_texts_stay_alike_when_half_is_replaced(spark):
+    texts = [[f"w{n}x{i}" for i in range(n)] for n in range(4, 40)] + [[f"v{j}x{i}" for i in range(5)] for j in range(40)]
+    half = [(" ".join(t), " ".join(t[:len(t) // 2] + [f"u{i}" for i in range(len(t) - len(t) // 2)])) for t in texts]
+    other = [(a, b) for (a, _), (b, _) in zip(half, half[1:])]
+    assert min(likeness_of(spark, half)) > 0.05 and max(likeness_of(spark, other)) == 0
+
+
 def test_words_split_at_ascii_white_space_only(spark):
     got = spark.createDataFrame([(1, " a b\x1fc\t\x0bd\r\n"), (2, None)], DOCS).orderBy("doc_id").select(words(F.col("text"))).collect()
     assert [r[0] for r in got] == [["a b\x1fc", "d"], []]
