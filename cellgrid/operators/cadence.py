@@ -18,6 +18,13 @@ from cellgrid.operators.series import with_neighbours
 GROUP = ["run_uuid", "field", "robot_id"]
 # Width (µs) of the coarse buckets used to locate exact percentiles: 1 ms.
 GAP_BUCKET_US = 1_000
+# Most rows made from one row at a time where copies of an instant are written out again.
+COPIES_AT_ONCE = 4096
+
+
+def _instants(readings: DataFrame) -> DataFrame:
+    """Distinct instants of each group: ``time`` and ``_n`` readings at it."""
+    return readings.groupBy(*GROUP, "time").agg(F.count(F.lit(1)).alias("_n"))
 
 
 def instant_gaps(readings: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -27,8 +34,7 @@ def instant_gaps(readings: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG)
     Copies of a reading collapse map-side before any shuffle, so however many
     copies share an instant, the window sees one row for them.
     """
-    inst = readings.groupBy(*GROUP, "time").agg(F.count(F.lit(1)).alias("_n"))
-    inst = inst.withColumn("_us", F.unix_micros("time"))
+    inst = _instants(readings).withColumn("_us", F.unix_micros("time"))
     # "_n" is carried so that rows and chunk summaries need the same columns and share one scan and shuffle.
     n = with_neighbours(inst, GROUP, "_us", ["_n"], config.chunk_us, prev=True, nxt=False)
     return n.withColumn("gap_us", F.col("_us") - F.col("prev__us"))
@@ -39,35 +45,37 @@ def sample_gaps(readings: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG) -
 
     Of the readings sharing an instant, one carries the gap to the previous
     instant and the others zero; they are identical in every output column,
-    so which is which does not matter.
+    so which is which does not matter. The zeros need no neighbour: they are written out in
+    steps of bounded size that are dealt over the tasks, however many copies one instant has.
     """
-    g = instant_gaps(readings, config)
-    copy = F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_k")
-    rows = g.select(*GROUP, "time", "gap_us", copy)
-    gap = F.when(F.col("_k") == 1, F.col("gap_us")).otherwise(F.lit(0).cast("long"))
-    return rows.select(*GROUP, "time", interval_from_micros(gap).alias("gap"))
+    columns = [*GROUP, "time"]
+    firsts = instant_gaps(readings, config).select(*columns, interval_from_micros(F.col("gap_us")).alias("gap"))
+    spare = F.col("_n") - 1
+    steps = _instants(readings).where(spare > 0).select(
+        *columns, spare.alias("_spare"), F.explode(F.sequence(F.lit(0).cast("long"), F.floor((spare - 1) / COPIES_AT_ONCE))).alias("_step"))
+    left = F.least(F.col("_spare") - F.col("_step") * COPIES_AT_ONCE, F.lit(COPIES_AT_ONCE))
+    copies = steps.repartition(*columns, "_step").select(*columns, F.explode(F.array_repeat(F.lit(0).cast("long"), left.cast("int"))).alias("_zero"))
+    return firsts.unionByName(copies.select(*columns, interval_from_micros(F.col("_zero")).alias("gap")))
 
 
 def cadence_percentile(readings: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG,
-                       q: float = 0.9, accuracy: int = 10_000) -> DataFrame:
-    """Approximate q-quantile of gaps per group (rank error at most n / accuracy).
+                       q: float = 0.9, accuracy: int = 10_000, steps: int = 2_000) -> DataFrame:
+    """Approximate q-quantile of gaps per group (rank error at most n / accuracy + n / steps).
 
     ``percentile_approx`` keeps a bounded sketch per group that is built
     map-side and merged, so group size does not matter. Groups with a single
     reading get null.
-    """
-    g = _gap_rows(readings, config)
-    p = g.groupBy(*GROUP).agg(F.percentile_approx("gap_us", q, accuracy).alias("_p"))
-    return p.select(*GROUP, interval_from_micros(F.col("_p")).alias("p90_gap"))
 
-
-def _gap_rows(readings: DataFrame, config: TelemetryConfig) -> DataFrame:
-    """One gap per reading (zeros for copies), for the approximate sketch."""
-    g = instant_gaps(readings, config)
-    copy = F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_k")
-    rows = g.select(*GROUP, "gap_us", copy)
-    return rows.select(*GROUP, F.when(F.col("_k") == 1, F.col("gap_us")).otherwise(F.lit(0).cast("long"))
-                       .alias("gap_us"))
+    The sketch holds one gap per instant. Copies of an instant add gaps of zero, which come before
+    all others: they are only counted, and shift the rank to look up among the instants' gaps.
+    """
+    shares = F.split(F.lit(" ".join(str(i / steps) for i in range(steps + 1))), " ").cast("array<double>")
+    found = instant_gaps(readings, config).groupBy(*GROUP).agg(
+        F.percentile_approx("gap_us", shares, accuracy).alias("_gaps"),
+        F.count("gap_us").alias("_m"), F.sum(F.col("_n") - 1).alias("_zeros"))
+    rank = F.ceil((F.col("_m") + F.col("_zeros")) * F.lit(q)) - F.col("_zeros")
+    gap = F.when(rank > 0, F.get("_gaps", F.floor(rank * steps / F.col("_m")).cast("int"))).when(F.col("_zeros") > 0, F.lit(0).cast("long"))
+    return found.select(*GROUP, interval_from_micros(gap).alias("p90_gap"))
 
 
 def gap_histogram(readings: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG) -> DataFrame:

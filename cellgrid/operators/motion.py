@@ -1,7 +1,6 @@
 """Motion features and run statistics on the resampled grid.
 
-Rates are per millisecond: ``t`` is the bin start in epoch microseconds
-divided by 1000. ``prev``/``next`` are the previous and next *existing* grid
+Rates are per millisecond, at any bin width. ``prev``/``next`` are the previous and next *existing* grid
 rows of the series (run, robot), not adjacent bins, and nulls are not
 skipped: any null operand gives a null result, and a series' first and last
 rows have null velocity and acceleration.
@@ -31,6 +30,7 @@ METRICS = ("manhattan", "euclidean")
 
 
 def _ms(us: Column) -> Column:
+    """A difference of times in milliseconds. Whole microseconds are subtracted first: divided times would round."""
     return us / F.lit(1000.0)
 
 
@@ -48,19 +48,19 @@ def with_grid_neighbours(grid: DataFrame, config: TelemetryConfig = DEFAULT_CONF
 
 def velocity_expr(c: str) -> Column:
     """Central difference (c₊ − c₋) / (t₊ − t₋); the row's own value is not used."""
-    dt = _ms(F.col(f"next_{_US}")) - _ms(F.col(f"prev_{_US}"))
+    dt = _ms(F.col(f"next_{_US}") - F.col(f"prev_{_US}"))
     return (F.col(f"next_{c}") - F.col(f"prev_{c}")) / dt
 
 
 def acceleration_expr(c: str, stencil: str = "span") -> Column:
     """Second difference of channel ``c`` with the chosen stencil."""
-    prev_t, t, next_t = _ms(F.col(f"prev_{_US}")), _ms(F.col(_US)), _ms(F.col(f"next_{_US}"))
+    prev_t, t, next_t = F.col(f"prev_{_US}"), F.col(_US), F.col(f"next_{_US}")
     p, x, n = F.col(f"prev_{c}"), F.col(c), F.col(f"next_{c}")
-    span = next_t - prev_t
+    span = _ms(next_t - prev_t)
     if stencil == "span":
         return (n - F.lit(2.0) * x + p) / (span * span)
     if stencil == "three_point":
-        return F.lit(2.0) * ((n - x) / (next_t - t) - (x - p) / (t - prev_t)) / span
+        return F.lit(2.0) * ((n - x) / _ms(next_t - t) - (x - p) / _ms(t - prev_t)) / span
     raise ValueError(f"unknown stencil {stencil!r}; expected one of {STENCILS}")
 
 
@@ -149,7 +149,7 @@ def bridged_motion_features(grid: DataFrame, config: TelemetryConfig = DEFAULT_C
     feats = {}
     for c in POSITION_CHANNELS:
         p, q = F.col(f"prev_{c}"), F.col(f"next_{c}")
-        span = _ms(q.getField("t")) - _ms(p.getField("t"))
+        span = _ms(q.getField("t") - p.getField("t"))
         feats[f"v{c}"] = (q.getField("v") - p.getField("v")) / span
         feats[f"a{c}"] = (q.getField("v") - F.lit(2.0) * F.col(c) + p.getField("v")) / (span * span)
     base = _grid_columns(grid)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgrid.config import DEFAULT_CONFIG, TelemetryConfig
-from cellgrid.operators.ranks import kth_from_histogram, value_histogram
+from cellgrid.operators.ranks import kth_from_buckets
 
 SERIES = ["run_uuid", "robot_id"]
 SERIES_CHANNEL = ["run_uuid", "robot_id", "field"]
@@ -82,31 +82,41 @@ def series_counts(scanned: DataFrame) -> DataFrame:
         F.count("sensor_type").alias("n_sensor_type"))
 
 
-def time_histogram(scanned: DataFrame) -> DataFrame:
-    """Distinct reading times per (run, robot, field) with their counts (``_v``, ``_c``)."""
-    rows = scanned.where(F.col("time").isNotNull()).select(*SERIES_CHANNEL, F.unix_micros("time").alias("_us"))
-    return value_histogram(rows, SERIES_CHANNEL, "_us")
+def time_buckets(scanned: DataFrame) -> DataFrame:
+    """Reading times per (run, robot, field) and second ``_b``: count ``_bc``, offsets' sum, first and last.
+
+    A row per second and channel, whatever the sampling rate.
+    """
+    us = F.unix_micros("time")
+    rows = scanned.where(F.col("time").isNotNull()).select(
+        *SERIES_CHANNEL, us.alias("_v"), (us - F.pmod(us, F.lit(TIME_BUCKET_US))).alias("_b"))
+    return rows.groupBy(*SERIES_CHANNEL, "_b").agg(
+        F.count(F.lit(1)).alias("_bc"), F.sum(F.col("_v") - F.col("_b")).alias("_offsets"),
+        F.min("_v").alias("_first"), F.max("_v").alias("_last"))
 
 
-def series_time_summary(scanned: DataFrame, histogram: DataFrame | None = None) -> DataFrame:
+def series_time_summary(scanned: DataFrame, buckets: DataFrame | None = None) -> DataFrame:
     """Per (run, robot, field): count, mean, min, quartiles and max of reading times.
 
     Quartile q interpolates linearly between the sorted times at zero-based
-    ranks floor and ceil of (n - 1) q. Everything comes from the time
-    histogram (``time_histogram``; pass a checkpointed one to read the input
-    once): order statistics through ``kth_from_histogram`` (exact, no group
-    held whole in one task), the mean as an exact decimal sum of microseconds.
+    ranks floor and ceil of (n - 1) q. Counts per second (``time_buckets``; pass stored
+    ones, which are small) give everything but the quartiles, and tell which seconds
+    hold those. Single times are counted in these seconds alone, so no group is held whole in one task.
+    The mean is an exact decimal sum of microseconds.
     """
-    hist = time_histogram(scanned) if histogram is None else histogram
-    basic = hist.groupBy(*SERIES_CHANNEL).agg(
-        F.sum("_c").alias("n"),
-        F.sum(F.col("_v").cast("decimal(20,0)") * F.col("_c")).alias("_total"),
-        F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    coarse = time_buckets(scanned) if buckets is None else buckets
+    basic = coarse.groupBy(*SERIES_CHANNEL).agg(
+        F.sum("_bc").alias("n"),
+        F.sum(F.col("_b").cast("decimal(20,0)") * F.col("_bc") + F.col("_offsets")).alias("_total"),
+        F.min("_first").alias("_min"), F.max("_last").alias("_max"))
     ranks = {}
     for label, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
         ranks[f"{label}_lo"] = (lambda q: lambda n: F.floor((n - 1) * F.lit(q)) + 1)(q)
         ranks[f"{label}_hi"] = (lambda q: lambda n: F.ceil((n - 1) * F.lit(q)) + 1)(q)
-    kth = kth_from_histogram(hist, SERIES_CHANNEL, ranks, TIME_BUCKET_US)
+    us = F.unix_micros("time")
+    fine = scanned.where(F.col("time").isNotNull()).select(
+        *SERIES_CHANNEL, us.alias("_v"), (us - F.pmod(us, F.lit(TIME_BUCKET_US))).alias("_b"), F.lit(1).cast("long").alias("_c"))
+    kth = kth_from_buckets(fine, coarse, SERIES_CHANNEL, ranks)
     wide = kth.groupBy(*SERIES_CHANNEL).pivot("rank_name", list(ranks)).agg(F.first("_v"))
     out = basic.join(wide, [basic[k].eqNullSafe(wide[k]) for k in SERIES_CHANNEL], "left")
 

@@ -57,23 +57,31 @@ def kth_from_histogram(hist: DataFrame, keys: list[str],
     bucket = width if callable(width) else lambda v: v - F.pmod(v, F.lit(width).cast("long"))
     fine = hist.where(F.col("_v").isNotNull())
     fine = fine.withColumn("_b", bucket(F.col("_v")))
-    coarse = fine.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    return kth_from_buckets(fine, fine.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc")), keys, ranks)
+
+
+def kth_from_buckets(fine: DataFrame, coarse: DataFrame, keys: list[str],
+                     ranks: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """``kth_from_histogram`` with the bucket counts given: ``keys``, ``rank_name``, ``_v``.
+
+    ``fine`` has ``keys``, bucket ``_b``, value ``_v`` and count ``_c``; a value may have several rows.
+    ``coarse`` has the sum of counts ``_bc`` of every bucket. Only buckets that hold a rank are read from ``fine``.
+    """
     wg = Window.partitionBy(*keys)
     upto = F.sum("_bc").over(wg.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))
     coarse = coarse.select(*keys, "_b", "_bc", upto.alias("_upto"), F.sum("_bc").over(wg).alias("_n"))
     wanted = F.array(*[F.struct(F.lit(name).alias("name"), fn(F.col("_n")).cast("long").alias("k"))
                        for name, fn in ranks.items()])
-    targets = (coarse.select(*keys, "_b", (F.col("_upto") - F.col("_bc")).alias("_before"),
-                             F.col("_upto"), F.explode(wanted).alias("_r"))
+    targets = (coarse.select(*keys, "_b", (F.col("_upto") - F.col("_bc")).alias("_before"), "_upto", F.explode(wanted).alias("_r"))
                .where((F.col("_r.k") > F.col("_before")) & (F.col("_r.k") <= F.col("_upto")))
                .select(*[F.col(k).alias(f"_t_{k}") for k in keys], F.col("_b").alias("_tb"),
-                       "_before", F.col("_r.name").alias("rank_name"), F.col("_r.k").alias("_k")))
-    cond = F.lit(True)
+                       F.col("_r.name").alias("rank_name"), (F.col("_r.k") - F.col("_before")).alias("_k")))
+    cond = fine["_b"] == targets["_tb"]
     for k in keys:
         cond = cond & fine[k].eqNullSafe(targets[f"_t_{k}"])
-    cand = fine.join(targets, cond & (fine["_b"] == targets["_tb"]))
-    wr = Window.partitionBy(*[f"_t_{k}" for k in keys], "rank_name").orderBy("_v")
-    cum = F.col("_before") + F.sum("_c").over(wr.rowsBetween(Window.unboundedPreceding, 0))
-    picked = cand.select(*keys, "rank_name", "_v", "_c", "_k", cum.alias("_cum"))
-    return (picked.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
+    # One row per rank and value of its bucket, however many rows have the value.
+    held = fine.join(targets, cond).groupBy(*keys, "rank_name", "_k", "_v").agg(F.sum("_c").alias("_c"))
+    order = Window.partitionBy(*keys, "rank_name").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    return (held.withColumn("_upto", F.sum("_c").over(order))
+            .where((F.col("_k") <= F.col("_upto")) & (F.col("_k") > F.col("_upto") - F.col("_c")))
             .select(*keys, "rank_name", "_v"))

@@ -70,10 +70,12 @@ def program_drift(statistics: DataFrame, runs: DataFrame) -> DataFrame:
     start = F.unix_micros("start_time")
     rows = statistics.join(runs.where("program IS NOT NULL").select("run_uuid", "program"), "run_uuid").select(
         "run_uuid", "robot_id", "program", start.alias("start_us"), "start_time", "total_distance",
-        (F.unix_micros("stop_time") - start).alias("runtime_us"))
+        (F.unix_micros("stop_time") - start).alias("runtime_us"), F.isnan("total_distance").alias("nan"))
     found = rows.groupBy("program", "robot_id").applyInPandas(
         _with_earlier, "run_uuid long, robot_id long, program string, start_time timestamp, total_distance double, "
-                       "runtime_us long, earlier_runs long, usual_distance double, usual_runtime_us double")
+                       "runtime_us long, nan boolean, earlier_runs long, usual_distance double, usual_runtime_us double")
+    # Pandas knows one missing value only, so distances that are NaN come back null.
+    found = found.withColumn("total_distance", F.when(F.col("nan"), F.lit(float("nan"))).otherwise(F.col("total_distance")))
     ratio = lambda a, b: F.when(F.col(b) != 0, F.col(a) / F.col(b))
     return found.select(
         "run_uuid", "robot_id", "program", "start_time", "total_distance", interval_from_micros(F.col("runtime_us")).alias("total_runtime"),

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cellgrid.config import DEFAULT_CONFIG, READINGS_CONTRACT, TelemetryConfig
 from cellgrid.operators.cleaning import clean_readings, reject_audit, warn_rejects
 from cellgrid.operators.motion import motion_features, statistics_from_steps
-from cellgrid.operators.resample import resample_pivot, widen_by_robot
+from cellgrid.operators.resample import resample_pivot, wide_columns, widen_by_robot
 from cellgrid.session import shared_folder
 from cellgrid.sources.readings import scan_delivery
 from cellgrid.sources.schema import validate_schema
@@ -49,11 +49,12 @@ class CellStore:
 
     @property
     def derived(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/derived", "derived")
+        columns = [(c, {"run_uuid": "bigint", "time": "timestamp"}.get(c, "double")) for c in wide_columns()]
+        return StoredTable(self.spark, f"{self.root}/derived", "derived", schema=", ".join(" ".join(c) for c in columns))
 
     @property
     def statistics(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/statistics", "statistics", order_by="start_time")
+        return StoredTable(self.spark, f"{self.root}/statistics", "statistics", order_by="start_time", schema=STATISTICS_SCHEMA)
 
     @property
     def readings(self) -> StoredTable:
@@ -62,8 +63,6 @@ class CellStore:
                            partition_by=("run_uuid", "delivery"), file_span_us=600_000_000)
 
     def read_statistics(self) -> DataFrame:
-        if not self.statistics.exists():
-            return self.spark.createDataFrame([], STATISTICS_SCHEMA)
         return self.statistics.read(columns=STATISTICS_COLUMNS)
 
 
@@ -100,7 +99,8 @@ def run_job(spark: SparkSession, raw: DataFrame, store: CellStore,
             steps: tuple[str, ...] = ALL_STEPS, metric: str = "manhattan") -> DataFrame:
     """Process one raw delivery into ``store`` and return the stored statistics.
 
-    Afterwards SQL finds the stored tables as views ``derived`` and ``statistics``.
+    Afterwards SQL finds the stored tables as views ``derived`` and ``statistics``. A delivery
+    without clean rows writes no file; tables never written to are empty.
 
     ``mode`` is ``append`` or ``merge`` (see the module docstring). ``steps``
     picks which stored tables to refresh (``readings``,
@@ -119,10 +119,10 @@ def run_job(spark: SparkSession, raw: DataFrame, store: CellStore,
     warn_rejects(_audit_counts(audit, scanned, config))
     if features.isEmpty():
         log.info("no clean rows: the tables stay as they are")
-    _store(features, store, config, mode, steps)
-    for table in (store.derived, store.statistics):
-        if table.exists():
-            table.register()
+    else:
+        _store(features, store, config, mode, steps)
+    store.derived.register()
+    store.statistics.register()
     return store.read_statistics()
 
 
@@ -148,6 +148,8 @@ def _merge_clean(clean: DataFrame, store: CellStore, steps: tuple[str, ...]) ->
     """
     columns = READINGS_CONTRACT.fieldNames()
     new = clean.select(*columns).checkpoint(eager=True)
+    if new.isEmpty():
+        return new
     delivery = content_name(new)
     if "readings" in steps:
         store.readings.replace_partitions(new.withColumn("delivery", F.lit(delivery)))

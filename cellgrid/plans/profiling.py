@@ -29,8 +29,8 @@ def series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, robot and raw channel name: count, mean, min, quartiles and max of reading times."""
     shared_folder(spark)
-    hist = profile.time_histogram(scanned(spark, data_dir)).checkpoint(eager=True)
-    return profile.series_time_summary(None, histogram=hist)
+    rows = scanned(spark, data_dir)
+    return profile.series_time_summary(rows, profile.time_buckets(rows).checkpoint(eager=True))
 
 
 def channel_head(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,6 @@ never see each other's rows.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +73,7 @@ def run_lookup(spark: SparkSession, data_dir: str, rows: int = 3) -> DataFrame:
 
 
 def derived_time_range_read(spark: SparkSession, data_dir: str,
-                            span: timedelta = timedelta(seconds=1)) -> DataFrame:
+                            span_us: int = 1_000_000) -> DataFrame:
     """One second of the busiest run from the stored wide table.
 
     The run filter prunes to one partition and the time range is pushed into
@@ -85,10 +83,10 @@ def derived_time_range_read(spark: SparkSession, data_dir: str,
     run = busiest_run(spark, data_dir)
     derived = _stored_wide(spark, data_dir).read()
     of_run = derived.where(F.col("run_uuid") == F.lit(run).cast("long"))
-    first = of_run.agg(F.min("time")).first()[0]
+    first = of_run.agg(F.min(F.unix_micros("time"))).first()[0]
     if first is None:
         return of_run.select(*wide_columns())
-    window = (F.col("time") >= F.lit(first)) & (F.col("time") < F.lit(first + span))
+    window = (F.col("time") >= F.timestamp_micros(F.lit(first))) & (F.col("time") < F.timestamp_micros(F.lit(first + span_us)))
     return of_run.where(window).select(*wide_columns())
 
 

@@ -38,7 +38,8 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, name: str,
                  partition_by: tuple[str, ...] = ("run_uuid",), order_by: str | None = "time",
-                 casts: dict[str, str] | None = None, file_span_us: int = FILE_SPAN_US):
+                 casts: dict[str, str] | None = None, file_span_us: int = FILE_SPAN_US,
+                 schema: str | None = None):
         self.spark = spark
         self.path = path
         self.name = name
@@ -46,6 +47,7 @@ class StoredTable:
         self.order_by = order_by
         self.casts = {"run_uuid": "bigint"} if casts is None else casts
         self.file_span_us = file_span_us
+        self.schema = schema  # what a table never written to reads as, without rows
 
     def _layout(self, df: DataFrame) -> DataFrame:
         # A rebalance gathers the rows of a partition like a repartition, but spreads a large one over tasks.
@@ -96,14 +98,18 @@ class StoredTable:
 
         Files are listed afresh on every call, so the result reflects the
         table as stored now. A table that holds no file yet, as after a delivery
-        without rows or a first write that was interrupted, reads as empty.
+        without rows or a first write that was interrupted, reads as empty. So does a table
+        never written to, if its ``schema`` is known.
         """
         try:
             df = self.spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(self.path)
         except AnalysisException as missing:
             if missing.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
                 raise
-            df = self.spark.read.parquet(self._schema_path)
+            if self.schema and not self._found(self._schema_path):
+                df = self.spark.createDataFrame([], self.schema)
+            else:
+                df = self.spark.read.parquet(self._schema_path)
         df = df.withColumns({c: F.col(c).cast(t) for c, t in self.casts.items() if c in df.columns})
         return df.select(*columns) if columns else df
 

@@ -46,3 +46,19 @@ def test_a_hot_instant_is_one_window_row(spark):
     many = _rows(spark, [0] * 5000 + [3] * 5000 + [4])
     hist = {r["_v"]: r["_c"] for r in cadence.gap_histogram(many).collect()}
     assert hist == {None: 1, 0: 9998, 3000: 1, 1000: 1}
+
+
+def test_a_million_copies_of_one_instant_are_counted_not_gathered(spark):
+    copies = spark.range(1_000_000).selectExpr(
+        "timestamp'2026-03-02 00:00:00' AS time", "1L AS run_uuid", "'x' AS field", "1L AS robot_id", "1.0D AS value")
+    rows = copies.unionByName(_rows(spark, [5, 9]).drop("sensor_type"))
+    gaps = cadence.sample_gaps(rows).groupBy("gap").count().collect()
+    ms = timedelta(milliseconds=1)
+    assert {r.gap: r["count"] for r in gaps} == {None: 1, 0 * ms: 999_999, 5 * ms: 1, 4 * ms: 1}
+    assert cadence.cadence_percentile(rows).first().p90_gap == timedelta(0)
+
+
+def test_approximate_percentile_shifts_by_the_copies(spark):
+    for readings in ([0] * 9 + [5], [0] * 11 + [5], [0, 10, 10, 10, 20], [0, 1, 3, 6, 10, 15, 21, 28, 36, 45, 55]):
+        exact = cadence.cadence_percentile_exact(_rows(spark, readings)).first().p90_gap
+        assert cadence.cadence_percentile(_rows(spark, readings)).first().p90_gap == exact

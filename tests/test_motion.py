@@ -47,6 +47,17 @@ def test_features_with_a_gap(spark):
     assert [steps[t].delta_x_norm for t in (10, 20, 30, 50)] == [3.0, 5.0, 7.0, 20.0]
 
 
+def test_rates_are_exact_in_bins_of_100_microseconds(spark):
+    config = TelemetryConfig(bin_us=100)
+    x = lambda us: (us / 1000) ** 2
+    rows = [(us, 7, f, 1, x(us) if f == "x" else 0.0) for us in (0, 100, 200, 300) for f in ("x", "y", "z")]
+    grid = resample_pivot(_readings(spark, rows), config)
+    by_us = lambda df: {(r.time - T0) // timedelta(microseconds=1): r for r in df.collect()}
+    v, a = by_us(motion.velocity(grid, config)), by_us(motion.acceleration(grid, config, "three_point"))
+    assert all(math.isclose(v[us].vx, 2 * us / 1000, rel_tol=1e-9) for us in (100, 200))
+    assert all(math.isclose(a[us].ax, 2.0, rel_tol=1e-9) for us in (100, 200))
+
+
 def test_statistics_manhattan_and_euclidean(spark):
     man = motion.run_statistics(_gap_series(spark)).first()
     euc = motion.run_statistics(_gap_series(spark), metric="euclidean").first()

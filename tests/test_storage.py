@@ -114,13 +114,15 @@ def test_keys_prune_partitions_without_a_collect(spark, tmp_path):
     assert "dynamicpruning" in found._jdf.queryExecution().executedPlan().toString().lower()
 
 
-def test_a_delivery_without_clean_rows_leaves_empty_tables_and_views(spark, tmp_path):
+@pytest.mark.parametrize("mode", ["append", "merge"])
+def test_a_delivery_without_clean_rows_writes_no_file_and_leaves_empty_views(spark, tmp_path, mode):
     # Made-up readings that cleaning rejects: the robot is not listed.
     raw = spark.createDataFrame([("2026-03-02T00:00:00Z", 5.0, "x", 9, 1.0, "Encoder")],
                                 "time string, run_uuid double, field string, robot_id long, value double, sensorType string")
     store = CellStore(spark, str(tmp_path / "cell"))
-    assert run_job(spark, raw, store, mode="merge").count() == 0
-    assert spark.sql("SELECT * FROM derived").count() == spark.sql("SELECT * FROM statistics").count() == 0
+    assert run_job(spark, raw, store, mode=mode).count() == 0
+    assert list(tmp_path.rglob("*")) == []
+    assert spark.sql("SELECT run_uuid, f_1, time FROM derived").count() == spark.sql("SELECT * FROM statistics").count() == 0
 
 
 def test_a_stop_inside_a_merge_loses_no_earlier_readings(spark, tmp_path):
