@@ -11,6 +11,28 @@ from pyspark.sql import functions as F
 
 from cellgrid.llm.common import stored
 
+# Schemes of Hadoop file systems and what the same store is called here.
+SCHEMES = {"s3a": "s3", "s3n": "s3", "s3": "s3", "gs": "gs", "hdfs": "hdfs", "viewfs": "viewfs", "abfs": "abfs", "abfss": "abfss", "file": "file"}
+
+
+def _uri(path: str) -> str:
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return path
+    if scheme == "dbfs":  # mounted on every node
+        return "/dbfs/" + rest.lstrip("/")
+    if scheme == "file":  # with one slash or three
+        return "file:///" + rest.lstrip("/")
+    if scheme not in SCHEMES:
+        raise ValueError(f"tasks cannot open files on {scheme}: ({path}); set spark.checkpoint.dir to a folder on one of {sorted(SCHEMES)}")
+    return f"{SCHEMES[scheme]}:{rest}"
+
+
+def reachable(path: str) -> str:
+    """``path`` if tasks can open files there. Raises on the driver, before any work is done."""
+    fs.FileSystem.from_uri(_uri(path))
+    return path
+
 
 @contextmanager
 def new_file(path: str):
@@ -18,7 +40,7 @@ def new_file(path: str):
 
     A task that is run again, or twice at a time, replaces the file by an equal one.
     """
-    store, name = fs.FileSystem.from_uri(path)
+    store, name = fs.FileSystem.from_uri(_uri(path))
     store.create_dir(name.rpartition("/")[0], recursive=True)
     draft = f"{name}.{uuid.uuid4().hex}.draft"
     with store.open_output_stream(draft, compression=None) as out:
@@ -28,7 +50,7 @@ def new_file(path: str):
 
 def open_file(path: str):
     """The file for random access; a local one is mapped into memory, not copied."""
-    store, name = fs.FileSystem.from_uri(path)
+    store, name = fs.FileSystem.from_uri(_uri(path))
     if isinstance(store, fs.LocalFileSystem):
         import pyarrow as pa
         return pa.memory_map(name)

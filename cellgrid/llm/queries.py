@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgrid.llm import mixture, packing, rules, sharding, simhash, templates, tokenfile, toxicity, warc
+from cellgrid.llm import mixture, neighbours, packing, ranking, rules, sharding, simhash, templates, tokenfile, toxicity, warc
 from cellgrid.llm.common import numbered, read_table, stored, words
 from cellgrid.session import new_workspace
 
@@ -87,3 +87,13 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.with_toxicity(docs.select("doc_id", "text"), net)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to find where its passages come from."""
+    return ranking.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding among all others."""
+    return neighbours.nearest(read_table(spark, data_dir, "embeddings"), F.pmod("vec_id", F.lit(20)) == 0)
