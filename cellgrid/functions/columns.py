@@ -67,3 +67,13 @@ def micros(ts: Column) -> Column:
 def bin_start_micros(us: Column, width_us: int) -> Column:
     """Start of the epoch-aligned half-open bin [start, start + width) holding ``us``."""
     return us - F.pmod(us, F.lit(width_us).cast("long"))
+
+
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def is_finite(c: Column) -> Column:
+    """Whether a number is there and neither NaN nor infinite; never null."""
+    return F.coalesce(F.abs(c) < F.lit(float("inf")), F.lit(False))

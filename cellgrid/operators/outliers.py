@@ -21,12 +21,12 @@ def _bucket(value: Column) -> Column:
     return F.when(value > 0, F.floor(F.log(value) * 1000)).otherwise(F.lit(-(1 << 40)))
 
 
-def medians(values: DataFrame, name: str) -> DataFrame:
-    """The exact median of ``value`` per series and feature; of an even count, the middle two's mean."""
-    hist = values.groupBy(*GROUP, F.col("value").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    middle = kth_from_histogram(hist, GROUP, {"low": lambda n: F.floor((n + 1) / 2), "high": lambda n: F.floor(n / 2) + 1}, _bucket)
+def medians(values: DataFrame, name: str, keys: list[str] = GROUP) -> DataFrame:
+    """The exact median of ``value`` per group; of an even count, the middle two's mean."""
+    hist = values.groupBy(*keys, F.col("value").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    middle = kth_from_histogram(hist, keys, {"low": lambda n: F.floor((n + 1) / 2), "high": lambda n: F.floor(n / 2) + 1}, _bucket)
     low, high = F.min("_v"), F.max("_v")
-    return middle.groupBy(*GROUP).agg((low + (high - low) / 2).alias(name))
+    return middle.groupBy(*keys).agg((low + (high - low) / 2).alias(name))
 
 
 def high_rows(rows: DataFrame, features: tuple[str, ...], spread: float = 5.0) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cellgrid.config import DEFAULT_CONFIG
 from cellgrid.functions.columns import bin_start_micros
-from cellgrid.operators import contacts, lag, motion, outliers
+from cellgrid.operators import contacts, fits, lag, motion, outliers, spectrum
 from cellgrid.operators.resample import widen_by_robot as _widen
-from cellgrid.plans.inputs import channels, grid, lazy_grid
+from cellgrid.plans.inputs import channels, clean, grid, lazy_grid
+from cellgrid.session import shared_folder
 
 GRID_KEYS = ["run_uuid", "robot_id", "time"]
 
@@ -101,3 +102,14 @@ def arm_sync_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the time shift at which the two robots' speeds agree best: which arm follows the other."""
     speeds = motion.motion_features(grid(spark, data_dir)).select(*GRID_KEYS, "v")
     return lag.sync_lag(speeds.checkpoint(eager=True), DEFAULT_CONFIG.bin_us, DEFAULT_CONFIG.robots)
+
+
+def wide_window_derivatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid row: velocity and acceleration from all rows within 50 ms, steadier than neighbour differences."""
+    return fits.wide_window_derivatives(lazy_grid(spark, data_dir))
+
+
+def vibration_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per force channel and frequency: median power over blocks of a second, to spot chatter and worn bearings."""
+    shared_folder(spark)
+    return spectrum.vibration_spectrum(clean(spark, data_dir))

@@ -418,3 +418,75 @@ DELIVERY_COMPLETENESS_SQL = _with(
     SELECT run_uuid, count(*) AS live_count, count(*) FILTER (WHERE not_first) AS missing_first, count(*) FILTER (WHERE lost) AS missing_both,
         min(time) FILTER (WHERE lost) AS first_missing, max(time) FILTER (WHERE lost) AS last_missing
     FROM seen GROUP BY run_uuid"""
+
+_FINITE = "coalesce(abs({c}) < 'inf'::DOUBLE, false)"
+
+
+def _parabola(c: str) -> str:
+    """Rates of channel ``c`` from the normal equations of a parabola, solved by Cramer's rule."""
+    det = "(s0 * (s2 * s4 - s3 * s3) - s1 * (s1 * s4 - s2 * s3) + s2 * (s1 * s3 - s2 * s2))"
+    q = "(s0 * (t1 * s4 - s3 * t2) - t0 * (s1 * s4 - s3 * s2) + s2 * (s1 * t2 - t1 * s2))"
+    r = "(s0 * (s2 * t2 - t1 * s3) - s1 * (s1 * t2 - t1 * s2) + t0 * (s1 * s3 - s2 * s2))"
+    return f"""SELECT run_uuid, robot_id, time, CASE WHEN s0 >= 5 THEN {q} / {det} END AS v{c}, CASE WHEN s0 >= 5 THEN 2 * {r} / {det} END AS a{c} FROM (
+      SELECT run_uuid, robot_id, time, count(v)::DOUBLE AS s0, sum(u) AS s1, sum(u * u) AS s2, sum(u * u * u) AS s3, sum(u * u * u * u) AS s4,
+        sum(v) AS t0, sum(u * v) AS t1, sum(u * u * v) AS t2
+      FROM (SELECT *, w - avg(w) OVER (PARTITION BY run_uuid, robot_id, time) AS v FROM (
+        SELECT g.run_uuid, g.robot_id, g.time, (epoch_us(n.time) - epoch_us(g.time)) / 1000.0::DOUBLE AS u, n.{c} AS w
+        FROM grid g JOIN grid n ON g.run_uuid = n.run_uuid AND g.robot_id = n.robot_id
+          AND n.time BETWEEN g.time - INTERVAL 50 MILLISECOND AND g.time + INTERVAL 50 MILLISECOND
+        WHERE {_FINITE.format(c=f"n.{c}")}))
+      GROUP BY run_uuid, robot_id, time)"""
+
+
+WIDE_WINDOW_DERIVATIVES_SQL = _with(*_RG, *[(f"fit_{c}", _parabola(c)) for c in POSITIONS]) + (
+    f"SELECT run_uuid, robot_id, time, vx, vy, vz, ax, ay, az, {_norm3('vx', 'vy', 'vz')} AS v, {_norm3('ax', 'ay', 'az')} AS a FROM grid "
+    + " ".join(f"LEFT JOIN fit_{c} USING (run_uuid, robot_id, time)" for c in POSITIONS))
+
+_BOTH_FEATURES = (*_BOTH, ("grid", _grid("deliveries")), ("nb", _neighbours("grid")), ("feats", _features("nb")))
+FORCE_MAP_SQL = _with(*_BOTH_FEATURES, ("placed", "SELECT program, robot_id, run_uuid, f, " + ", ".join(
+    f"floor({c} / 10) * 10 AS {c}_from" for c in POSITIONS) + " FROM feats JOIN runs USING (run_uuid) WHERE program IS NOT NULL AND "
+    + " AND ".join(_FINITE.format(c=c) for c in (*POSITIONS, "f")))) + (
+    "SELECT program, robot_id, x_from, y_from, z_from, count(DISTINCT run_uuid) AS runs, count(*) AS grid_rows, avg(f) AS mean_f, max(f) AS peak_f, "
+    "arg_min(run_uuid, {'f': -f, 'run': run_uuid}) AS peak_run FROM placed GROUP BY ALL")
+
+_LIVE = (("scanned", _scan("live_readings", ", received_at")), ("clean", _clean("scanned", ", received_at")))
+# The line is highest at the middle where it joins two readings around it, or touches one just there.
+CLOCK_DRIFT_SQL = _with(
+    *_LIVE, ("p", "SELECT run_uuid, robot_id, epoch_us(time) AS t, min(epoch_us(received_at) - epoch_us(time)) AS d FROM clean GROUP BY ALL"),
+    ("mid", "SELECT run_uuid, robot_id, (min(t) + max(t)) // 2 AS m FROM p GROUP BY ALL"),
+    ("pm", "SELECT * FROM p JOIN mid USING (run_uuid, robot_id)"),
+    ("across", """SELECT l.run_uuid, l.robot_id, min({'h': l.d + (r.d - l.d)::HUGEINT * (l.m - l.t) / (r.t - l.t)::DOUBLE, 's': (r.d - l.d) / (r.t - l.t)::DOUBLE}) AS e
+      FROM pm l JOIN pm r ON l.run_uuid = r.run_uuid AND l.robot_id = r.robot_id AND l.t < l.m AND r.t > r.m GROUP BY ALL"""),
+    ("touch", """SELECT c.run_uuid, c.robot_id, c.d, max((c.d - o.d) / (c.t - o.t)::DOUBLE) FILTER (WHERE o.t < c.t) AS low,
+        min((o.d - c.d) / (o.t - c.t)::DOUBLE) FILTER (WHERE o.t > c.t) AS high, count(*) AS n
+      FROM pm c JOIN pm o ON c.run_uuid = o.run_uuid AND c.robot_id = o.robot_id WHERE c.t = c.m GROUP BY ALL""")) + """
+    SELECT run_uuid, robot_id, make_timestamp(m) AS midpoint, CASE WHEN e IS NULL OR d <= e.h THEN d::DOUBLE ELSE e.h END / 1000 AS offset_ms,
+      CASE WHEN e IS NOT NULL AND (d IS NULL OR d > e.h) THEN e.s WHEN n > 1 THEN least(greatest(0.0, coalesce(low, '-inf'::DOUBLE)), coalesce(high, 'inf'::DOUBLE)) END * 1000000 AS drift_ppm
+    FROM mid LEFT JOIN across USING (run_uuid, robot_id) LEFT JOIN touch USING (run_uuid, robot_id)"""
+
+SILENT_CHANNEL_ALERTS_SQL = _with(
+    *_LIVE, ("heard", f"""SELECT DISTINCT run_uuid, robot_id, field, received_at AS heard_at FROM clean
+      WHERE field IN {CHANNELS} AND received_at - time <= INTERVAL 500 MILLISECOND"""),
+    ("gaps", "SELECT *, heard_at + INTERVAL 500 MILLISECOND AS patience, lead(heard_at) OVER (PARTITION BY run_uuid, robot_id, field ORDER BY heard_at) AS resumed FROM heard"),
+    ("runs_heard", "SELECT DISTINCT run_uuid, heard_at AS shown FROM heard")) + """
+    SELECT g.run_uuid, g.robot_id, g.field, g.heard_at AS silent_since, r.shown AS detected_at, g.resumed AS resumed_at
+    FROM gaps g ASOF JOIN runs_heard r ON g.run_uuid = r.run_uuid AND g.patience < r.shown WHERE g.resumed IS NULL OR r.shown < g.resumed"""
+
+VIBRATION_SPECTRUM_SQL = _with(
+    *_R, ("p", f"""SELECT run_uuid, robot_id, field, epoch_us(time) AS t, max(value) AS value FROM clean
+      WHERE field IN ('fx', 'fy', 'fz') AND {_FINITE.format(c="value")} GROUP BY ALL"""),
+    ("b", """SELECT *, (t - t0) // 1000000 AS block, (t - t0) / 1000000.0::DOUBLE AS s FROM (
+      SELECT *, min(t) OVER w AS t0, max(t) OVER w AS t1 FROM p WINDOW w AS (PARTITION BY run_uuid, robot_id, field))
+      WHERE t0 + ((t - t0) // 1000000 + 1) * 1000000 <= t1 QUALIFY count(*) OVER (PARTITION BY run_uuid, robot_id, field, block) >= 50"""),
+    ("waves", """SELECT run_uuid, robot_id, field, block, frequency, count(*) * covar_pop(c, c) AS cc, count(*) * covar_pop(c, n) AS cn,
+        count(*) * covar_pop(n, n) AS nn, count(*) * covar_pop(c, value) AS cv, count(*) * covar_pop(n, value) AS nv
+      FROM (SELECT *, cos(2 * pi() * frequency * s) AS c, sin(2 * pi() * frequency * s) AS n FROM b, (SELECT unnest(range(5, 51)) AS frequency)) GROUP BY ALL"""),
+    ("powers", """SELECT *, CASE WHEN cc * nn - cn * cn > 1e-9 * (cc + nn) * (cc + nn)
+        THEN (pow((nn * cv - cn * nv) / (cc * nn - cn * cn), 2) + pow((cc * nv - cn * cv) / (cc * nn - cn * cn), 2)) / 2
+        ELSE (cv * cv + nv * nv) / pow(cc + nn, 2) / 2 END AS power FROM waves"""),
+    ("spectrum", """SELECT run_uuid, robot_id, field, frequency::INTEGER AS frequency, CASE WHEN median(power) < 1e-12 THEN 0 ELSE median(power) END AS power, count(*) AS blocks
+      FROM powers GROUP BY run_uuid, robot_id, field, frequency"""),
+    ("peaks", """SELECT *, coalesce(power > lag(power) OVER w AND power > lead(power) OVER w, false) AS peak
+      FROM spectrum WINDOW w AS (PARTITION BY run_uuid, robot_id, field ORDER BY frequency)""")) + """
+    SELECT run_uuid, robot_id, field, frequency, power, blocks,
+      peak AND row_number() OVER (PARTITION BY run_uuid, robot_id, field, peak ORDER BY power DESC, frequency) = 1 AS dominant FROM peaks"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellgrid.streaming.blocks import STATISTICS_COLUMNS, BlockStore
 from cellgrid.session import new_workspace
 from cellgrid.streaming import deliveries as s
+from cellgrid.streaming import silences
 
 FEATURE_COLUMNS = ["run_uuid", "robot_id", "time", "x", "y", "z", "fx", "fy", "fz",
                    "vx", "vy", "vz", "ax", "ay", "az", "f", "v", "a"]
@@ -64,6 +65,19 @@ def late_stream_from(spark: SparkSession, folder: str, pattern: str | None = Non
     return spark.read.schema(LATE_SCHEMA).parquet(f"{root}/late")
 
 
+def silence_stream_from(spark: SparkSession, folder: str, pattern: str | None = None,
+                        root: str | None = None, bytes_per_batch: int = s.BATCH_BYTES) -> DataFrame:
+    """Channels that fell silent while their run went on, from readings arriving in ``folder`` in order of receipt."""
+    root = root or new_workspace(spark, "stream-silences")
+    s.run_to_end(silences.start_silence_alerts(s.delivery_stream(spark, folder, pattern, bytes_per_batch), root, f"{root}/_checkpoint"))
+    return silences.current_alerts(spark, root)
+
+
+def silent_channel_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for channels that stopped sending during a run, and when they resumed."""
+    return silence_stream_from(spark, data_dir, "live_readings.parquet")
+
+
 def stream_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings cleaned as a stream into an append-only table."""
     return clean_stream_from(spark, data_dir, "readings.parquet")

@@ -36,6 +36,10 @@ CASES = {
     "widen_by_robot": (grid.widen_by_robot, sql.WIDEN_BY_ROBOT_SQL),
     "block_statistics": (grid.block_statistics, sql.BLOCK_STATISTICS_SQL),
     "feature_outliers": (grid.feature_outliers, sql.FEATURE_OUTLIERS_SQL),
+    "wide_window_derivatives": (grid.wide_window_derivatives, sql.WIDE_WINDOW_DERIVATIVES_SQL),
+    "vibration_spectrum": (grid.vibration_spectrum, sql.VIBRATION_SPECTRUM_SQL),
+    "force_map": (fleet.force_map, sql.FORCE_MAP_SQL),
+    "clock_drift": (fleet.clock_drift, sql.CLOCK_DRIFT_SQL),
     "run_cadence_report": (profiling.run_cadence_report, sql.RUN_CADENCE_REPORT_SQL),
     "null_density": (profiling.null_density, sql.NULL_DENSITY_SQL),
     "channel_coverage": (profiling.channel_coverage, sql.CHANNEL_COVERAGE_SQL),

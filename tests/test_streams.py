@@ -12,6 +12,7 @@ from tests.conftest import duck, same_rows
 CASES = {
     "stream_clean_readings": (streams.stream_clean_readings, sql.CLEAN_READINGS_SQL),
     "stream_resample_features": (streams.stream_resample_features, sql.MOTION_FEATURES_SQL),
+    "silent_channel_alerts": (streams.silent_channel_alerts, sql.SILENT_CHANNEL_ALERTS_SQL),
     "stream_run_statistics": (streams.stream_run_statistics, sql.RERUN_REPLACE_RUNS_SQL),
 }
 
