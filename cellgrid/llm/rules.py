@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from cellgrid.llm.common import SPACES, let, unused, words
 
+MIN_WORDS = 50
 SYMBOLS = "#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_bangs")
 
 # Rule i owns bit i for good: new rules go to the end, and no rule changes its meaning.
 RULES = {
-    "few_words": "n_words < 50",
+    "few_words": f"n_words < {MIN_WORDS}",
     "repeated_windows": "100 * n_repeat_words > 50 * n_words",
     "symbols": "5 * n_symbols > n_words",
     "repeated_lines": "n_lines >= 4 AND 2 * n_dup_lines > n_lines",

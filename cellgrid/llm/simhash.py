@@ -211,10 +211,11 @@ def near_links(fingerprints: DataFrame, distance: int, parts: int = 4) -> DataFr
 
 
 def near_duplicates(df: DataFrame, width: int, distance: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row of ``df``: ``doc_id``, ``text_key`` (a hash of the text), ``fingerprint``, ``component_id``.
+    """Per row of ``df``: ``doc_id``, ``text_key`` (a hash of the text), ``fingerprint``, ``component_id``, ``component``.
 
     ``component_id`` is the smallest id that chains of links reach, the row's own
-    included; ids that are null count only where there is no other.
+    included; ids that are null count only where there is no other. ``component`` tells groups apart
+    even if all their ids are null: it is a fingerprint of theirs.
     """
     rows = stored(with_fingerprints(df.select(doc_id, text), width, text)
                   .select(doc_id, F.xxhash64(text).alias("text_key"), "fingerprint"), "fingerprints")
@@ -223,5 +224,5 @@ def near_duplicates(df: DataFrame, width: int, distance: int, doc_id: str = "doc
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = rooted.join(least, "root").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select(doc_id, "text_key", "fingerprint", "component_id")
+    named = rooted.join(least, "root").select("fingerprint", "component_id", F.col("root").alias("component"))
+    return rows.join(named, "fingerprint").select(doc_id, "text_key", "fingerprint", "component_id", "component")

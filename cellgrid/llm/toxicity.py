@@ -189,6 +189,17 @@ def _gradients(net: Network, words: Words, starts: np.ndarray, sizes: np.ndarray
     return grads
 
 
+def _surprise(text: np.ndarray, row: np.ndarray, rows: int, target: np.ndarray) -> np.ndarray:
+    """For each of ``rows`` table rows, how much oftener it occurs in texts labelled 1 than chance has it, in deviations.
+
+    ``text`` and ``row`` tell which text has which row; repeats count once.
+    """
+    pairs = np.unique(text * rows + row)
+    row, label = pairs % rows, target[pairs // rows]
+    expected = np.bincount(row, minlength=rows) * target.mean()
+    return (np.bincount(row, label, rows) - expected) / np.sqrt(expected + 1)
+
+
 def train(texts: list[str | None], labels: list[int], rounds: int = 14, batch: int = 128, rate: float = 0.01, seed: int = 7) -> Network:
     """Fits the network to whole texts and their labels (0 or 1) with Adam steps."""
     net, draw = new_network(seed), np.random.default_rng(seed)
@@ -196,6 +207,12 @@ def train(texts: list[str | None], labels: list[int], rounds: int = 14, batch: i
     starts, sizes, text = words.windows()
     if not len(starts):
         return net
+    # A few labels don't suffice to find the telling words from nothing, so the words' vectors start with a hint.
+    pairs = np.unique(np.repeat(np.arange(len(target)), np.diff(words.places)) * len(words.rows) + words.numbers)
+    of, word = pairs // len(words.rows), pairs % len(words.rows)
+    net["word"][:, 0] = np.clip(_surprise(of, words.rows[word], WORD_ROWS, target) / 4, -2, 2)
+    pieces = words.pieces[_ragged(words.starts[word], words.sizes[word])]
+    net["piece"][:, 0] = np.clip(_surprise(np.repeat(of, words.sizes[word]), pieces, PIECE_ROWS, target) / 4, -2, 2)
     moment = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.items()}
     step = 0
     documents = len(np.unique(text))
@@ -236,19 +253,22 @@ def text_scores(net: Network, texts: pa.Array) -> np.ndarray:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                 label: str = "toxic", sample: int = 2500) -> Network:
+                 label: str = "toxic", sample: int = 2500, longest: int = 50_000) -> Network:
     """A network fitted on at most ``sample`` documents of each label, chosen by a hash of their key.
 
-    Rows without a label are left out. Without any rows the network is the untrained one.
+    They come to the driver, so texts of over ``longest`` characters are left out, as are rows without a
+    label or key. Null and empty texts teach nothing. A document that stands in ``docs`` more than once counts each time.
+    Without any rows the network is the untrained one.
     """
     picked = [labels.where(F.col(label) == v).select(key, F.col(label).cast("int").alias("_y"))
               .orderBy(F.xxhash64(key)).limit(sample) for v in (0, 1)]
-    rows = docs.select(key, text).join(F.broadcast(picked[0].union(picked[1])), key).orderBy(F.xxhash64(key, text)).toPandas()
+    short = F.coalesce(F.char_length(text), F.lit(0)) <= longest
+    rows = docs.select(key, text).where(short).join(F.broadcast(picked[0].union(picked[1])), key).orderBy(F.xxhash64(key, text)).toPandas()
     return train(rows[text].tolist(), rows["_y"].tolist())
 
 
 def with_toxicity(df: DataFrame, net: Network, text: str = "text", name: str = "score") -> DataFrame:
-    """Adds the score of every whole text."""
+    """Adds the score of every whole text, row by row: equal texts have equal scores, null and empty ones 0."""
     model = df.sparkSession.sparkContext.broadcast(net)
 
     @F.pandas_udf("double")

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from cellgrid.llm import rules, sharding, syncmers, templates
@@ -143,6 +144,52 @@ def test_likeness_of_fingerprints(spark):
     assert near[0] == near[3] == near[5] == 1 and near[2] == near[4] == near[6] == 0 and 0.15 < near[1] < 0.55
 
 
+def plain_anchors(text):
+    """Places and signed hashes of closed syncmers, and of single words in short texts, one word at a time."""
+    def hashed(tokens):
+        seed = 42
+        for token in tokens:
+            seed = xxhash.xxh64_intdigest(token.encode(), seed)
+        return seed - (seed >> 63 << 64)
+    tokens, k, s = text.split(" ") if text else [], syncmers.K, syncmers.S
+    found = []
+    for at in range(len(tokens) - k + 1):
+        inner = [hashed(tokens[at + i:at + i + s]) for i in range(k - s + 1)]
+        if min(inner) in (inner[0], inner[-1]):
+            found.append((at, hashed(tokens[at:at + k])))
+    return found + [(at + syncmers.WORD, hashed([t])) for at, t in enumerate(tokens) if len(tokens) < syncmers.SHORT]
+
+
+def plain_likeness(a, b):
+    if not a or not b:
+        return float(a == b)
+    if (a[-1][0] >= syncmers.WORD) != (b[-1][0] >= syncmers.WORD):
+        a, b = ([x for x in side if x[0] < syncmers.WORD] for side in (a, b))
+    first = [{h >> 32: at for at, h in reversed(side)} for side in (a, b)]
+    shifts = Counter(first[1][h] - first[0][h] for h in first[0].keys() & first[1].keys())
+    return sum(n for shift, n in shifts.items() if n > 1 or shift == 0) / max(1, len(first[0].keys() | first[1].keys()))
+
+
+def test_fingerprints_and_likeness_match_plain_python(spark):
+    draw = random.Random(12)
+    texts = ["", "a", "a b c d", *(" ".join(draw.choices([f"w{i}" for i in range(200)], k=n)) for n in (5, 12, 31, 32, 33, 80, 400))]
+    pairs = [(a, b) for a in texts for b in (a, " ".join(a.split(" ")[:len(a.split(" ")) // 2] + ["new"] * 9), draw.choice(texts))]
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, text string, other string").orderBy("i")
+    got = syncmers.compare_texts(df, "text", {"other": "b"}).select("fingerprint", "b_fingerprint", "near_b", syncmers.anchors(F.col("text")).alias("anchors")).collect()
+    for (a, b), r in zip(pairs, got):
+        assert [tuple(x) for x in r.anchors] == plain_anchors(a)
+        assert r.near_b == pytest.approx(1.0 if a == b else plain_likeness(plain_anchors(a), plain_anchors(b)))
+        assert isinstance(r.fingerprint, str) and (r.fingerprint == r.b_fingerprint) == (a == b)
+
+
+def test_likeness_does_not_break_where_texts_become_short(spark):
+    def mean(before, after):
+        texts = [[f"w{n}x{i}" for i in range(before)] for n in range(80)]
+        near = likeness_of(spark, [(" ".join(t), " ".join(t[:before // 2] + [f"u{i}" for i in range(after - before // 2)])) for t in texts])
+        return sum(near) / len(near)
+    assert abs(mean(33, 31) - mean(33, 33)) < 0.05
+
+
 def likeness_of(spark, pairs):
     df = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "i int, a string, b string").orderBy("i")
     return [r[0] for r in df.select(syncmers.likeness(syncmers.fingerprint(F.col("a")), syncmers.fingerprint(F.col("b")))).collect()]

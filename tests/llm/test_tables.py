@@ -215,6 +215,36 @@ def test_a_document_scores_as_its_worst_window():
     assert apart[1] == pytest.approx(1 / (1 + np.exp(-logits[text == 1].max())), abs=1e-6)
 
 
+def test_scores_match_a_plain_loop():
+    """Each window read word by word in both directions, with numbers instead of arrays of windows."""
+    net, text = toxicity.new_network(), " ".join(f"w{i % 37} it's" for i in range(90))
+    words = toxicity.Words(pa.array([text], pa.large_string()))
+    inputs, sigmoid = words.inputs(net), lambda x: 1 / (1 + np.exp(-x))
+    tokens, logits = inputs[words.numbers].astype(float), []
+    for start in range(0, 180 - toxicity.WINDOW + toxicity.STRIDE, toxicity.STRIDE):
+        window, states = tokens[start:start + toxicity.WINDOW], []
+        for way, order in (("f", range(len(window))), ("b", reversed(range(len(window))))):
+            h, found = np.zeros(toxicity.UNITS), {}
+            for t in order:
+                x, u = window[t] @ net[f"x{way}"] + net[f"c{way}"], h @ net[f"h{way}"]
+                z, r = np.split(sigmoid(x[:2 * toxicity.UNITS] + u[:2 * toxicity.UNITS]), 2)
+                new = np.tanh(x[2 * toxicity.UNITS:] + r * u[2 * toxicity.UNITS:])
+                h = z * h + (1 - z) * new
+                found[t] = h
+            states.append([found[t] for t in range(len(window))])
+        both = np.concatenate(states, axis=1)
+        weight = np.exp(np.tanh(both @ net["attend"]) @ net["query"])
+        logits.append(weight @ both / weight.sum() @ net["out"] + net["bias"][0])
+    assert toxicity.text_scores(net, pa.array([text], pa.large_string()))[0] == pytest.approx(sigmoid(max(logits)), abs=1e-5)
+
+
+def test_few_labels_suffice_for_telling_words():
+    learnt, unseen = made_up_comments(150, 1), made_up_comments(200, 2)
+    net = toxicity.train([t for t, _ in learnt], [y for _, y in learnt])
+    scores = toxicity.text_scores(net, pa.array([t for t, _ in unseen], pa.large_string()))
+    assert np.mean([(s >= 0.5) == (y == 1) for s, (_, y) in zip(scores, unseen)]) > 0.9
+
+
 def test_gradients_match_differences():
     net = toxicity.new_network()
     words = toxicity.Words(pa.array(["a bb ccc d.", "", "z y  x w v u", "q"], pa.large_string()))
