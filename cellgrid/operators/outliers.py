@@ -29,23 +29,26 @@ def medians(values: DataFrame, name: str, keys: list[str] = GROUP) -> DataFrame:
     return middle.groupBy(*keys).agg((low + (high - low) / 2).alias(name))
 
 
-def high_rows(rows: DataFrame, features: tuple[str, ...], spread: float = 5.0) -> DataFrame:
-    """The rows with a feature above its series' limit, with limits and a flag per feature.
-
-    Only finite values count towards a limit. Null and NaN are never high, positive infinity
-    always is. ``rows`` is read several times and should be checkpointed.
-    """
+def limits(rows: DataFrame, features: tuple[str, ...], spread: float = 5.0) -> DataFrame:
+    """Per series the limit of each feature, ``<feature>_limit``, from its finite values. ``rows`` is read several times."""
     each = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in features]))
     values = rows.select(*SERIES, each.alias("_f")).select(*SERIES, "_f.*").where(F.col("value") < float("inf"))
     middle = medians(values, "middle").checkpoint(eager=True)  # a row per series and feature
     distances = values.join(middle, GROUP).select(*GROUP, F.abs(F.col("value") - F.col("middle")).alias("value"))
-    limits = middle.join(medians(distances, "distance"), GROUP).groupBy(*SERIES).agg(*[
+    return middle.join(medians(distances, "distance"), GROUP).groupBy(*SERIES).agg(*[
         F.max(F.when(F.col("feature") == c, F.col("middle") + spread * F.col("distance"))).alias(f"{c}_limit") for c in features])
 
+
+def high_rows(rows: DataFrame, features: tuple[str, ...], spread: float = 5.0) -> DataFrame:
+    """The rows with a feature above its series' limit, with limits and a flag per feature.
+
+    Only finite values count towards a limit. Null and NaN are never high, positive infinity
+    always is. ``rows`` is read several times and should be checkpointed.
+    """
     def high(c: str) -> Column:
         above = (F.col(c) == float("inf")) | (F.col(c) > F.col(f"{c}_limit"))
         return F.coalesce(~F.isnan(c) & above, F.lit(False)).alias(f"{c}_high")
 
-    flagged = rows.join(limits, SERIES, "left").select(
+    flagged = rows.join(limits(rows, features, spread), SERIES, "left").select(
         *rows.columns, *[f"{c}_limit" for c in features], *[high(c) for c in features])
     return flagged.where(" OR ".join(f"{c}_high" for c in features))

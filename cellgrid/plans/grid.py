@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellgrid.config import DEFAULT_CONFIG
 from cellgrid.functions.columns import bin_start_micros
-from cellgrid.operators import contacts, fits, lag, motion, outliers, spectrum
+from cellgrid.operators import contacts, fits, lag, motion, outliers, phases, spectrum
 from cellgrid.operators.resample import widen_by_robot as _widen
 from cellgrid.plans.inputs import channels, clean, grid, lazy_grid
 from cellgrid.session import shared_folder
@@ -113,3 +113,9 @@ def vibration_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per force channel and frequency: median power over blocks of a second, to spot chatter and worn bearings."""
     shared_folder(spark)
     return spectrum.vibration_spectrum(clean(spark, data_dir))
+
+
+def motion_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each robot's run cut into dwell, move and contact phases: where its cycle time goes."""
+    features = motion.motion_features(grid(spark, data_dir)).select(*GRID_KEYS, "v", "f").checkpoint(eager=True)
+    return phases.motion_phases(features, outliers.limits(features, ("f",)))

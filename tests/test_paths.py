@@ -9,6 +9,7 @@ import pytest
 
 from cellgrid.operators import clocks, spectrum
 from cellgrid.operators.paths import path_deviation
+from cellgrid.operators.phases import PRICE, Cuts, motion_phases
 from cellgrid.plans import streams
 
 T0 = datetime(2026, 3, 2)
@@ -101,3 +102,45 @@ def test_alerts_do_not_depend_on_batches_and_are_raised_while_silent(spark, tmp_
         if i == 2 and files == 7:  # up to about 2.6 s: raised, and not over yet
             assert found == [(5, 1, "y", second(1), second(1.6), None)]
     assert found == [(5, 1, "y", second(1), second(1.6), second(3)), (5, 1, "z", second(4), second(4.6), None)]
+
+
+def best_cuts(rows):
+    """Ends of the stretches of least cost, by trying every last stretch for every length."""
+    rows = np.asarray(rows)
+    best = {0: (-PRICE, 0, [])}
+    for t in range(1, len(rows) + 1):
+        options = []
+        for s in range(t):
+            part = rows[s:t]
+            cost, cuts, ends = best[s]
+            options.append((round(cost + PRICE + ((part - part.mean(axis=0)) ** 2).sum(), 6), cuts + 1, [*ends, t]))
+        best[t] = min(options)
+    return best[len(rows)][2]
+
+
+@pytest.mark.parametrize("settle", [7, 10_000])
+def test_cuts_match_trying_all(settle):
+    draw = np.random.default_rng(2)
+    for levels in ([0], [0, 9], [0, 5, 0, 7, -4, 0], [3, 3]):
+        rows = np.concatenate([draw.normal(level, 1, (draw.integers(5, 40), 2)) for level in levels])
+        cuts, found = Cuts(), []
+        for i, (v, f) in enumerate(rows):
+            cuts.add(i, v, f, v, f)
+            if cuts.n % settle == 0:
+                found += cuts.settled()
+        found += cuts.rest()
+        assert [end + 1 for _, end, *_ in found] == best_cuts(rows)
+        assert [start for start, *_ in found] == [0, *[end + 1 for _, end, *_ in found[:-1]]]
+        assert np.allclose([[v, f] for *_, v, f in found], [rows[a:b + 1].sum(axis=0) for a, b, *_ in found])
+
+
+def test_phases_follow_speed_and_force(spark):
+    # Made-up cycle: stand still, move, press while moving, stand still; the second robot never changes.
+    cycle = [(0.0, 1.0)] * 200 + [(5.0, 1.0)] * 300 + [(5.0, 50.0)] * 80 + [(0.01, 1.0)] * 220
+    rows = [(1, 1, T0 + timedelta(milliseconds=10 * i), v, f) for i, (v, f) in enumerate(cycle)] + [(1, 1, T0 - timedelta(seconds=1), None, 1.0)]
+    rows += [(1, 2, T0 + timedelta(milliseconds=10 * i), 2.0, 2.0) for i in range(30)]
+    features = spark.createDataFrame(rows, "run_uuid long, robot_id long, time timestamp, v double, f double").repartition(3)
+    limits = spark.createDataFrame([(1, 1, 10.0), (1, 2, 10.0)], "run_uuid long, robot_id long, f_limit double")
+    found = [(r.robot_id, (r.start_time - T0) // timedelta(milliseconds=10), r.phase, r.grid_rows, round(r.mean_f, 6))
+             for r in motion_phases(features, limits).orderBy("robot_id", "start_time").collect()]
+    assert found == [(1, 0, "dwell", 200, 1.0), (1, 200, "move", 300, 1.0), (1, 500, "contact", 80, 50.0), (1, 580, "dwell", 220, 1.0), (2, 0, "move", 30, 2.0)]
