@@ -3,14 +3,18 @@
 A line's words walk a tree of fixed depth: first the word count, then the
 leading words. Fields that hold digits (dates, ids, addresses, amounts) count
 as one wildcard. The most frequent line of a leaf is the template of its first
-log group, the most frequent one outside that group the template of the next,
-and so on until every line has a group. A line belongs to the group if at least ``SIMILARITY`` of its
+log group. A line belongs to the group if at least ``SIMILARITY`` of its
 words equal the template's at the same place; where they differ, the template
 has a variable field.
 
-A group found in two or more documents is recurring. Lines of under ``MIN_WORDS``
-words also repeat by chance, so theirs are recurring from ``SHORT_DOCS`` documents
-on; in so few words a single different one is already too many. The document with the
+Lines outside the first group go one level deeper. Two lines that agree in enough places are equal
+in one stretch of words at least, if each is cut into one stretch more than places may differ. So
+a leaf branches by stretches, a line standing in the branch of each of its own, and every branch has groups
+of its own: its most frequent line is the template of the first, the most frequent one outside it that of the next.
+However common a leaf is, its lines thus spread over many small branches, and no group is lost.
+
+A group found in two or more documents is recurring. Lines of few words also repeat by chance, so theirs
+must be equal and found in more documents; in so few words a single different one is already too many. The document with the
 smallest id keeps its lines, all others lose theirs, so nothing the corpus
 says is lost with its copies.
 """
@@ -24,8 +28,6 @@ from cellgrid.llm.common import SPACES, let, stored, unused, words
 
 DEPTH = 3  # leading words that lead to a leaf
 SIMILARITY = 0.8
-MIN_WORDS = 5  # shorter lines must be equal but for digit fields
-SHORT_DOCS = 3  # documents a shorter line needs to be recurring
 SIEVE_BITS = 1 << 26  # 8 MB at every input size
 
 
@@ -41,7 +43,7 @@ def _alike(line: Column, template: Column) -> Column:
 
 
 def _grouped(lines: Column) -> Column:
-    """The lines of a leaf, structs that start with ``n``, each with the ``exact`` of its template as ``group``."""
+    """The lines of a branch, structs that start with ``n``, each with the ``exact`` of its template as ``group``."""
     def place(done, x):
         template = F.get(F.filter(done["templates"], lambda t: _alike(x["words"], t["words"])), F.lit(0))
         return let(template["exact"], lambda found: F.struct(
@@ -57,12 +59,35 @@ def _grouped(lines: Column) -> Column:
     return let(F.transform(F.sort_array(lines, asc=False), split), of)
 
 
-def _lines(docs: DataFrame) -> DataFrame:
+def _stretches(line: Column) -> Column:
+    """A hash of each stretch of a line, given as words: one stretch more than words may differ."""
+    def of(tokens: Column) -> Column:
+        size = F.size(tokens)
+        n = size - F.ceil(size * F.lit(SIMILARITY)).cast("int") + 1
+        edge = lambda i: F.floor(i * size / n).cast("int")
+        return F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.xxhash64(i, F.slice(tokens, edge(i) + 1, edge(i + 1) - edge(i))))
+    return let(line, of)
+
+
+def _branched(rest: DataFrame) -> DataFrame:
+    """Groups of the distinct lines ``rest`` (``leaf``, ``exact``, ``first``, ``last``, ``n``, ``line``) that more than one document has."""
+    at = rest.select("leaf", "exact", "first", "last", F.explode(_stretches(F.split("line", " "))).alias("branch"))
+    # Most stretches occur once. Only lines that share one are compared, so few texts are shuffled.
+    shared = at.groupBy("leaf", "branch").agg(F.min("exact").alias("a"), F.max("exact").alias("b"), F.min("first").alias("c"), F.max("last").alias("d"))
+    shared = shared.where("a < b and c < d").select("leaf", "branch")
+    members = stored(at.select("leaf", "branch", "exact").join(shared, ["leaf", "branch"], "left_semi"), "branches")
+    branches = members.join(rest, ["leaf", "exact"]).groupBy("leaf", "branch").agg(
+        F.collect_list(F.struct("n", "exact", "first", "last", "line")).alias("lines"))
+    found = branches.select("leaf", "branch", F.explode(_grouped(F.col("lines"))).alias("_l"))
+    return found.select("leaf", "_l.exact", "_l.first", "_l.last", F.xxhash64("branch", "_l.group").alias("group"))
+
+
+def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     """Every line with words: document, place, leaf and masked text, which is null for short lines."""
     line = docs.select("_doc", F.posexplode(F.split("_text", "\n")).alias("_at", "_line"))
     filled = line.where(F.btrim("_line", F.lit(SPACES)) != "")
     parsed = let(F.struct(_masked(F.col("_line")).alias("line")), lambda x: let(F.split(x["line"], " "), lambda w: F.struct(
-        F.xxhash64(F.size(w), F.slice(w, 1, DEPTH)).alias("leaf"), F.xxhash64(x["line"]).alias("exact"), F.when(F.size(w) >= MIN_WORDS, x["line"]).alias("line"))))
+        F.xxhash64(F.size(w), F.slice(w, 1, DEPTH)).alias("leaf"), F.xxhash64(x["line"]).alias("exact"), F.when(F.size(w) >= min_words, x["line"]).alias("line"))))
     return filled.select("_doc", "_at", parsed.alias("_p")).select("_doc", "_at", "_p.*")
 
 
@@ -77,12 +102,12 @@ def _sieved(lines: DataFrame, leaves: DataFrame) -> DataFrame:
             .where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*lines.columns))
 
 
-def recurring_lines(docs: DataFrame) -> DataFrame:
+def recurring_lines(docs: DataFrame, min_words: int, short_docs: int) -> DataFrame:
     """``_doc`` and ``_drop`` (places of lines to drop) of each document with such lines.
 
     ``docs`` has the documents' ``_text`` and a sortable ``_doc`` that tells them apart.
     """
-    everything = stored(_lines(docs), "lines")
+    everything = stored(_lines(docs, min_words), "lines")
     # Most leaves hold lines of one document only and end here. Stored, the others can be joined
     # with a very common leaf split over tasks.
     of = F.xxhash64("_doc")
@@ -95,26 +120,30 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     leaf = (exact.groupBy("leaf").agg(
         F.max(F.struct("n", "exact", "line")).alias("top"), F.min("first").alias("a"), F.max("last").alias("b"))
         .where("a < b").select("leaf", "top"))
-    # The first template takes most lines of a common leaf, which this join can split over tasks.
+    # The first template takes most lines of a common leaf. As the templates are stored, a common leaf's lines are joined by several tasks.
+    leaf = stored(leaf, "templates")
     alike = _alike(F.split("line", " "), F.split("top.line", " "))
     compared = stored(exact.join(leaf, "leaf").select(
         "leaf", "exact", "first", "last", F.when(alike, F.col("top.exact")).alias("group"), "n", "line"), "compared")
-    rest = compared.where("group is null").groupBy("leaf").agg(
-        F.collect_list(F.struct("n", "exact", "first", "last", "line")).alias("lines"))
-    rest = rest.select("leaf", F.explode(_grouped(F.col("lines"))).alias("_l")).select("leaf", "_l.*")
-    grouped = stored(compared.where("group is not null").drop("n", "line").unionByName(rest), "groups")
+    rest = _branched(compared.where("group is null").drop("group"))
+    # A line alone in its group may still recur as it is.
+    alone = compared.where("group is null and first < last").select("leaf", "exact", "first", "last", F.col("exact").alias("group"))
+    grouped = stored(compared.where("group is not null").drop("n", "line").unionByName(rest).unionByName(alone), "groups")
     recurring = (grouped.groupBy("leaf", "group").agg(F.min("first").alias("keeper"), F.max("last").alias("last"))
                  .where("keeper < last").drop("last"))
     short = (lines.where("line is null").groupBy("leaf", "exact").agg(F.count_distinct("_doc").alias("docs"), F.min("_doc").alias("keeper"))
-             .where(F.col("docs") >= SHORT_DOCS).drop("docs"))
-    drops = grouped.join(recurring, ["leaf", "group"]).select("leaf", "exact", "keeper").union(short)
+             .where(F.col("docs") >= short_docs).drop("docs"))
+    long = grouped.join(recurring, ["leaf", "group"]).groupBy("leaf", "exact").agg(F.min("keeper").alias("keeper"))
+    drops = long.union(short)
     return (lines.join(drops, ["leaf", "exact"]).where("_doc > keeper")
             .groupBy("_doc").agg(F.collect_list("_at").alias("_drop")))
 
 
-def drop_recurring_lines(df: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def drop_recurring_lines(df: DataFrame, text: str = "text", doc_id: str = "doc_id", min_words: int = 5, short_docs: int = 3) -> DataFrame:
     """``df`` with recurring lines cut from ``text``; every row and other column stays.
 
+    Lines of ``min_words`` words recur from two documents on, up to their variable fields. Shorter ones
+    must be equal but for fields with digits, and stand in ``short_docs`` documents.
     A document may end up empty if all its lines recur. Null texts stay null.
     Repeated rows (equal id and text) count as one document and keep equal
     results; rows with a null id come before all others.
@@ -122,7 +151,7 @@ def drop_recurring_lines(df: DataFrame, text: str = "text", doc_id: str = "doc_i
     key, drop = unused(df, "_doc"), unused(df, "_drop")
     # A null id sorts first inside the struct, and join keys of structs match nulls.
     docs = df.withColumn(key, F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text")))
-    drops = recurring_lines(docs.select(F.col(key).alias("_doc"), F.col(text).alias("_text"))).toDF(key, drop)
+    drops = recurring_lines(docs.select(F.col(key).alias("_doc"), F.col(text).alias("_text")), min_words, short_docs).toDF(key, drop)
     kept = F.filter(F.split(F.col(text), "\n"), lambda x, i: ~F.array_contains(drop, i))
     cleaned = F.when(F.col(drop).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     return docs.join(drops, key, "left").withColumn(text, cleaned).select(*df.columns)

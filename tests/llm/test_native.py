@@ -1,5 +1,6 @@
 """Sharding, quality rules, line dedup and fingerprints against plain Python over small texts."""
 
+import math
 import random
 from collections import Counter
 
@@ -119,6 +120,57 @@ def test_a_leaf_holds_several_templates(spark):
     assert kept_texts(spark, texts) == [first, "", "", texts[3], "", "", texts[6], "", texts[8]]
 
 
+def plain_drops(texts):
+    """Which lines of one-line documents go, by the same tree built from dictionaries. Lines have five words or more."""
+    signed = lambda h: h - (h >> 63 << 64)
+    alike = lambda a, b: sum(x == y for x, y in zip(a, b)) >= 0.8 * len(b)
+    docs, keeper = {}, {}
+    for doc, text in enumerate(texts):
+        docs.setdefault(tuple(text.split()), []).append(doc)
+    order = lambda t: (-len(docs[t]), -signed(xxhash.xxh64_intdigest(" ".join(t).encode(), 42)))
+
+    def keep_first(group):
+        found = [d for t in group for d in docs[t]]
+        for t in group:
+            keeper[t] = min(keeper.get(t, len(texts)), min(found))
+
+    def groups(lines):
+        templates = {}
+        for t in sorted(lines, key=order):
+            templates.setdefault(next((x for x in templates if alike(t, x)), t), []).append(t)
+        return list(templates.values())
+
+    leaves = {}
+    for t in docs:
+        leaves.setdefault((len(t), t[:3]), []).append(t)
+    for (n, _), lines in leaves.items():
+        first, branches = groups(lines)[0], {}
+        keep_first(first)
+        parts = n - math.ceil(n * 0.8) + 1
+        for t in set(lines) - set(first):
+            keep_first([t])
+            for i in range(parts):
+                branches.setdefault((i, t[i * n // parts:(i + 1) * n // parts]), []).append(t)
+        for branch in branches.values():
+            for group in groups(branch):
+                keep_first(group)
+    return ["" if d > keeper[tuple(text.split())] else text for d, text in enumerate(texts)]
+
+
+def test_dropped_lines_match_a_plain_tree(spark):
+    draw = random.Random(11)
+    texts = [" ".join(["start", "of", draw.choice("ab"), *draw.choices("pqr", k=draw.choice([4, 7, 8]))]) for _ in range(500)]
+    assert kept_texts(spark, texts) == plain_drops(texts)
+
+
+def test_a_very_common_leaf_is_spread(spark):
+    draw = random.Random(13)
+    texts = ["We are happy " + " ".join(f"{draw.randrange(10**6):06d}".translate(str.maketrans("0123456789", "abcdefghij")) for _ in range(9)) for _ in range(100_000)]
+    texts += [" ".join([*t.split()[:-2], "new", "end"]) for t in texts[:50]]
+    got = kept_texts(spark, texts)
+    assert got[:100_000] == texts[:100_000] and set(got[100_000:]) == {""}
+
+
 def test_white_space_does_not_tell_lines_apart(spark):
     tabs, line = "name\tstreet\ttown\tcountry\tphone", "We are open all day"
     assert kept_texts(spark, [tabs, tabs.replace("phone", "fax"), line, f"{line}\r", line.replace(" all", "  all")]) == [tabs, "", line, "", ""]
