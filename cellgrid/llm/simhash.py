@@ -1,7 +1,7 @@
 """SimHash near-duplicates: whole-text fingerprints linked by Hamming distance.
 
 Fingerprints within ``distance`` bits are found by the general pigeonhole principle. The
-64 bits are split into parts, bits that tend to agree going into the same
+64 bits are split into parts, the fewer the more fingerprints there are, bits that tend to agree going into the same
 part. Every part gets a threshold; if the thresholds add up to
 ``distance - parts + 1``, any two fingerprints within ``distance`` agree in at
 least one part up to its threshold. The split of that sum that promises the
@@ -16,6 +16,7 @@ costs as many rows as it has members, not pairs.
 from __future__ import annotations
 
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -67,11 +68,8 @@ def _bits(values: np.ndarray) -> np.ndarray:
     return np.unpackbits(values.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
 
 
-def correlated_parts(fingerprints: DataFrame, parts: int) -> list[list[int]]:
-    """The bit numbers of each part; bits that agree (or differ) most often go together.
-
-    What comes back from the cluster is one count for each pair of bits.
-    """
+def agreement(fingerprints: DataFrame) -> np.ndarray:
+    """How much oftener than not each two bits agree (or differ): one number for each pair comes back from the cluster."""
     def together(batches):
         both, n = np.zeros((BITS, BITS)), 0
         for batch in batches:
@@ -87,6 +85,11 @@ def correlated_parts(fingerprints: DataFrame, parts: int) -> list[list[int]]:
     agree = np.zeros((BITS, BITS))
     for i, j, v in fingerprints.select("fingerprint").mapInArrow(together, "i long, j long, agree double").groupBy("i", "j").agg(F.sum("agree")).collect():
         agree[i, j] = abs(v)
+    return agree
+
+
+def correlated_parts(agree: np.ndarray, parts: int) -> list[list[int]]:
+    """The bit numbers of each part; bits that agree (or differ) most often go together."""
     left, found = list(range(BITS)), []
     for p in range(parts):
         size = len(left) // (parts - p)
@@ -121,33 +124,46 @@ def allocate(costs: list[dict[int, float]], total: int) -> list[int]:
     return best[total][1]
 
 
-def thresholds(fingerprints: DataFrame, parts: list[list[int]], distance: int, radius: int = 2) -> list[int]:
-    """Thresholds of the parts by estimated cost: the candidates to check and the buckets to visit.
+def _work(candidates: float, n: float, width: int, radius: int) -> dict[int, float]:
+    """The work a part causes for each threshold from -1 (not used) to ``radius``. ``candidates`` share its whole value."""
+    options, masks = {-1: 0.0}, 0
+    for r in range(radius + 1):
+        masks += comb(width, r)
+        options[r] = masks * (candidates + 200.0 * n)  # a visit costs about as much as 200 comparisons
+    return options
 
-    Counts come from all fingerprints; at most ``2 ** bits`` of them per part return.
+
+def cheapest_split(fingerprints: DataFrame, distance: int, radius: int = 2) -> tuple[list[list[int]], list[int]]:
+    """The parts and their thresholds that ask for the least work: candidates to check and buckets to visit.
+
+    Fewer parts are wider: buckets stay small however many fingerprints there are, but each is looked up in more of them.
+    For every number of parts, candidates are estimated from all fingerprints by how many
+    pairs share a part's value. Two numbers per part return.
     """
+    agree = agreement(fingerprints)
+    splits = [correlated_parts(agree, n) for n in range(1, distance + 2) if distance - n + 1 <= n * radius]
+    every = [part for split in splits for part in split]
+
     def count(batches):
         for batch in batches:
             values = batch.column(0).to_numpy()
-            for p, part in enumerate(parts):
+            for p, part in enumerate(every):
                 v, n = np.unique(_values(values, part), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(v), p)), pa.array(v), pa.array(n)], names=["part", "value", "n"])
 
     counted = (fingerprints.select("fingerprint").mapInArrow(count, "part long, value long, n long")
-               .groupBy("part", "value").agg(F.sum("n").alias("n")).toPandas())
-    costs = []
-    for p, part in enumerate(parts):
-        own = counted[counted["part"] == p]
-        n = np.zeros(1 << len(part))
-        n[own["value"].to_numpy(np.int64)] = own["n"].to_numpy()
-        held = np.flatnonzero(n)
-        options = {-1: 0.0}
-        for r in range(min(radius, distance) + 1):
-            masks = _masks(len(part), r)
-            candidates = sum(float(n[held] @ n[held ^ m]) for m in masks)
-            options[r] = candidates + 200.0 * n.sum() * len(masks)  # a visit costs about as much as 200 comparisons
-        costs.append(options)
-    return allocate(costs, distance - len(parts) + 1)
+               .groupBy("part", "value").agg(F.sum("n").cast("double").alias("n"))
+               .groupBy("part").agg(F.sum(F.col("n") * F.col("n")), F.sum("n")).collect())
+    costs = [_work(0.0, 0.0, len(part), radius) for part in every]
+    for p, pairs, n in counted:
+        costs[p] = _work(pairs, n, len(every[p]), radius)
+    plans, at = [], 0
+    for split in splits:
+        own = costs[at:at + len(split)]
+        chosen = allocate(own, distance - len(split) + 1)
+        plans.append((sum(options[t] for options, t in zip(own, chosen)), len(split), split, chosen))
+        at += len(split)
+    return min(plans)[2:]
 
 
 def spanning_links(values: np.ndarray, distance: int) -> list[tuple[int, int]]:
@@ -169,19 +185,19 @@ def spanning_links(values: np.ndarray, distance: int) -> list[tuple[int, int]]:
     return [tuple(pair) for pair in np.array(links, "<u8").view("<i8").reshape(-1, 2).tolist()]
 
 
-def near_links(fingerprints: DataFrame, distance: int, parts: int = 4) -> DataFrame:
+def near_links(fingerprints: DataFrame, distance: int) -> DataFrame:
     """Links ``a``, ``b`` between distinct fingerprints within ``distance`` bits, enough to connect every group."""
-    split = correlated_parts(fingerprints, parts)
-    radii = thresholds(fingerprints, split, distance)
+    split, radii = cheapest_split(fingerprints, distance)
 
     def probe(batches):
         for batch in batches:
             values = batch.column(0).to_numpy()
-            for at in range(0, len(values), 20_000):
-                some = values[at:at + 20_000]
-                for p, (part, radius) in enumerate(zip(split, radii)):
-                    masks = _masks(len(part), radius)
-                    if len(masks):
+            for p, (part, radius) in enumerate(zip(split, radii)):
+                masks = _masks(len(part), radius)
+                if len(masks):
+                    step = max(1, (1 << 19) // len(masks))
+                    for at in range(0, len(values), step):
+                        some = values[at:at + step]
                         keys = (_values(some, part)[:, None] ^ masks) + (p << 32)
                         yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(some, len(masks)))], names=["bucket", "fingerprint"])
 

@@ -215,6 +215,28 @@ def test_a_document_scores_as_its_worst_window():
     assert apart[1] == pytest.approx(1 / (1 + np.exp(-logits[text == 1].max())), abs=1e-6)
 
 
+def test_work_grows_far_slower_than_the_square():
+    """By the estimate for evenly spread fingerprints, the work for each of them if there are ``n``."""
+    def work(n):
+        plans = []
+        for parts in range(2, 6):
+            width = simhash.BITS // parts
+            options = simhash._work(n * n / 2 ** width, n, width, 2)
+            plans.append(sum(options[t] for t in simhash.allocate([options] * parts, 5 - parts)) / n)
+        return min(plans)
+    found = [work(10**k) for k in range(5, 11)]
+    assert all(b < 5 * a for a, b in zip(found, found[1:])) and found[-1] < 200 * found[0]
+
+
+def test_the_cheapest_split_covers_all_bits_and_the_distance(spark):
+    draw = np.random.default_rng(1)
+    df = spark.createDataFrame([(int(x),) for x in draw.integers(-2**63, 2**63, 500)], "fingerprint long")
+    for distance in (1, 2, 4, 6):
+        parts, radii = simhash.cheapest_split(df, distance)
+        assert sorted(b for part in parts for b in part) == list(range(64)) and sum(radii) == distance - len(parts) + 1
+    assert sum(simhash.cheapest_split(df.where("false"), 4)[1]) <= 3
+
+
 def test_scores_match_a_plain_loop():
     """Each window read word by word in both directions, with numbers instead of arrays of windows."""
     net, text = toxicity.new_network(), " ".join(f"w{i % 37} it's" for i in range(90))
