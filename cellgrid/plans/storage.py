@@ -102,6 +102,15 @@ def second_delivery_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(spark, table(spark, data_dir, "late_readings"), store, mode="append")
 
 
+def compact_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table after both deliveries were appended, rewritten into one time-ordered file per run."""
+    store = _store(spark, "compact")
+    for delivery in ("readings", "late_readings"):
+        run_job(spark, table(spark, data_dir, delivery), store, mode="append", steps=("derived",))
+    store.derived.compact()
+    return store.derived.read(columns=wide_columns())
+
+
 def rerun_replace_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries merged by run: touched runs are recomputed from all their readings."""
     store = _store(spark, "merge")

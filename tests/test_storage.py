@@ -47,6 +47,85 @@ def test_replace_partitions_touches_only_present_runs(spark, tmp_path):
     assert sorted((r.run_uuid, r.v) for r in table.read().collect()) == [(1, 1.0), (2, 9.0)]
 
 
+def _files(table):
+    """Per run, its files by name, each with its times in stored order."""
+    found = {}
+    rows = table.read().select("run_uuid", "_metadata.file_name", F.monotonically_increasing_id().alias("at"), "time").collect()
+    for r in sorted(rows, key=lambda r: (r.run_uuid, r.file_name, r["at"])):
+        found.setdefault(r.run_uuid, {}).setdefault(r.file_name, []).append(r.time)
+    return found
+
+
+def _scattered(spark, path, **options):
+    """A table of two long runs that two deliveries appended, and of one that came whole."""
+    table = StoredTable(spark, str(path), "t", **options)
+    start = F.unix_micros(F.lit(datetime(2026, 3, 2)).cast("timestamp"))
+    rows = (spark.range(4_000).withColumn("run_uuid", F.col("id") % 2)
+            .select("run_uuid", F.timestamp_micros(start + F.col("id") * 100_000).alias("time"), F.rand(1).alias("v")))
+    table.append(rows)
+    table.append(rows.withColumn("late", F.lit(1)))
+    table.append(rows.where("run_uuid = 0").limit(50).withColumn("run_uuid", F.lit(2)))
+    return table
+
+
+def _all_rows(table):
+    return sorted(map(str, table.read(merge_schema=True).select("run_uuid", "time", "v", "late").collect()))
+
+
+def test_compacting_leaves_one_file_per_run_in_time_order(spark, tmp_path):
+    table = _scattered(spark, tmp_path / "t")
+    rows, before = _all_rows(table), _files(table)
+    table.compact()
+    after = _files(table)
+    assert _all_rows(table) == rows
+    assert [len(files) for files in after.values()] == [1, 1, 1] and len(before[0]) > 1
+    assert all(times == sorted(times) for files in after.values() for times in files.values())
+    assert after[2] == before[2]  # already in one file
+    table.compact()
+    assert _files(table) == after
+
+
+def test_compacting_splits_only_runs_above_the_size_limit(spark, tmp_path):
+    table = _scattered(spark, tmp_path / "t", file_bytes=16_000)
+    rows = _all_rows(table)
+    table.compact()
+    after = _files(table)
+    assert _all_rows(table) == rows
+    assert len(after[0]) > 1 and len(after[2]) == 1
+    for files in after.values():
+        times = [t for _, part in sorted(files.items()) for t in part]
+        assert times == sorted(times)
+
+
+@pytest.mark.parametrize("replaced", [False, True])
+def test_stopped_compaction_is_ended_by_the_next_write(spark, tmp_path, monkeypatch, replaced):
+    table = _scattered(spark, tmp_path / "t")
+    rows = _all_rows(table)
+    replace = StoredTable._replace_from
+
+    def stop(self, journal):
+        if replaced:
+            replace(self, journal)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(StoredTable, "_replace_from", stop)
+    with pytest.raises(RuntimeError):
+        table.compact()
+    monkeypatch.undo()
+    # The same stop, with the files of run 1 already gone and the new ones not yet there.
+    torn = tmp_path / "torn"
+    shutil.copytree(tmp_path / "t", torn, ignore=shutil.ignore_patterns("run_uuid=1"))
+    shutil.copytree(tmp_path / "t.journal", tmp_path / "torn.journal")
+    shutil.copytree(tmp_path / "t.schema", tmp_path / "torn.schema")
+    for path in (tmp_path / "t", torn):
+        found = StoredTable(spark, str(path), "t")
+        new = spark.createDataFrame([(1, datetime(2026, 3, 3), 0.5, 1)], "run_uuid long, time timestamp, v double, late int")
+        found.append(new)
+        found.compact()
+        assert len(_all_rows(found)) == len(rows) + 1
+        assert set(rows) < set(_all_rows(found))
+
+
 def test_run_filter_prunes_partitions(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "t"), "t")
     table.append(spark.createDataFrame([(r, datetime(2026, 3, 2), 1.0) for r in (1, 2, 3)],
