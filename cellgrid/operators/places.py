@@ -9,7 +9,7 @@ from cellgrid.config import POSITION_CHANNELS
 from cellgrid.functions.columns import is_finite
 
 
-def _cube(c: str, edge: float) -> Column:
+def cube_edge(c: str, edge: float) -> Column:
     """The lower edge of the cube that holds a coordinate. A quotient may round up to the next cube's."""
     low = F.floor(F.col(c) / F.lit(edge)) * F.lit(edge)
     return F.when(low > F.col(c), low - edge).otherwise(low).alias(f"{c}_from")
@@ -23,7 +23,7 @@ def force_map(features: DataFrame, runs: DataFrame, edge: float = 10.0) -> DataF
     """
     cube = [f"{c}_from" for c in POSITION_CHANNELS]
     held = features.where(is_finite(F.col("f"))).where(" AND ".join(f"abs({c}) < double('Infinity')" for c in POSITION_CHANNELS))
-    by_run = held.groupBy("run_uuid", "robot_id", *[_cube(c, edge) for c in POSITION_CHANNELS]).agg(
+    by_run = held.groupBy("run_uuid", "robot_id", *[cube_edge(c, edge) for c in POSITION_CHANNELS]).agg(
         F.count(F.lit(1)).alias("n"), F.sum("f").alias("total"), F.max("f").alias("peak"))
     named = by_run.join(runs.where("program IS NOT NULL").select("run_uuid", "program"), "run_uuid")
     top = F.max(F.struct("peak", (-F.col("run_uuid")).alias("run")))

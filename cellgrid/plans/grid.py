@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellgrid.config import DEFAULT_CONFIG
 from cellgrid.functions.columns import bin_start_micros
-from cellgrid.operators import contacts, fits, lag, motion, outliers, phases, spectrum
+from cellgrid.operators import clearance, contacts, fits, lag, motion, outliers, phases, spectrum
 from cellgrid.operators.resample import widen_by_robot as _widen
 from cellgrid.plans.inputs import channels, clean, grid, lazy_grid
 from cellgrid.session import shared_folder
@@ -119,3 +119,14 @@ def motion_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each robot's run cut into dwell, move and contact phases: where its cycle time goes."""
     features = motion.motion_features(grid(spark, data_dir)).select(*GRID_KEYS, "v", "f").checkpoint(eager=True)
     return phases.motion_phases(features, outliers.limits(features, ("f",)))
+
+
+def arm_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, how close the two robots come at one moment, when and where."""
+    return clearance.arm_clearance(lazy_grid(spark, data_dir), DEFAULT_CONFIG.robots)
+
+
+def shared_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the places both robots pass through and the shortest time between them."""
+    shared_folder(spark)
+    return clearance.shared_space(lazy_grid(spark, data_dir), robots=DEFAULT_CONFIG.robots)

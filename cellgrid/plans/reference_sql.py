@@ -490,3 +490,23 @@ VIBRATION_SPECTRUM_SQL = _with(
       FROM spectrum WINDOW w AS (PARTITION BY run_uuid, robot_id, field ORDER BY frequency)""")) + """
     SELECT run_uuid, robot_id, field, frequency, power, blocks,
       peak AND row_number() OVER (PARTITION BY run_uuid, robot_id, field, peak ORDER BY power DESC, frequency) = 1 AS dominant FROM peaks"""
+
+_LATE_WIDE = (("scanned_l", _scan("late_readings")), ("clean_l", _clean("scanned_l")), ("grid_l", _grid("clean_l")),
+              ("nb_l", _neighbours("grid_l")), ("feats_l", _features("nb_l")), ("wide_l", _wide("feats_l")))
+COMPACT_STORED_FEATURES_SQL = _with(*_RW, *_LATE_WIDE) + "SELECT * FROM wide UNION ALL SELECT * FROM wide_l"
+
+ARM_CLEARANCE_SQL = _with(*_RG, ("pairs", f"""
+    SELECT a.run_uuid, {_norm3('(a.x - b.x)', '(a.y - b.y)', '(a.z - b.z)')} AS clearance, a.time,
+           a.x AS x_1, a.y AS y_1, a.z AS z_1, b.x AS x_2, b.y AS y_2, b.z AS z_2
+    FROM grid a JOIN grid b USING (run_uuid, time) WHERE a.robot_id = 1 AND b.robot_id = 2""")) + f"""
+SELECT run_uuid, count(*) OVER (PARTITION BY run_uuid) AS bins, clearance, time, x_1, y_1, z_1, x_2, y_2, z_2
+FROM pairs WHERE {_FINITE.format(c='clearance')}
+QUALIFY row_number() OVER (PARTITION BY run_uuid ORDER BY clearance, time) = 1"""
+
+SHARED_SPACE_SQL = _with(*_RG, ("placed", "SELECT run_uuid, robot_id, time, " + ", ".join(
+    f"floor({c} / 50) * 50 AS {c}_from" for c in POSITIONS) + " FROM grid WHERE " + " AND ".join(_FINITE.format(c=c) for c in POSITIONS))) + """
+SELECT run_uuid, x_from, y_from, z_from, count(DISTINCT a.time) AS bins_1, count(DISTINCT b.time) AS bins_2,
+       to_microseconds(min(abs(epoch_us(a.time) - epoch_us(b.time)))) AS shortest_gap,
+       arg_min(a.time, {'gap': abs(epoch_us(a.time) - epoch_us(b.time)), 'at': a.time}) AS time
+FROM placed a JOIN placed b USING (run_uuid, x_from, y_from, z_from)
+WHERE a.robot_id = 1 AND b.robot_id = 2 GROUP BY run_uuid, x_from, y_from, z_from"""

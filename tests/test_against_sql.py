@@ -62,6 +62,9 @@ CASES = {
     "cell_utilisation": (fleet.cell_utilisation, sql.CELL_UTILISATION_SQL),
     "program_drift": (fleet.program_drift, sql.PROGRAM_DRIFT_SQL),
     "delivery_completeness": (fleet.delivery_completeness, sql.DELIVERY_COMPLETENESS_SQL),
+    "arm_clearance": (grid.arm_clearance, sql.ARM_CLEARANCE_SQL),
+    "shared_space": (grid.shared_space, sql.SHARED_SPACE_SQL),
+    "compact_stored_features": (storage.compact_stored_features, sql.COMPACT_STORED_FEATURES_SQL),
     "sink_features": (storage.sink_features, sql.SINK_FEATURES_SQL),
     "sink_statistics": (storage.sink_statistics, sql.SINK_STATISTICS_SQL),
     "run_lookup": (storage.run_lookup, sql.RUN_LOOKUP_SQL),
