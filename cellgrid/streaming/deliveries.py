@@ -41,15 +41,13 @@ def delivery_stream(spark: SparkSession, folder: str, pattern: str | None = None
                     bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """A stream of raw readings from delivery files arriving in ``folder``.
 
-    A micro-batch takes waiting files up to ``bytes_per_batch``, one file at least. The schema is taken from the files already there (metadata only).
+    With a ``pattern``, only what matches it is read: files, or folders with all their files. A micro-batch takes waiting
+    files up to ``bytes_per_batch``, one file at least. The schema is taken from the files already there (metadata only).
     """
-    reader = spark.read
-    stream = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-        stream = stream.option("pathGlobFilter", pattern)
-    schema = reader.parquet(folder).schema
-    return stream.schema(schema).parquet(folder)
+    # Braces make any name a pattern: Spark's file streams take a plain path for a folder.
+    path = f"{folder.rstrip('/')}/{{{pattern}}}" if pattern else folder
+    schema = spark.read.parquet(path).schema
+    return spark.readStream.option("maxBytesPerTrigger", bytes_per_batch).schema(schema).parquet(path)
 
 
 def scanned_stream(stream: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG,

@@ -1,6 +1,7 @@
 """The library's stream plans over a data folder equal the batch definitions."""
 
 import os
+from datetime import datetime
 
 import pytest
 
@@ -59,3 +60,30 @@ def test_late_rows_are_held_against_the_marks_of_all_earlier_batches(spark, tmp_
     late = streams.late_stream_from(spark, folder, root=str(tmp_path / "out"), bytes_per_batch=1)
     found = sorted((r.batch_id, r.run_uuid, r.time.second, r.mark.second) for r in late.collect())
     assert found == [(1, 1, 5, 10), (2, 1, 12, 20), (3, 2, 7, 30)]
+
+
+IN_FOLDERS = {
+    "silent_channel_alerts": ["field", "silent_since", "resumed_at"],
+}
+
+
+@pytest.mark.parametrize("name", sorted(IN_FOLDERS))
+def test_deliveries_may_be_folders_of_files(spark, tmp_path, name):
+    """Made-up readings: channel y sends once, x every second. The first half lies in one file, the rest in another."""
+    sent = [("x", 0), ("y", 0), ("x", 1), ("x", 2), ("x", 3)]
+    rows = [(f"2026-03-02T00:00:0{s}Z", 1.0, field, 1, float(s), "Encoder", datetime(2026, 3, 2, 0, 0, s)) for field, s in sent]
+    schema = "time string, run_uuid double, field string, robot_id long, value double, sensorType string, received_at timestamp"
+    for half in (rows[:2], rows[2:]):
+        df = spark.createDataFrame(half, schema).coalesce(1)
+        df.write.mode("append").parquet(str(tmp_path / "live_readings.parquet"))
+        for delivery in ("readings", "late_readings"):
+            df.drop("received_at").write.mode("append").parquet(str(tmp_path / f"{delivery}.parquet"))
+    at = [datetime(2026, 3, 2, 0, 0, s) for s in range(4)]
+    expected = {
+        "silent_channel_alerts": [("y", at[0], None)],
+        "stream_clean_readings": [("x", at[0]), ("x", at[1]), ("x", at[2]), ("x", at[3]), ("y", at[0])],
+        "stream_resample_features": [(at[0], 0.0), (at[1], 1.0), (at[2], 2.0), (at[3], 3.0)],
+        "stream_run_statistics": [(at[0], at[3])],
+    }
+    found = CASES[name][0](spark, str(tmp_path)).select(*IN_FOLDERS[name]).collect()
+    assert sorted(map(tuple, found)) == expected[name]
