@@ -65,6 +65,7 @@ def test_late_rows_are_held_against_the_marks_of_all_earlier_batches(spark, tmp_
 IN_FOLDERS = {
     "silent_channel_alerts": ["field", "silent_since", "resumed_at"],
     "stream_clean_readings": ["field", "time"],
+    "stream_resample_features": ["time", "x"],
 }
 
 
