@@ -66,6 +66,7 @@ IN_FOLDERS = {
     "silent_channel_alerts": ["field", "silent_since", "resumed_at"],
     "stream_clean_readings": ["field", "time"],
     "stream_resample_features": ["time", "x"],
+    "stream_run_statistics": ["start_time", "stop_time"],
 }
 
 
