@@ -45,7 +45,7 @@ def normalize_text(c: Column) -> Column:
     Only U+0020 is touched: ' Load  Cell ' becomes 'load__cell' and tabs stay.
     Idempotent.
     """
-    return F.lower(F.translate(F.trim(c), " ", "_"))
+    return F.lower(F.replace(F.trim(c), F.lit(" "), F.lit("_")))
 
 
 def norm3(a: Column, b: Column, c: Column) -> Column:

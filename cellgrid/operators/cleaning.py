@@ -91,6 +91,16 @@ def warn_rejects(counts: dict, where: str = "readings") -> None:
                     counts.get("clean_rows", 0))
 
 
+def _made_once(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` as it is, with these columns computed once per row.
+
+    Spark moves a filter below the projection that makes its columns, and so would parse every time
+    and text for the filter and again for the result. It moves none below a generator.
+    """
+    made = F.inline(F.array(F.struct(*columns)))
+    return df.select(*[c for c in df.columns if c not in columns], made).select(*df.columns)
+
+
 def clean_readings(scanned: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG,
                    audit: Observation | None = None) -> DataFrame:
     """Normalise text, keep listed robots, drop incomplete rows.
@@ -100,8 +110,8 @@ def clean_readings(scanned: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG,
     the audit costs no extra pass over the data.
     """
     df = normalize_strings(scanned)
-    if audit is not None:
-        df = df.observe(audit, *audit_columns(config))
+    # The audit keeps the filter above it too.
+    df = _made_once(df, "time", "field") if audit is None else df.observe(audit, *audit_columns(config))
     return drop_incomplete(filter_robots(df, config), config)
 
 

@@ -132,3 +132,12 @@ def test_other_source_formats_feed_the_same_scan(spark, tmp_path):
     scanned = scan_readings(read_delivery(spark, path, fmt="orc"))
     assert scanned.count() == len(_raw_rows())
     assert dict(scanned.dtypes)["time"] == "timestamp"
+
+
+def test_cleaning_parses_each_time_once(spark):
+    row = [("2026-03-02T00:00:00Z", 1.0, "x", 1, 1.0, "Encoder")]
+    raw = spark.createDataFrame(row, "time string, run_uuid double, field string, robot_id long, value double, sensorType string")
+    clean = cleaning.clean_readings(scan_readings(raw))
+    plan = clean._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as timestamp") + plan.count("try_to_timestamp") == 1
+    assert clean.count() == 1
