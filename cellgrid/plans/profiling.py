@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellgrid.operators import cadence, profile
 from cellgrid.plans.inputs import channels, clean, lazy_grid, scanned, table
-from cellgrid.session import shared_folder
+from cellgrid.session import shared_folder, small_tasks
 
 CONTRACT = ["time", "run_uuid", "field", "robot_id", "value", "sensor_type"]
 
@@ -73,15 +73,17 @@ def cadence_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cadence.cadence_percentile(channels(spark, data_dir))
 
 
-def _gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-group gap histogram, checkpointed: it is read twice and is small."""
+def _exact_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact percentile gap of every group, checkpointed with the gap histogram it reads twice."""
     shared_folder(spark)
-    return cadence.gap_histogram(channels(spark, data_dir)).checkpoint(eager=True)
+    with small_tasks(spark, table(spark, data_dir, "readings").count()):
+        histogram = cadence.gap_histogram(channels(spark, data_dir)).checkpoint(eager=True)
+        return cadence.cadence_percentile_exact(None, histogram=histogram).checkpoint(eager=True)
 
 
 def cadence_percentile_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 90th-percentile sampling gap per run, channel and robot."""
-    return cadence.cadence_percentile_exact(None, histogram=_gap_histogram(spark, data_dir))
+    return _exact_percentiles(spark, data_dir)
 
 
 def cadence_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +93,9 @@ def cadence_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_cadence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and robot: recommended bin width beside the share of 10 ms bins without a reading."""
-    exact = cadence.cadence_percentile_exact(None, histogram=_gap_histogram(spark, data_dir))
-    return cadence.run_cadence_report(channels(spark, data_dir), exact)
+    return cadence.run_cadence_report(channels(spark, data_dir), _exact_percentiles(spark, data_dir))
 
 
 def cadence_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel: the slowest exact 90th-percentile gap and the number of groups."""
-    exact = cadence.cadence_percentile_exact(None, histogram=_gap_histogram(spark, data_dir))
-    return cadence.cadence_by_channel(exact)
+    return cadence.cadence_by_channel(_exact_percentiles(spark, data_dir))

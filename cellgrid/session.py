@@ -5,9 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+ROWS_PER_TASK = 1_000_000
+TASK_BYTES = 16 << 20  # of input or shuffled rows, as stored: readings take some twenty times that in memory
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
@@ -33,6 +38,29 @@ def new_workspace(spark: SparkSession, label: str = "work") -> str:
     return f"{base}/cellgrid-{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """While this lasts, jobs over ``rows`` rows run in so many tasks that the memory of one does not grow with the rows.
+
+    For steps that sort or count almost as many distinct rows as they read. Only jobs that run inside are affected, not
+    plans that are made there and run later.
+    """
+    shuffles = "spark.sql.shuffle.partitions"
+    wanted = {
+        shuffles: str(max(int(spark.conf.get(shuffles)), -(-rows // ROWS_PER_TASK))),
+        "spark.sql.files.maxPartitionBytes": str(TASK_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_BYTES),
+    }
+    before = {name: spark.conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the jobs assume (UTC, AQE, no UI)."""
     builder = (SparkSession.builder.master(f"local[{cores}]")

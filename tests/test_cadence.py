@@ -2,7 +2,11 @@
 
 from datetime import datetime, timedelta
 
+import pytest
+
+from cellgrid import session
 from cellgrid.operators import cadence
+from cellgrid.plans import profiling
 
 T0 = datetime(2026, 3, 2)
 CLEAN = "time timestamp, run_uuid long, field string, robot_id long, value double, sensor_type string"
@@ -62,3 +66,19 @@ def test_approximate_percentile_shifts_by_the_copies(spark):
     for readings in ([0] * 9 + [5], [0] * 11 + [5], [0, 10, 10, 10, 20], [0, 1, 3, 6, 10, 15, 21, 28, 36, 45, 55]):
         exact = cadence.cadence_percentile_exact(_rows(spark, readings)).first().p90_gap
         assert cadence.cadence_percentile(_rows(spark, readings)).first().p90_gap == exact
+
+
+@pytest.mark.parametrize("name", ["cadence_percentile_exact"])
+def test_exact_cadence_takes_more_tasks_for_more_readings(spark, tmp_path, monkeypatch, name):
+    columns = "date_format(timestamp_seconds(id), \"yyyy-MM-dd'T'HH:mm:ss'Z'\") AS time", "1.0D AS run_uuid", "'x' AS field", "1L AS robot_id", "1.0D AS value", "'Encoder' AS sensorType"
+    spark.range(300).selectExpr(*columns).write.parquet(str(tmp_path / "readings.parquet"))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    seen, histogram = [], cadence.gap_histogram
+
+    def spied(*args):
+        seen.append(spark.conf.get("spark.sql.shuffle.partitions"))
+        return histogram(*args)
+
+    monkeypatch.setattr(cadence, "gap_histogram", spied)
+    assert getattr(profiling, name)(spark, str(tmp_path)).count() == 1
+    assert seen == ["30"]
