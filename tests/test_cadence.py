@@ -68,7 +68,7 @@ def test_approximate_percentile_shifts_by_the_copies(spark):
         assert cadence.cadence_percentile(_rows(spark, readings)).first().p90_gap == exact
 
 
-@pytest.mark.parametrize("name", ["cadence_percentile_exact", "cadence_by_channel"])
+@pytest.mark.parametrize("name", ["cadence_percentile_exact", "cadence_by_channel", "run_cadence_report"])
 def test_exact_cadence_takes_more_tasks_for_more_readings(spark, tmp_path, monkeypatch, name):
     columns = "date_format(timestamp_seconds(id), \"yyyy-MM-dd'T'HH:mm:ss'Z'\") AS time", "1.0D AS run_uuid", "'x' AS field", "1L AS robot_id", "1.0D AS value", "'Encoder' AS sensorType"
     spark.range(300).selectExpr(*columns).write.parquet(str(tmp_path / "readings.parquet"))
