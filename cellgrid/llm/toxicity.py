@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 WINDOW, STRIDE = 64, 48  # words in a window, words from one to the next
 WORD_ROWS, PIECE_ROWS, WORD_SIZE, PIECE_SIZE, UNITS, ATTENTION = 1 << 15, 1 << 13, 8, 8, 8, 8
 CHUNK_BYTES = 12_000_000
+WORDS_AT_ONCE = 50_000  # of the texts counted together before training
 
 Network = dict[str, np.ndarray]
 
@@ -189,15 +190,23 @@ def _gradients(net: Network, words: Words, starts: np.ndarray, sizes: np.ndarray
     return grads
 
 
-def _surprise(text: np.ndarray, row: np.ndarray, rows: int, target: np.ndarray) -> np.ndarray:
-    """For each of ``rows`` table rows, how much oftener it occurs in texts labelled 1 than chance has it, in deviations.
+def _surprise(words: Words, target: np.ndarray) -> list[np.ndarray]:
+    """For each row of the word table and of the piece table, how much oftener it occurs in texts labelled 1 than chance has it, in deviations.
 
-    ``text`` and ``row`` tell which text has which row; repeats count once.
+    Repeats within a text count once. A few texts are counted at a time, as their pieces take far more memory than they do.
     """
-    pairs = np.unique(text * rows + row)
-    row, label = pairs % rows, target[pairs // rows]
-    expected = np.bincount(row, minlength=rows) * target.mean()
-    return (np.bincount(row, label, rows) - expected) / np.sqrt(expected + 1)
+    counts = [np.zeros((2, rows)) for rows in (WORD_ROWS, PIECE_ROWS)]  # texts with a row, and those of them labelled 1
+    firsts = np.flatnonzero(np.diff(words.places[:-1] // WORDS_AT_ONCE, prepend=-1))
+    for first, last in zip(firsts, [*firsts[1:], len(target)]):
+        places = words.places[first:last + 1]
+        pairs = np.unique(np.repeat(np.arange(first, last), np.diff(places)) * len(words.rows) + words.numbers[places[0]:places[-1]])
+        of, word = pairs // len(words.rows), pairs % len(words.rows)
+        pieces = words.pieces[_ragged(words.starts[word], words.sizes[word])]
+        for found, text, row in zip(counts, (of, np.repeat(of, words.sizes[word])), (words.rows[word], pieces)):
+            rows = found.shape[1]
+            pairs = np.unique(text * rows + row)
+            found += np.bincount(pairs % rows, minlength=rows), np.bincount(pairs % rows, target[pairs // rows], rows)
+    return [(ones - texts * target.mean()) / np.sqrt(texts * target.mean() + 1) for texts, ones in counts]
 
 
 def train(texts: list[str | None], labels: list[int], rounds: int = 14, batch: int = 128, rate: float = 0.01, seed: int = 7) -> Network:
@@ -208,11 +217,8 @@ def train(texts: list[str | None], labels: list[int], rounds: int = 14, batch: i
     if not len(starts):
         return net
     # A few labels don't suffice to find the telling words from nothing, so the words' vectors start with a hint.
-    pairs = np.unique(np.repeat(np.arange(len(target)), np.diff(words.places)) * len(words.rows) + words.numbers)
-    of, word = pairs // len(words.rows), pairs % len(words.rows)
-    net["word"][:, 0] = np.clip(_surprise(of, words.rows[word], WORD_ROWS, target) / 4, -2, 2)
-    pieces = words.pieces[_ragged(words.starts[word], words.sizes[word])]
-    net["piece"][:, 0] = np.clip(_surprise(np.repeat(of, words.sizes[word]), pieces, PIECE_ROWS, target) / 4, -2, 2)
+    for name, found in zip(("word", "piece"), _surprise(words, target)):
+        net[name][:, 0] = np.clip(found / 4, -2, 2)
     moment = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.items()}
     step = 0
     documents = len(np.unique(text))

@@ -3,6 +3,7 @@
 import gzip
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -204,6 +205,18 @@ def test_toxicity_holds_on_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_memory_before_training_does_not_grow_with_the_texts():
+    draw, peaks = np.random.default_rng(3), []
+    for n in (100, 400):
+        texts = [" ".join(f"word{i}{i * 7919}" for i in draw.integers(0, 3000, 1000)) for _ in range(n)]
+        words, labels = toxicity.Words(pa.array(texts, pa.large_string())), np.arange(n) % 2
+        tracemalloc.start()
+        toxicity._surprise(words, labels.astype(np.float32))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
+
+
 def test_a_document_scores_as_its_worst_window():
     net = toxicity.new_network()
     texts = ["a b c " * 100, "d e f " * 100]
