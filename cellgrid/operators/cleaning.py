@@ -91,7 +91,7 @@ def warn_rejects(counts: dict, where: str = "readings") -> None:
                     counts.get("clean_rows", 0))
 
 
-def _made_once(df: DataFrame, *columns: str) -> DataFrame:
+def made_once(df: DataFrame, *columns: str) -> DataFrame:
     """``df`` as it is, with these columns computed once per row.
 
     Spark moves a filter below the projection that makes its columns, and so would parse every time
@@ -111,7 +111,7 @@ def clean_readings(scanned: DataFrame, config: TelemetryConfig = DEFAULT_CONFIG,
     """
     df = normalize_strings(scanned)
     # The audit keeps the filter above it too.
-    df = _made_once(df, "time", "field") if audit is None else df.observe(audit, *audit_columns(config))
+    df = made_once(df, "time", "field") if audit is None else df.observe(audit, *audit_columns(config))
     return drop_incomplete(filter_robots(df, config), config)
 
 

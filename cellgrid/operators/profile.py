@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgrid.config import DEFAULT_CONFIG, TelemetryConfig
+from cellgrid.operators.cleaning import made_once
 from cellgrid.operators.ranks import kth_from_buckets
 
 SERIES = ["run_uuid", "robot_id"]
@@ -88,7 +89,7 @@ def time_buckets(scanned: DataFrame) -> DataFrame:
     A row per second and channel, whatever the sampling rate.
     """
     us = F.unix_micros("time")
-    rows = scanned.where(F.col("time").isNotNull()).select(
+    rows = made_once(scanned, "time").where(F.col("time").isNotNull()).select(
         *SERIES_CHANNEL, us.alias("_v"), (us - F.pmod(us, F.lit(TIME_BUCKET_US))).alias("_b"))
     return rows.groupBy(*SERIES_CHANNEL, "_b").agg(
         F.count(F.lit(1)).alias("_bc"), F.sum(F.col("_v") - F.col("_b")).alias("_offsets"),
@@ -114,7 +115,7 @@ def series_time_summary(scanned: DataFrame, buckets: DataFrame | None = None) ->
         ranks[f"{label}_lo"] = (lambda q: lambda n: F.floor((n - 1) * F.lit(q)) + 1)(q)
         ranks[f"{label}_hi"] = (lambda q: lambda n: F.ceil((n - 1) * F.lit(q)) + 1)(q)
     us = F.unix_micros("time")
-    fine = scanned.where(F.col("time").isNotNull()).select(
+    fine = made_once(scanned, "time").where(F.col("time").isNotNull()).select(
         *SERIES_CHANNEL, us.alias("_v"), (us - F.pmod(us, F.lit(TIME_BUCKET_US))).alias("_b"), F.lit(1).cast("long").alias("_c"))
     kth = kth_from_buckets(fine, coarse, SERIES_CHANNEL, ranks)
     wide = kth.groupBy(*SERIES_CHANNEL).pivot("rank_name", list(ranks)).agg(F.first("_v"))

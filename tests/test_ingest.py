@@ -141,3 +141,24 @@ def test_cleaning_parses_each_time_once(spark):
     plan = clean._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("as timestamp") + plan.count("try_to_timestamp") == 1
     assert clean.count() == 1
+
+
+def test_time_summary_parses_each_time_once_a_scan(spark):
+    from cellgrid.operators import profile
+
+    row = [("2026-03-02T00:00:00Z", 1.0, "x", 1, 1.0, "Encoder")]
+    raw = spark.createDataFrame(row, "time string, run_uuid double, field string, robot_id long, value double, sensorType string")
+    scanned = scan_readings(raw)
+    buckets = profile.time_buckets(scanned)
+    for rows in (buckets, profile.series_time_summary(scanned, buckets.localCheckpoint())):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("as timestamp") + plan.count("try_to_timestamp") == 1
+
+
+def test_times_that_only_look_like_the_usual_form_are_rejected(spark):
+    # Made up for the test: each has the usual length and ends, but another part is out of shape.
+    bad = ["12026-3-10T17:38:44.155668Z", "2026-03-10T17:38:44.12345NZ", "2026-03-10T17:38:44.12345 Z", " 2026-3-10T17:38:44.155668Z",
+           "2026-03-10T17:38:44.1x5668Z", "2026-02-30T17:38:44.155668Z", "2026-03-10T17:38:44.1556681234Z"]
+    df = spark.createDataFrame([(t,) for t in ["2026-03-10T17:38:44.155668Z", *bad]], "t string")
+    got = [r[0] for r in df.select(F.unix_micros(parse_instant(F.col("t")))).collect()]
+    assert got == [1773164324155668] + [None] * len(bad)
