@@ -27,9 +27,26 @@ def powers(seconds: np.ndarray, values: np.ndarray, frequencies: np.ndarray = FR
     waves = np.stack([np.cos(angle), np.sin(angle)], axis=1)
     waves -= waves.mean(axis=2, keepdims=True)
     products = waves @ waves.transpose(0, 2, 1)
-    # Where readings can't tell the two waves apart, the inverse is the one that gives the least power.
-    fit = np.linalg.pinv(products, rcond=1e-9, hermitian=True) @ (waves @ (values - values.mean()))[:, :, None]
-    return (fit[:, :, 0] ** 2).sum(axis=1) / 2
+    target = waves @ (values - values.mean())
+    a, b, d = products[:, 0, 0], products[:, 0, 1], products[:, 1, 1]
+    area = a * d - b * b
+    clear = area > 1e-6 * (a + d) ** 2
+    area = np.where(clear, area, 1.0)
+    fit = np.stack([d * target[:, 0] - b * target[:, 1], a * target[:, 1] - b * target[:, 0]], axis=1) / area[:, None]
+    if not clear.all():
+        # Where readings can't tell the two waves apart, the inverse is the one that gives the least power.
+        fit[~clear] = (np.linalg.pinv(products[~clear], rcond=1e-9, hermitian=True) @ target[~clear][:, :, None])[:, :, 0]
+    return (fit ** 2).sum(axis=1) / 2
+
+
+def force_instants(clean: DataFrame) -> DataFrame:
+    """Largest finite value per instant of a force channel: ``us`` since its first reading, ``block``, and the channel's ``length``."""
+    readings = clean.where(F.col("field").isin(*FORCE_CHANNELS) & is_finite(F.col("value")))
+    instants = readings.groupBy(*CHANNEL, F.unix_micros("time").alias("at")).agg(F.max("value").alias("value"))
+    # The value is carried so that both sides of the join need the same columns and share one scan and shuffle.
+    ends = instants.groupBy(*CHANNEL).agg(F.min("at").alias("first"), F.max(F.struct("at", "value"))["at"].alias("last"))
+    placed = instants.join(ends, CHANNEL).select(*CHANNEL, (F.col("at") - F.col("first")).alias("us"), "value", (F.col("last") - F.col("first")).alias("length"))
+    return placed.withColumn("block", F.floor(F.col("us") / BLOCK_US))
 
 
 def vibration_spectrum(clean: DataFrame, least: int = 50) -> DataFrame:
@@ -38,12 +55,7 @@ def vibration_spectrum(clean: DataFrame, least: int = 50) -> DataFrame:
     Blocks count that end by the channel's last reading and hold ``least`` instants. Of
     readings at one instant the largest counts. The dominant frequency is the strongest that exceeds both of its neighbours.
     """
-    us = F.unix_micros("time")
-    readings = clean.where(F.col("field").isin(*FORCE_CHANNELS) & is_finite(F.col("value")))
-    instants = readings.groupBy(*CHANNEL, us.alias("at")).agg(F.max("value").alias("value"))
-    ends = readings.groupBy(*CHANNEL).agg(F.min(us).alias("first"), F.max(us).alias("last"))
-    placed = instants.join(ends, CHANNEL).select(*CHANNEL, (F.col("at") - F.col("first")).alias("us"), "value", (F.col("last") - F.col("first")).alias("length"))
-    placed = placed.withColumn("block", F.floor(F.col("us") / BLOCK_US)).where((F.col("block") + 1) * BLOCK_US <= F.col("length"))
+    placed = force_instants(clean).where((F.col("block") + 1) * BLOCK_US <= F.col("length"))
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         blocks = [b for _, b in rows.groupby("block") if len(b) >= least]

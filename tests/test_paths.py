@@ -144,3 +144,11 @@ def test_phases_follow_speed_and_force(spark):
     found = [(r.robot_id, (r.start_time - T0) // timedelta(milliseconds=10), r.phase, r.grid_rows, round(r.mean_f, 6))
              for r in motion_phases(features, limits).orderBy("robot_id", "start_time").collect()]
     assert found == [(1, 0, "dwell", 200, 1.0), (1, 200, "move", 300, 1.0), (1, 500, "contact", 80, 50.0), (1, 580, "dwell", 220, 1.0), (2, 0, "move", 30, 2.0)]
+
+
+def test_force_readings_are_scanned_once(spark, tmp_path):
+    rows = spark.range(200).selectExpr("timestamp_micros(id * 10000) AS time", "1L AS run_uuid", "1L AS robot_id", "'fx' AS field", "double(id) AS value")
+    rows.write.parquet(str(tmp_path / "readings"))
+    placed = spectrum.force_instants(spark.read.parquet(str(tmp_path / "readings")))
+    assert {(r["block"], r["length"]) for r in placed.collect()} == {(0, 1_990_000), (1, 1_990_000)}
+    assert "ReusedExchange" in placed._jdf.queryExecution().executedPlan().toString()
