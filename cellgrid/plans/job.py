@@ -54,7 +54,7 @@ class CellStore:
 
     @property
     def statistics(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/statistics", "statistics", order_by="start_time", schema=STATISTICS_SCHEMA)
+        return StoredTable(self.spark, f"{self.root}/statistics", "statistics", order_by="start_time", schema=STATISTICS_SCHEMA, few_rows=True)
 
     @property
     def readings(self) -> StoredTable:
@@ -122,8 +122,7 @@ def run_job(spark: SparkSession, raw: DataFrame, store: CellStore,
     else:
         _store(features, store, config, mode, steps)
     store.derived.register()
-    store.statistics.register()
-    return store.read_statistics()
+    return store.statistics.register().select(*STATISTICS_COLUMNS)
 
 
 def _audit_counts(audit: Observation, scanned: DataFrame, config: TelemetryConfig) -> dict:

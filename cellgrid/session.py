@@ -38,6 +38,19 @@ def new_workspace(spark: SparkSession, label: str = "work") -> str:
     return f"{base}/cellgrid-{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold while this lasts."""
+    before = {name: spark.conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def small_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
     """While this lasts, jobs over ``rows`` rows run in so many tasks that the memory of one does not grow with the rows.
@@ -51,14 +64,8 @@ def small_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
         "spark.sql.files.maxPartitionBytes": str(TASK_BYTES),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_BYTES),
     }
-    before = {name: spark.conf.get(name) for name in wanted}
-    try:
-        for name, value in wanted.items():
-            spark.conf.set(name, value)
+    with settings(spark, wanted):
         yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:

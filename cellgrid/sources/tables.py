@@ -26,6 +26,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellgrid.session import settings
+
 # Rows of one run are spread over tasks by blocks of this many microseconds.
 FILE_SPAN_US = 3_600_000_000
 FILE_BYTES = 128 << 20  # a compacted run has more than one file only beyond this size
@@ -44,7 +46,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, name: str,
                  partition_by: tuple[str, ...] = ("run_uuid",), order_by: str | None = "time",
                  casts: dict[str, str] | None = None, file_span_us: int = FILE_SPAN_US,
-                 schema: str | None = None, file_bytes: int = FILE_BYTES):
+                 schema: str | None = None, file_bytes: int = FILE_BYTES, few_rows: bool = False):
         self.spark = spark
         self.path = path
         self.name = name
@@ -54,8 +56,14 @@ class StoredTable:
         self.file_span_us = file_span_us
         self.schema = schema  # what a table never written to reads as, without rows
         self.file_bytes = file_bytes
+        self.few_rows = few_rows  # a partition holds so few rows that making its file takes longer than writing them
 
     def _layout(self, df: DataFrame) -> DataFrame:
+        if self.few_rows:
+            # Dealt to a set number of tasks: by its size, a table of many small files would be written by one.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            order = [self.order_by] if self.order_by in df.columns else []
+            return df.repartition(tasks, *self.partition_by).sortWithinPartitions(*self.partition_by, *order)
         # A rebalance gathers the rows of a partition like a repartition, but spreads a large one over tasks.
         if self.order_by and self.order_by in df.columns:
             block = F.floor(F.unix_micros(F.col(self.order_by)) / F.lit(self.file_span_us))
@@ -191,8 +199,11 @@ class StoredTable:
         without rows or a first write that was interrupted, reads as empty. So does a table
         never written to, if its ``schema`` is known.
         """
+        # Partitions are listed by jobs that by default have a task for each.
+        tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.conf.get("spark.sql.shuffle.partitions")}
         try:
-            df = self.spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(self.path)
+            with settings(self.spark, tasks):
+                df = self.spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(self.path)
         except AnalysisException as missing:
             if missing.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
                 raise

@@ -47,9 +47,9 @@ class BlockStore:
     root: str
 
     def _table(self, name: str, partition_by: tuple[str, ...] = ("run_uuid", "block"),
-               order_by: str | None = "time") -> StoredTable:
+               order_by: str | None = "time", few_rows: bool = False) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/{name}", name, partition_by=partition_by,
-                           order_by=order_by, casts={"run_uuid": "bigint", "block": "bigint"})
+                           order_by=order_by, casts={"run_uuid": "bigint", "block": "bigint"}, few_rows=few_rows)
 
     @property
     def readings(self) -> StoredTable:
@@ -61,11 +61,11 @@ class BlockStore:
 
     @property
     def partials(self) -> StoredTable:
-        return self._table("block_statistics", order_by=None)
+        return self._table("block_statistics", order_by=None, few_rows=True)
 
     @property
     def statistics(self) -> StoredTable:
-        return self._table("statistics", partition_by=("run_uuid",), order_by="start_time")
+        return self._table("statistics", partition_by=("run_uuid",), order_by="start_time", few_rows=True)
 
 
 def _block(ts: str, config: TelemetryConfig, block_us: int):

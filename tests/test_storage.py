@@ -228,3 +228,18 @@ def test_rows_of_one_partition_are_written_by_several_tasks(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert len(list((tmp_path / "t" / "reason=unlisted").glob("*.parquet"))) > 1
+
+
+def test_many_small_partitions_are_written_and_listed_by_a_few_tasks_each(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "t"), "t", order_by=None, few_rows=True)
+    table.append(spark.range(64, numPartitions=4).selectExpr("id AS run_uuid", "id * 2 AS value"))
+    files = list((tmp_path / "t").glob("run_uuid=*/*.parquet"))
+    assert len(files) == 64 and len({f.name[:10] for f in files}) > 1
+    context = spark.sparkContext
+    context.setJobGroup("listing", "list the partitions")
+    rows = table.read()
+    jobs = context.statusTracker()
+    stages = [jobs.getStageInfo(s) for j in jobs.getJobIdsForGroup("listing") for s in jobs.getJobInfo(j).stageIds]
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(s.numTasks for s in stages) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(tuple(r) for r in rows.select("run_uuid", "value").collect()) == [(i, 2 * i) for i in range(64)]
