@@ -22,7 +22,11 @@ def parse_instant(text: Column) -> Column:
     """
     # Shape checks on fixed positions are far cheaper than a regular
     # expression, which only the short end needs; the parser itself rejects bad digits and impossible dates.
-    shaped = ((F.length(text) >= 19) & (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
+    # The usual form, with a fraction and a 'Z', needs few of them: a four-digit year and a point in the 20th place leave two
+    # digits for every other part, and the parser takes nothing but digits between that point and a digit before the 'Z'.
+    usual = (F.octet_length(text).between(22, 30) & text.endswith("Z") & (F.substring(text, 5, 1) == "-")
+             & (F.substring(text, 20, 1) == ".") & F.substring(text, -2, 1).between("0", "9"))
+    shaped = usual | ((F.length(text) >= 19) & (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
               & F.substring(text, 11, 1).isin("T", " ") & (F.substring(text, 14, 1) == ":")
               & (F.substring(text, 17, 1) == ":") & F.substring(text, 20, 40).rlike(AFTER_SECONDS))
     zoned = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
