@@ -27,10 +27,10 @@ from cellgrid.config import DEFAULT_CONFIG, READINGS_CONTRACT, TelemetryConfig
 from cellgrid.operators.cleaning import clean_readings, reject_audit, warn_rejects
 from cellgrid.operators.motion import motion_features, statistics_from_steps
 from cellgrid.operators.resample import resample_pivot, wide_columns, widen_by_robot
-from cellgrid.session import shared_folder
+from cellgrid.session import new_workspace, settings
 from cellgrid.sources.readings import scan_delivery
 from cellgrid.sources.schema import validate_schema
-from cellgrid.sources.tables import StoredTable, content_name
+from cellgrid.sources.tables import StoredTable, content_name, delete_folder, keep_keys
 
 log = logging.getLogger(__name__)
 
@@ -109,13 +109,15 @@ def run_job(spark: SparkSession, raw: DataFrame, store: CellStore,
     """
     if mode not in ("append", "merge"):
         raise ValueError(f"unknown mode {mode!r}")
-    shared_folder(spark)
     audit = Observation("reject_audit")
     scanned = validate_schema(scan_delivery(raw, config), READINGS_CONTRACT)
     clean = clean_readings(scanned, config, audit)
+    folder = new_workspace(spark, "clean")
     if mode == "merge":
-        clean = _merge_clean(clean, store, steps)
+        clean = _merge_clean(clean, store, steps, folder)
     features = features_for(clean, config, metric).checkpoint(eager=True)
+    if mode == "merge":
+        delete_folder(spark, folder)
     warn_rejects(_audit_counts(audit, scanned, config))
     if features.isEmpty():
         log.info("no clean rows: the tables stay as they are")
@@ -138,21 +140,27 @@ def _audit_counts(audit: Observation, scanned: DataFrame, config: TelemetryConfi
         return reject_audit(scanned, config).first().asDict()
 
 
-def _merge_clean(clean: DataFrame, store: CellStore, steps: tuple[str, ...]) -> DataFrame:
+def _merge_clean(clean: DataFrame, store: CellStore, steps: tuple[str, ...], folder: str) -> DataFrame:
     """All clean readings of the runs in ``clean``, earlier deliveries included.
 
     A delivery is known by its content, so running it again replaces its own
-    readings and no others. Readings that two deliveries share may come back
-    twice; resampling ignores repeats.
+    readings and no others, or leaves them if they are stored in full. Readings that two deliveries share may come back
+    twice; resampling ignores repeats. ``folder`` takes the clean rows, which are read several times.
     """
-    columns = READINGS_CONTRACT.fieldNames()
-    new = clean.select(*columns).checkpoint(eager=True)
+    spark, columns = store.spark, READINGS_CONTRACT.fieldNames()
+    rows = clean.select(*columns)
+    with settings(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+        rows.write.parquet(folder)
+    new = spark.read.schema(rows.schema).parquet(folder)
     if new.isEmpty():
         return new
     delivery = content_name(new)
-    if "readings" in steps:
+    store.readings.finish_compaction()
+    # Listed before this delivery is written: of other deliveries, that changes nothing.
+    stored = store.readings.read(columns=[*columns, "delivery"]) if store.readings.exists() else None
+    if "readings" in steps and (stored is None or content_name(stored.where(F.col("delivery") == delivery).select(*columns)) != delivery):
         store.readings.replace_partitions(new.withColumn("delivery", F.lit(delivery)))
-    if not store.readings.exists():
+    if stored is None:
         return new
-    stored = store.readings.read_keys(new, ["run_uuid"], columns=[*columns, "delivery"])
-    return stored.where(F.col("delivery") != delivery).select(*columns).unionByName(new)
+    earlier = keep_keys(stored.where(F.col("delivery") != delivery), new, ["run_uuid"])
+    return earlier.select(*columns).unionByName(new)

@@ -40,6 +40,29 @@ def content_name(df: DataFrame) -> str:
     return f"{n}x{int(total or 0) % 2**64:016x}"
 
 
+def keep_keys(df: DataFrame, keys: DataFrame, key_columns: list[str]) -> DataFrame:
+    """Rows of a stored ``df`` whose partition values (whole numbers) match a row of ``keys``.
+
+    A semi-join for any number of keys. The comparison, true of every key, is what lets Spark
+    turn the keys into a filter on the partitions, so that only theirs are read.
+    """
+    wanted = keys.select(*key_columns).distinct()
+    for c in key_columns:
+        wanted = wanted.where(F.col(c) >= F.lit(-(2**63)))
+    return df.join(wanted, key_columns, "left_semi")
+
+
+def _at(spark: SparkSession, name: str, do):
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(name)
+    return do(path.getFileSystem(context._jsc.hadoopConfiguration()), path)
+
+
+def delete_folder(spark: SparkSession, made: str) -> None:
+    """Delete a folder that the caller itself has made in this run."""
+    _at(spark, made, lambda fs, path: fs.delete(path, True))
+
+
 class StoredTable:
     """A Parquet table at ``path`` exposed to SQL as view ``name``."""
 
@@ -120,7 +143,7 @@ class StoredTable:
         self._replace_from(journal)
         self._mark(f"{name}.done")
         for made in (journal.path, journal._schema_path):
-            self._files_at(made, lambda fs, path: fs.delete(path, True))
+            delete_folder(self.spark, made)
 
     def finish_compaction(self) -> None:
         """End a compaction that stopped while it replaced files. Its journal stays, marked as done."""
@@ -139,9 +162,7 @@ class StoredTable:
         self._files_at(f"{self.path}.journal/{name}", lambda fs, path: fs.create(path, True).close())
 
     def _files_at(self, name: str, do):
-        context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(name)
-        return do(path.getFileSystem(context._jsc.hadoopConfiguration()), path)
+        return _at(self.spark, name, do)
 
     def _files(self) -> DataFrame:
         """A row per stored file: its partition, ``bytes``, ``rows`` and ``first`` and ``last`` time."""
@@ -216,15 +237,8 @@ class StoredTable:
 
     def read_keys(self, keys: DataFrame, key_columns: list[str], columns: list[str] | None = None,
                   merge_schema: bool = False) -> DataFrame:
-        """Stored rows whose partition values (whole numbers) match a row of ``keys``.
-
-        A semi-join for any number of keys. The comparison, true of every key, is what lets Spark
-        turn the keys into a filter on the partitions, so that only theirs are read.
-        """
-        wanted = keys.select(*key_columns).distinct()
-        for c in key_columns:
-            wanted = wanted.where(F.col(c) >= F.lit(-(2**63)))
-        return self.read(merge_schema, columns).join(wanted, key_columns, "left_semi")
+        """Stored rows whose partition values (whole numbers) match a row of ``keys``."""
+        return keep_keys(self.read(merge_schema, columns), keys, key_columns)
 
     def register(self, merge_schema: bool = False, columns: list[str] | None = None) -> DataFrame:
         """(Re-)register the view over the current files and return it."""

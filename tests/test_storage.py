@@ -175,6 +175,18 @@ def test_restart_after_partial_run_matches_one_run(spark, tmp_path):
     assert restarted.derived.read().count() == whole.derived.read().count() == 5
 
 
+def test_a_restart_keeps_readings_stored_in_full_and_replaces_others(spark, tmp_path):
+    store, delivery = CellStore(spark, str(tmp_path)), _delivery(spark, runs=(1024.0, 2048.0))
+    files = lambda: sorted(p for p in (tmp_path / "readings").rglob("*.parquet"))
+    run_job(spark, delivery, store, mode="merge", steps=("readings",))
+    stored, rows = files(), sorted(map(str, store.readings.read().collect()))
+    run_job(spark, delivery, store, mode="merge")
+    assert files() == stored
+    stored[0].unlink()  # as if the job had stopped while writing
+    run_job(spark, delivery, store, mode="merge")
+    assert sorted(map(str, store.readings.read().collect())) == rows
+
+
 def test_a_table_without_rows_or_with_an_interrupted_first_write_reads_as_empty(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "t"), "t")
     rows = spark.createDataFrame([(1, datetime(2026, 3, 2), 2.0)], "run_uuid long, time timestamp, v double")
