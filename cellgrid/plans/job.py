@@ -27,10 +27,10 @@ from cellgrid.config import DEFAULT_CONFIG, READINGS_CONTRACT, TelemetryConfig
 from cellgrid.operators.cleaning import clean_readings, reject_audit, warn_rejects
 from cellgrid.operators.motion import motion_features, statistics_from_steps
 from cellgrid.operators.resample import resample_pivot, wide_columns, widen_by_robot
-from cellgrid.session import new_workspace, settings
+from cellgrid.session import new_workspace
 from cellgrid.sources.readings import scan_delivery
 from cellgrid.sources.schema import validate_schema
-from cellgrid.sources.tables import StoredTable, content_name, delete_folder, keep_keys
+from cellgrid.sources.tables import StoredTable, content_name, delete_folder, keep_keys, kept_rows
 
 log = logging.getLogger(__name__)
 
@@ -147,11 +147,8 @@ def _merge_clean(clean: DataFrame, store: CellStore, steps: tuple[str, ...], fol
     readings and no others, or leaves them if they are stored in full. Readings that two deliveries share may come back
     twice; resampling ignores repeats. ``folder`` takes the clean rows, which are read several times.
     """
-    spark, columns = store.spark, READINGS_CONTRACT.fieldNames()
-    rows = clean.select(*columns)
-    with settings(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
-        rows.write.parquet(folder)
-    new = spark.read.schema(rows.schema).parquet(folder)
+    columns = READINGS_CONTRACT.fieldNames()
+    new = kept_rows(clean.select(*columns), folder)
     if new.isEmpty():
         return new
     delivery = content_name(new)

@@ -63,6 +63,16 @@ def delete_folder(spark: SparkSession, made: str) -> None:
     _at(spark, made, lambda fs, path: fs.delete(path, True))
 
 
+def kept_rows(df: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``df``, written to the new ``folder`` once and read from there.
+
+    For rows that are read several times: unlike a checkpoint, each reader takes only the columns it needs.
+    """
+    with settings(df.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+        df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 class StoredTable:
     """A Parquet table at ``path`` exposed to SQL as view ``name``."""
 

@@ -27,8 +27,9 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from cellgrid.config import DEFAULT_CONFIG, READINGS_CONTRACT, TelemetryConfig
 from cellgrid.operators.cleaning import audit_columns, clean_readings, normalize_strings, warn_rejects
+from cellgrid.session import new_workspace
 from cellgrid.sources.readings import scan_delivery
-from cellgrid.sources.tables import StoredTable
+from cellgrid.sources.tables import StoredTable, delete_folder, kept_rows
 from cellgrid.streaming.blocks import BLOCK_US, BlockStore, merge_batch
 
 log = logging.getLogger(__name__)
@@ -129,7 +130,8 @@ def start_late_split(stream: DataFrame, root: str, checkpoint: str, lateness_us:
     marks = StoredTable(spark, f"{root}/marks", "run_marks", partition_by=("turn",), order_by=None, casts={})
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint(eager=True)
+        folder = new_workspace(spark, "batch")
+        rows = kept_rows(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), folder)
         prior = rows.select("run_uuid", F.col("time").alias("mark")).limit(0)
         if marks.exists():
             left = marks.read().where((F.col("turn") == (batch_id + 1) % 2) & (F.col("after_batch") == batch_id - 1))
@@ -141,6 +143,7 @@ def start_late_split(stream: DataFrame, root: str, checkpoint: str, lateness_us:
         late.replace_partitions(tagged.where(too_late))
         seen = prior.union(rows.select("run_uuid", "time")).groupBy("run_uuid").agg(F.max("mark").alias("mark"))
         marks.replace_partitions(seen.withColumns({"after_batch": F.lit(batch_id).cast("long"), "turn": F.lit(batch_id % 2)}))
+        delete_folder(spark, folder)
 
     clean = clean_readings(scanned_stream(stream, config), config)
     writer = clean.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint)

@@ -62,6 +62,20 @@ def test_late_rows_are_held_against_the_marks_of_all_earlier_batches(spark, tmp_
     assert found == [(1, 1, 5, 10), (2, 1, 12, 20), (3, 2, 7, 30)]
 
 
+def test_rows_of_a_batch_are_kept_in_files_until_it_is_split(spark, tmp_path, monkeypatch):
+    folder = _arrivals(spark, tmp_path / "in", [[(1, 10), (2, 30)], [(1, 5)]])
+    kept, keep = [], deliveries.kept_rows
+
+    def spied(rows, made):
+        kept.append((made, keep(rows, made).count()))
+        return spark.read.schema(rows.schema).parquet(made)
+
+    monkeypatch.setattr(deliveries, "kept_rows", spied)
+    streams.late_stream_from(spark, folder, root=str(tmp_path / "out"), bytes_per_batch=1)
+    assert [rows for _, rows in kept] == [2, 1]
+    assert not any(os.path.exists(made) for made, _ in kept)
+
+
 IN_FOLDERS = {
     "silent_channel_alerts": ["field", "silent_since", "resumed_at"],
     "stream_clean_readings": ["field", "time"],
