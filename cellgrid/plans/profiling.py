@@ -93,7 +93,9 @@ def cadence_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_cadence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and robot: recommended bin width beside the share of 10 ms bins without a reading."""
-    return cadence.run_cadence_report(channels(spark, data_dir), _exact_percentiles(spark, data_dir))
+    percentiles = _exact_percentiles(spark, data_dir)
+    with small_tasks(spark, table(spark, data_dir, "readings").count()):
+        return cadence.run_cadence_report(channels(spark, data_dir), percentiles).checkpoint(eager=True)
 
 
 def cadence_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,3 +82,18 @@ def test_exact_cadence_takes_more_tasks_for_more_readings(spark, tmp_path, monke
     monkeypatch.setattr(cadence, "gap_histogram", spied)
     assert getattr(profiling, name)(spark, str(tmp_path)).count() == 1
     assert seen == ["30"]
+
+
+def test_cadence_report_counts_bins_in_more_tasks_for_more_readings(spark, tmp_path, monkeypatch):
+    columns = "date_format(timestamp_seconds(id), \"yyyy-MM-dd'T'HH:mm:ss'Z'\") AS time", "1.0D AS run_uuid", "'x' AS field", "1L AS robot_id", "1.0D AS value", "'Encoder' AS sensorType"
+    spark.range(300).selectExpr(*columns).write.parquet(str(tmp_path / "readings.parquet"))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    seen, report = [], cadence.run_cadence_report
+
+    def spied(*args):
+        seen.append(spark.conf.get("spark.sql.shuffle.partitions"))
+        return report(*args)
+
+    monkeypatch.setattr(cadence, "run_cadence_report", spied)
+    assert profiling.run_cadence_report(spark, str(tmp_path)).first().bins == 29_901
+    assert seen == ["30"]
